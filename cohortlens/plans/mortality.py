@@ -113,18 +113,24 @@ def train_test_split_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- count preset
 
-def count_feature_lines(events: DataFrame, deaths: DataFrame, seed: int = 48,
-                        test_share: float = 0.2) -> DataFrame:
-    """One labelled 'label idx:value ...' line per patient (3 places), with its split."""
+def count_feature_rows(events: DataFrame, deaths: DataFrame, seed: int = 48,
+                       test_share: float = 0.2) -> DataFrame:
+    """Labelled, scaled count-feature pairs per patient (3 places, zeros dropped), with split."""
     anchors = cohort.index_dates(events, deaths)
     counts = features.count_features(cohort.observation_window(events, anchors))
     vocab = features.sorted_vocabulary(counts)
     scaled = features.max_normalize(counts, places=3, drop_zeros=True)
     rows = features.attach_labels(features.sparse_features(scaled.join(vocab, "event_id")), deaths)
-    lines = rows.select("patient_id", "label",
-                        F.concat_ws(" ", F.col("label").cast("string"),
-                                    svmlight_pairs(F.col("features"), 3)).alias("line"))
-    return splits.train_test_split(lines, test_share=test_share, seed=seed)
+    return splits.train_test_split(rows, test_share=test_share, seed=seed)
+
+
+def count_feature_lines(events: DataFrame, deaths: DataFrame, seed: int = 48,
+                        test_share: float = 0.2) -> DataFrame:
+    """One labelled 'label idx:value ...' line per patient (3 places), with its split."""
+    rows = count_feature_rows(events, deaths, seed, test_share)
+    return rows.select("patient_id", "label",
+                       F.concat_ws(" ", F.col("label").cast("string"),
+                                   svmlight_pairs(F.col("features"), 3)).alias("line"), "split")
 
 
 def mortality_count_features_job(spark: SparkSession, data_dir: str,
@@ -208,6 +214,48 @@ def mortality_scoring_features_job(spark: SparkSession, data_dir: str,
     return stored
 
 
+# ---------------------------------------------------------------- reading and writing
+
+def read_event_tables_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Typed events without descriptions; rows missing keys and the death table are written."""
+    out = out_dir or work_path(spark, "event_tables")
+    events, _ = readers.read_event_tables(spark, data_dir, quarantine_path=f"{out}/quarantine",
+                                          deaths_path=f"{out}/deaths")
+    return events
+
+
+def sample_by_key_job(spark: SparkSession, data_dir: str, modulus: int = 17) -> DataFrame:
+    """Complete event records of patients whose id is divisible by the modulus."""
+    return splits.sample_by_key(load_table(spark, data_dir, "clinical_events"), modulus=modulus)
+
+
+def write_svmlight_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write the count-feature lines in patient order and read them back with ordinals."""
+    out = out_dir or work_path(spark, "svmlight_lines")
+    events, deaths = readers.read_event_tables(spark, data_dir)
+    lines = count_feature_lines(events, deaths)
+    sinks.write_ordered_text(lines, out, order_by="patient_id")
+    return sinks.read_text_in_order(spark, out)
+
+
+def write_stage_tables_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Save index dates as headed CSV and Parquet; return the CSV read back with types."""
+    out = out_dir or work_path(spark, "stage_tables")
+    anchors = index_dates_job(spark, data_dir)
+    sinks.write_stage_table(anchors, f"{out}/index_dates_csv", f"{out}/index_dates_parquet")
+    return sinks.read_headed_csv(spark, f"{out}/index_dates_csv", INDEX_DATE_SCHEMA)
+
+
+INDEX_DATE_SCHEMA = "patient_id long, indx_date date"
+
+
+def read_svmlight_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write the domain-feature id lines (CRLF, trailing space) and parse them back."""
+    out = out_dir or work_path(spark, "svmlight_read")
+    mortality_domain_features_job(spark, data_dir, out_dir=out)
+    return readers.read_svmlight(spark, f"{out}/id_lines", has_id=True, index_base=0)
+
+
 # ---------------------------------------------------------------- reference SQL
 
 INDEX_DATES_CTE = """
@@ -280,6 +328,20 @@ FROM count_pairs GROUP BY patient_id"""
 
 LABELLED_COUNT_FEATURES_SQL = "WITH " + INDEX_DATES_CTE + "SELECT patient_id, label FROM labelled"
 
+SAMPLED_EVENTS_SQL = "SELECT * FROM clinical_events WHERE patient_id % 17 = 0"
+
+EVENTS_WITHOUT_DESCRIPTION_SQL = """
+SELECT patient_id, event_id, event_date, value FROM clinical_events
+WHERE patient_id IS NOT NULL AND event_id IS NOT NULL AND event_date IS NOT NULL"""
+
+WRITTEN_LINES_SQL = "WITH " + INDEX_DATES_CTE + """,
+pairs AS (
+  SELECT patient_id,
+         string_agg(CAST(idx AS VARCHAR) || ':' || printf('%.3f', normalized), ' ' ORDER BY idx) AS p
+  FROM count_pairs GROUP BY patient_id)
+SELECT row_number() OVER (ORDER BY l.patient_id) AS ordinal, CAST(l.label AS VARCHAR) || ' ' || p.p AS line
+FROM labelled l JOIN pairs p ON l.patient_id = p.patient_id"""
+
 SVMLIGHT_COUNT_LINES_SQL = "WITH " + INDEX_DATES_CTE + """,
 pairs AS (
   SELECT patient_id,

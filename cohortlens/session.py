@@ -74,3 +74,15 @@ def local_path(path: str) -> str:
         while path.startswith("//"):
             path = path[1:]
     return os.path.normpath(path)
+
+
+def materialize(df, name: str):
+    """Write a frame once under the checkpoint folder and read it back.
+
+    Cuts the lineage before iterative work (model fits, repeated scans): a lost
+    executor re-reads the written table instead of recomputing the whole plan.
+    """
+    spark = df.sparkSession
+    path = fresh_path(spark, "stage", name)
+    df.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
