@@ -1,0 +1,287 @@
+"""NumPy layers with explicit forward and backward passes.
+
+Each layer caches what its backward pass needs during ``forward(train=True)``
+and accumulates parameter gradients in ``grads``. Parameters are float64
+arrays keyed by name; a ``Sequential`` exposes them flattened as
+'<layer>.<name>' so whole models can be averaged, saved and shipped to tasks.
+"""
+
+from __future__ import annotations
+
+import numpy as np
+
+
+def _uniform(rng, bound, shape):
+    return rng.uniform(-bound, bound, size=shape)
+
+
+def sigmoid(x):
+    out = np.empty_like(x)
+    pos = x >= 0
+    out[pos] = 1.0 / (1.0 + np.exp(-x[pos]))
+    e = np.exp(x[~pos])
+    out[~pos] = e / (1.0 + e)
+    return out
+
+
+class Layer:
+    def __init__(self):
+        self.params: dict[str, np.ndarray] = {}
+        self.grads: dict[str, np.ndarray] = {}
+        self.state: dict[str, np.ndarray] = {}
+
+    def zero_grad(self):
+        self.grads = {k: np.zeros_like(v) for k, v in self.params.items()}
+
+    def forward(self, x, train=False, rng=None):
+        raise NotImplementedError
+
+    def backward(self, dy):
+        raise NotImplementedError
+
+
+class Dense(Layer):
+    def __init__(self, n_in, n_out, rng):
+        super().__init__()
+        bound = 1.0 / np.sqrt(n_in)
+        self.params = {"W": _uniform(rng, bound, (n_in, n_out)), "b": _uniform(rng, bound, (n_out,))}
+
+    def forward(self, x, train=False, rng=None):
+        self.x = x
+        return x @ self.params["W"] + self.params["b"]
+
+    def backward(self, dy):
+        self.grads["W"] += self.x.T @ dy
+        self.grads["b"] += dy.sum(axis=0)
+        return dy @ self.params["W"].T
+
+
+class Tanh(Layer):
+    def forward(self, x, train=False, rng=None):
+        self.y = np.tanh(x)
+        return self.y
+
+    def backward(self, dy):
+        return dy * (1.0 - self.y ** 2)
+
+
+class ReLU(Layer):
+    def forward(self, x, train=False, rng=None):
+        self.mask = x > 0
+        return x * self.mask
+
+    def backward(self, dy):
+        return dy * self.mask
+
+
+class Dropout(Layer):
+    def __init__(self, p):
+        super().__init__()
+        self.p = p
+
+    def forward(self, x, train=False, rng=None):
+        if not train or self.p == 0:
+            self.mask = None
+            return x
+        self.mask = (rng.random(x.shape) >= self.p) / (1.0 - self.p)
+        return x * self.mask
+
+    def backward(self, dy):
+        return dy if self.mask is None else dy * self.mask
+
+
+class Channels(Layer):
+    """(B, L) -> (B, 1, L)."""
+
+    def forward(self, x, train=False, rng=None):
+        return x[:, None, :]
+
+    def backward(self, dy):
+        return dy[:, 0, :]
+
+
+class Flatten(Layer):
+    def forward(self, x, train=False, rng=None):
+        self.shape = x.shape
+        return x.reshape(x.shape[0], -1)
+
+    def backward(self, dy):
+        return dy.reshape(self.shape)
+
+
+class Conv1d(Layer):
+    """Valid 1-D convolution, stride 1: (B, C_in, L) -> (B, C_out, L - k + 1)."""
+
+    def __init__(self, c_in, c_out, k, rng):
+        super().__init__()
+        bound = 1.0 / np.sqrt(c_in * k)
+        self.k = k
+        self.params = {"W": _uniform(rng, bound, (c_out, c_in, k)), "b": _uniform(rng, bound, (c_out,))}
+
+    def forward(self, x, train=False, rng=None):
+        b, c, length = x.shape
+        out_len = length - self.k + 1
+        idx = np.arange(out_len)[:, None] + np.arange(self.k)[None, :]
+        cols = x[:, :, idx]                                 # (B, C_in, L_out, k)
+        self.cols, self.x_shape, self.idx = cols, x.shape, idx
+        return np.einsum("bclk,ock->bol", cols, self.params["W"], optimize=True) + self.params["b"][None, :, None]
+
+    def backward(self, dy):
+        self.grads["W"] += np.einsum("bol,bclk->ock", dy, self.cols, optimize=True)
+        self.grads["b"] += dy.sum(axis=(0, 2))
+        dcols = np.einsum("bol,ock->bclk", dy, self.params["W"], optimize=True)
+        dx = np.zeros(self.x_shape)
+        for j in range(self.k):
+            dx[:, :, self.idx[:, j]] += dcols[:, :, :, j]
+        return dx
+
+
+class MaxPool1d(Layer):
+    """Non-overlapping max pooling of width 2 (a trailing odd element is dropped)."""
+
+    def __init__(self, size=2):
+        super().__init__()
+        self.size = size
+
+    def forward(self, x, train=False, rng=None):
+        b, c, length = x.shape
+        out_len = length // self.size
+        win = x[:, :, :out_len * self.size].reshape(b, c, out_len, self.size)
+        self.arg = win.argmax(axis=3)
+        self.x_shape = x.shape
+        return win.max(axis=3)
+
+    def backward(self, dy):
+        b, c, out_len = dy.shape
+        dx = np.zeros(self.x_shape)
+        pos = np.arange(out_len)[None, None, :] * self.size + self.arg
+        np.put_along_axis(dx, pos, dy, axis=2)
+        return dx
+
+
+class PositionNorm(Layer):
+    """Batch normalisation of every input position over the batch, with running statistics."""
+
+    def __init__(self, length, momentum=0.1, eps=1e-5):
+        super().__init__()
+        self.params = {"gamma": np.ones(length), "beta": np.zeros(length)}
+        self.state = {"mean": np.zeros(length), "var": np.ones(length)}
+        self.momentum, self.eps = momentum, eps
+
+    def forward(self, x, train=False, rng=None):
+        if train:
+            mean, var = x.mean(axis=0), x.var(axis=0)
+            n = x.shape[0]
+            unbiased = var * n / max(n - 1, 1)
+            self.state["mean"] = (1 - self.momentum) * self.state["mean"] + self.momentum * mean
+            self.state["var"] = (1 - self.momentum) * self.state["var"] + self.momentum * unbiased
+        else:
+            mean, var = self.state["mean"], self.state["var"]
+        self.inv = 1.0 / np.sqrt(var + self.eps)
+        self.xhat = (x - mean) * self.inv
+        return self.params["gamma"] * self.xhat + self.params["beta"]
+
+    def backward(self, dy):
+        n = dy.shape[0]
+        self.grads["gamma"] += (dy * self.xhat).sum(axis=0)
+        self.grads["beta"] += dy.sum(axis=0)
+        dxhat = dy * self.params["gamma"]
+        return (self.inv / n) * (n * dxhat - dxhat.sum(axis=0) - self.xhat * (dxhat * self.xhat).sum(axis=0))
+
+
+class GRU(Layer):
+    """Gated recurrent unit over (B, T, D) inputs with a (B, T) mask; returns the last real state.
+
+    Gates follow the common formulation: r and z from input and hidden state,
+    n = tanh(W_in x + b_in + r * (W_hn h + b_hn)), h' = (1 - z) n + z h. Steps past
+    a sequence's length leave its state unchanged.
+    """
+
+    def __init__(self, n_in, hidden, rng):
+        super().__init__()
+        bound = 1.0 / np.sqrt(hidden)
+        self.h = hidden
+        self.params = {"Wx": _uniform(rng, bound, (n_in, 3 * hidden)),
+                       "Wh": _uniform(rng, bound, (hidden, 3 * hidden)),
+                       "bx": _uniform(rng, bound, (3 * hidden,)),
+                       "bh": _uniform(rng, bound, (3 * hidden,))}
+
+    def forward(self, x, train=False, rng=None, mask=None):
+        self.single = x.ndim == 2
+        if self.single:
+            x = x[:, None, :]
+        b, t, _ = x.shape
+        mask = np.ones((b, t)) if mask is None else mask
+        hs = self.h
+        h = np.zeros((b, hs))
+        self.cache = []
+        for s in range(t):
+            gx = x[:, s, :] @ self.params["Wx"] + self.params["bx"]
+            gh = h @ self.params["Wh"] + self.params["bh"]
+            r = sigmoid(gx[:, :hs] + gh[:, :hs])
+            z = sigmoid(gx[:, hs:2 * hs] + gh[:, hs:2 * hs])
+            n = np.tanh(gx[:, 2 * hs:] + r * gh[:, 2 * hs:])
+            h_new = (1 - z) * n + z * h
+            m = mask[:, s:s + 1]
+            self.cache.append((x[:, s, :], h, r, z, n, gh[:, 2 * hs:], m))
+            h = m * h_new + (1 - m) * h
+        self.t = t
+        return h
+
+    def backward(self, dh):
+        hs = self.h
+        dx = []
+        for s in reversed(range(self.t)):
+            xs, h_prev, r, z, n, ghn, m = self.cache[s]
+            dh_new = dh * m
+            dh_prev = dh * (1 - m) + dh_new * z
+            dn = dh_new * (1 - z)
+            dz = dh_new * (h_prev - n)
+            dan = dn * (1 - n ** 2)
+            dr = dan * ghn
+            daz = dz * z * (1 - z)
+            dar = dr * r * (1 - r)
+            dgx = np.concatenate([dar, daz, dan], axis=1)
+            dgh = np.concatenate([dar, daz, dan * r], axis=1)
+            self.grads["Wx"] += xs.T @ dgx
+            self.grads["bx"] += dgx.sum(axis=0)
+            self.grads["Wh"] += h_prev.T @ dgh
+            self.grads["bh"] += dgh.sum(axis=0)
+            dh_prev = dh_prev + dgh @ self.params["Wh"].T
+            dx.append(dgx @ self.params["Wx"].T)
+            dh = dh_prev
+        out = np.stack(dx[::-1], axis=1)
+        return out[:, 0, :] if self.single else out
+
+
+class Sequential:
+    """Layers applied in order; parameters flattened as '<position>.<name>'."""
+
+    def __init__(self, layers):
+        self.layers = layers
+
+    def forward(self, x, train=False, rng=None):
+        for layer in self.layers:
+            x = layer.forward(x, train=train, rng=rng)
+        return x
+
+    def backward(self, dy):
+        for layer in reversed(self.layers):
+            dy = layer.backward(dy)
+        return dy
+
+    def zero_grad(self):
+        for layer in self.layers:
+            layer.zero_grad()
+
+    def get(self, what="params") -> dict[str, np.ndarray]:
+        out = {}
+        for i, layer in enumerate(self.layers):
+            for k, v in getattr(layer, what).items():
+                out[f"{i}.{k}"] = v
+        return out
+
+    def set(self, values: dict[str, np.ndarray], what="params") -> None:
+        for key, v in values.items():
+            i, k = key.split(".", 1)
+            getattr(self.layers[int(i)], what)[k] = np.array(v, dtype=np.float64)
