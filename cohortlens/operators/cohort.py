@@ -33,13 +33,25 @@ def split_cohorts(events: DataFrame, mortality: DataFrame, key: str = "patient_i
             .drop("_dead"))
 
 
-def patient_profiles(tagged: DataFrame, key: str = "patient_id") -> DataFrame:
-    """One row per patient with events: row count, distinct dates and record length."""
-    return tagged.groupBy("cohort", key).agg(
-        F.count(F.lit(1)).alias("event_count"),
-        F.countDistinct("event_date").alias("encounter_count"),
+def tag_cohort(per_patient: DataFrame, mortality: DataFrame, key: str = "patient_id") -> DataFrame:
+    """Add the cohort to rows that are already reduced to patient level."""
+    return split_cohorts(per_patient, mortality, key)
+
+
+def patient_profiles(events: DataFrame, mortality: DataFrame, key: str = "patient_id") -> DataFrame:
+    """One row per patient with events: cohort, row count, distinct dates and record length.
+
+    Events are reduced per patient first (map-side partial aggregation), and
+    only the patient-level rows are joined to the deceased ids, so the event
+    log is never shuffled whole for the cohort tag.
+    """
+    daily = events.groupBy(key, "event_date").agg(F.count(F.lit(1)).alias("_n"))
+    per_patient = daily.groupBy(key).agg(
+        F.sum("_n").alias("event_count"),
+        F.count(F.lit(1)).alias("encounter_count"),
         F.datediff(F.max("event_date"), F.min("event_date")).cast("long").alias("record_length"),
     )
+    return tag_cohort(per_patient, mortality, key)
 
 
 def _lower_median(col: str):
@@ -69,7 +81,7 @@ def cohort_metric_stats(profiles: DataFrame, metrics=("event_count", "encounter_
 
 def event_count_stats(events: DataFrame, mortality: DataFrame) -> DataFrame:
     """Average, minimum and maximum events per patient in each cohort."""
-    profiles = patient_profiles(split_cohorts(events, mortality))
+    profiles = patient_profiles(events, mortality)
     return profiles.groupBy("cohort").agg(
         F.avg("event_count").alias("avg"),
         F.min("event_count").alias("min"),
@@ -77,7 +89,7 @@ def event_count_stats(events: DataFrame, mortality: DataFrame) -> DataFrame:
 
 
 def _metric_stats(events: DataFrame, mortality: DataFrame, metric: str) -> DataFrame:
-    profiles = patient_profiles(split_cohorts(events, mortality))
+    profiles = patient_profiles(events, mortality)
     return profiles.groupBy("cohort").agg(
         F.avg(metric).alias("avg"),
         _lower_median(metric).alias("median"),
@@ -97,7 +109,7 @@ def record_length_stats(events: DataFrame, mortality: DataFrame) -> DataFrame:
 
 def cohort_statistics(events: DataFrame, mortality: DataFrame) -> DataFrame:
     """All three per-patient metrics for both cohorts, one row per (cohort, metric)."""
-    return cohort_metric_stats(patient_profiles(split_cohorts(events, mortality)))
+    return cohort_metric_stats(patient_profiles(events, mortality))
 
 
 def approx_cohort_medians(events: DataFrame, mortality: DataFrame,
@@ -107,7 +119,7 @@ def approx_cohort_medians(events: DataFrame, mortality: DataFrame,
     ``percentile_approx`` keeps a bounded sketch per group; with accuracy 10000
     the returned value's rank is within n/10000 of the exact lower median.
     """
-    profiles = patient_profiles(split_cohorts(events, mortality))
+    profiles = patient_profiles(events, mortality)
     stacked = profiles.select(
         "cohort",
         F.explode(F.array(
@@ -131,14 +143,17 @@ def event_domain(event_id) -> "F.Column":
 def top_events(events: DataFrame, mortality: DataFrame, k: int = 5) -> DataFrame:
     """The k most frequent event ids per cohort and domain; ties by id ascending.
 
-    One partial aggregation per (cohort, domain, id), then a rank filter that
-    Catalyst plans as a per-group limit before the window.
+    Rows are first reduced per (patient, id), tagged with the cohort at that
+    grain, and summed per (cohort, domain, id); a rank filter then keeps k per
+    group, which Catalyst plans as a per-group limit before the window.
     """
-    counts = (split_cohorts(events, mortality)
-              .withColumn("domain", event_domain("event_id"))
-              .where(F.col("domain").isNotNull())
+    per_patient = (events.withColumn("domain", event_domain("event_id"))
+                   .where(F.col("domain").isNotNull())
+                   .groupBy("patient_id", "domain", "event_id")
+                   .agg(F.count(F.lit(1)).alias("_rows")))
+    counts = (tag_cohort(per_patient, mortality)
               .groupBy("cohort", "domain", "event_id")
-              .agg(F.count(F.lit(1)).alias("event_count")))
+              .agg(F.sum("_rows").alias("event_count")))
     rank = Window.partitionBy("cohort", "domain").orderBy(
         F.col("event_count").desc(), F.col("event_id").asc())
     return (counts.withColumn("rank", F.row_number().over(rank))
