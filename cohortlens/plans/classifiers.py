@@ -191,16 +191,16 @@ def _family_grid(family: str, n_fit: int):
     elif family == "decision_tree":
         est = models.decision_tree(5)
         grid = [({est.maxDepth: d, est.minInstancesPerNode: m}, f"max_depth={d},min_samples_leaf={m}")
-                for d, m in itertools.product((3, 5), (1, 5))]
+                for d, m in itertools.product((3, 5), (1,))]
     else:
         est = models.gradient_boosting(trees=20)
         grid = [({est.maxIter: t, est.maxDepth: d}, f"n_estimators={t},max_depth={d}")
-                for t, d in itertools.product((10, 30), (2, 3))]
+                for t, d in itertools.product((10, 20), (3,))]
     return est, grid
 
 
 def grid_search(train: DataFrame, families=FAMILIES, k: int = 5, seed: int = CV_SEED,
-                parallelism: int = 4):
+                parallelism: int = 8):
     """Per family and setting, mean k-fold ROC AUC from real scores; best setting refitted.
 
     Returns (results DataFrame, {family: (best setting, refitted model, mean AUC)}).
@@ -222,7 +222,7 @@ def grid_search(train: DataFrame, families=FAMILIES, k: int = 5, seed: int = CV_
                 pm = pm.addGrid(p, [v])
             maps.extend(pm.build())
         cv = CrossValidator(estimator=est, estimatorParamMaps=maps, evaluator=evaluator,
-                            foldCol="fold", parallelism=parallelism)
+                            foldCol="fold", numFolds=k, parallelism=parallelism)
         fitted = cv.fit(data)
         aucs = list(fitted.avgMetrics)
         top = max(range(len(aucs)), key=lambda i: (aucs[i], -i))
