@@ -26,7 +26,7 @@ def dot_products(rows: DataFrame, weights: DataFrame, key: str = "patient_id",
         dense = [0.0] * (stats["top"] + 1)
         for r in weights.select(index_col, weight_col).collect():
             dense[r[0]] = float(r[1])
-        w = F.array(*[F.lit(x) for x in dense])
+        w = F.lit(dense)
         size = len(dense)
         z = F.aggregate(
             F.col(features), F.lit(0.0),

@@ -175,24 +175,25 @@ def sgd_logistic_regression(rows: DataFrame, key: str = "patient_id", eta: float
 # ---------------------------------------------------------------- kernel SVM
 
 def kernel_features(rows: DataFrame, landmarks: np.ndarray, projection: np.ndarray, kernel: str,
-                    gamma: float, width: int, features: str = "features", keep=("patient_id", "label")) -> DataFrame:
+                    gamma: float, width: int, features: str = "features", keep=("patient_id", "label"),
+                    chunk_rows: int = 256) -> DataFrame:
     """Nystroem features K(x, landmarks) @ projection per row, computed per Arrow batch."""
     schema = T.StructType([rows.schema[k] for k in keep] + [T.StructField("phi", T.ArrayType(T.DoubleType()))])
     land_sq = (landmarks ** 2).sum(axis=1)
 
     def run(batches):
         for pdf in batches:
-            if pdf.empty:
-                continue
-            x = np.zeros((len(pdf), width))
-            for r, feats in enumerate(pdf[features]):
-                for f in feats:
-                    x[r, f["index"]] = f["value"]
-            k = _kernel(x, landmarks, kernel, gamma, land_sq)
-            phi = k @ projection
-            out = pdf[list(keep)].copy()
-            out["phi"] = list(phi)
-            yield out
+            # Rows are densified a chunk at a time, so memory stays chunk x width.
+            for start in range(0, len(pdf), chunk_rows):
+                part = pdf.iloc[start:start + chunk_rows]
+                x = np.zeros((len(part), width))
+                for r, feats in enumerate(part[features]):
+                    for f in feats:
+                        x[r, f["index"]] = f["value"]
+                phi = _kernel(x, landmarks, kernel, gamma, land_sq) @ projection
+                out = part[list(keep)].copy()
+                out["phi"] = list(phi)
+                yield out
 
     return rows.select(*keep, features).mapInPandas(run, schema).withColumn(
         "phi_vec", array_to_vector("phi"))

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from cohortlens.functions.text import format_fixed, svmlight_pairs
 from cohortlens.operators import cohort, features, splits
 from cohortlens.operators.joins import broadcast_if_bounded
-from cohortlens.session import work_path
+from cohortlens.session import materialize, work_path
 from cohortlens.sources import readers, sinks
 from cohortlens.sources.tables import load_table
 
@@ -117,7 +117,9 @@ def count_feature_rows(events: DataFrame, deaths: DataFrame, seed: int = 48,
                        test_share: float = 0.2) -> DataFrame:
     """Labelled, scaled count-feature pairs per patient (3 places, zeros dropped), with split."""
     anchors = cohort.index_dates(events, deaths)
-    counts = features.count_features(cohort.observation_window(events, anchors))
+    # The counts feed the vocabulary, the maxima and the pairs; writing them once
+    # keeps the event log from being windowed and aggregated three times.
+    counts = materialize(features.count_features(cohort.observation_window(events, anchors)), "counts")
     vocab = features.sorted_vocabulary(counts)
     scaled = features.max_normalize(counts, places=3, drop_zeros=True)
     rows = features.attach_labels(features.sparse_features(scaled.join(vocab, "event_id")), deaths)
@@ -154,10 +156,14 @@ def mortality_count_features_job(spark: SparkSession, data_dir: str,
 # ---------------------------------------------------------------- domain preset
 
 def domain_feature_rows(events: DataFrame, deaths: DataFrame, feature_map: DataFrame,
-                        places: int = 6) -> tuple[DataFrame, DataFrame, DataFrame, DataFrame]:
-    """Index dates, windowed events, scaled (patient, idx) features and labelled pairs."""
-    anchors = cohort.index_dates(events, deaths)
-    windowed = cohort.observation_window(events, anchors)
+                        places: int = 6, anchors: DataFrame | None = None,
+                        windowed: DataFrame | None = None) -> tuple[DataFrame, DataFrame, DataFrame, DataFrame]:
+    """Index dates, windowed events, scaled (patient, idx) features and labelled pairs.
+
+    Already computed index dates or windowed events may be passed in.
+    """
+    anchors = anchors if anchors is not None else cohort.index_dates(events, deaths)
+    windowed = windowed if windowed is not None else cohort.observation_window(events, anchors)
     mapped = features.apply_vocabulary(features.domain_features(windowed), feature_map)
     scaled = features.max_normalize(mapped, places=places, feature_col="idx")
     pairs = features.sparse_features(scaled)
@@ -178,8 +184,10 @@ def mortality_domain_features_job(spark: SparkSession, data_dir: str,
     """Domain features over the supplied vocabulary, with saved stage tables and CRLF lines."""
     out = out_dir or work_path(spark, "mortality_domain_features")
     events, deaths = readers.read_event_tables(spark, data_dir)
-    anchors, windowed, scaled, labelled = domain_feature_rows(events, deaths,
-                                                              _feature_map(spark, data_dir))
+    anchors = materialize(cohort.index_dates(events, deaths), "index_dates")
+    windowed = materialize(cohort.observation_window(events, anchors), "windowed")
+    anchors, windowed, scaled, labelled = domain_feature_rows(
+        events, deaths, _feature_map(spark, data_dir), anchors=anchors, windowed=windowed)
     sinks.write_headed_csv(anchors, f"{out}/index_dates")
     sinks.write_headed_csv(windowed.select("patient_id", "event_id", "value"), f"{out}/windowed_events")
     sinks.write_headed_csv(scaled.select("patient_id", F.col("idx").alias("feature_id"),

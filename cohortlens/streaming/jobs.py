@@ -81,7 +81,10 @@ def ingest_events(events: DataFrame, table_path: str, quarantine_path: str, chec
             for c in EVENT_COLUMNS:
                 same = same & F.col(f"a.{c}").eqNullSafe(F.col(f"b.{c}"))
             valid = valid.alias("a").join(stored, same, "left_anti")
-        valid.write.mode("append").partitionBy("event_month").parquet(table_path)
+        # Rebalance on the partition column so each month is written by few tasks;
+        # adaptive execution splits a month that is too large for one task.
+        (valid.hint("rebalance", "event_month").write.mode("append")
+         .partitionBy("event_month").parquet(table_path))
 
     return _run(events.writeStream.foreachBatch(write_batch), checkpoint, available_now)
 
