@@ -8,6 +8,8 @@ tables are joined on the exploded pairs instead.
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -26,7 +28,8 @@ def dot_products(rows: DataFrame, weights: DataFrame, key: str = "patient_id",
         dense = [0.0] * (stats["top"] + 1)
         for r in weights.select(index_col, weight_col).collect():
             dense[r[0]] = float(r[1])
-        w = F.lit(dense)
+        # One JSON literal, parsed once by constant folding, keeps the plan small.
+        w = F.from_json(F.lit(json.dumps(dense)), "array<double>")
         size = len(dense)
         z = F.aggregate(
             F.col(features), F.lit(0.0),

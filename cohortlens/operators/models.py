@@ -104,29 +104,42 @@ def _sigmoid(z: float) -> float:
 class SgdState:
     """Weights of a sequential logistic-regression pass.
 
-    Weights are kept as u with w = scale * u, so the per-sample decay of every
-    weight by (1 - 2 eta mu) is one multiplication of the scale.
+    Weights are a dense NumPy vector u (grown as indices appear) with
+    w = scale * u, so the per-sample decay of every weight by (1 - 2 eta mu)
+    is one multiplication of the scale and each update touches only the row's
+    own indices.
     """
 
     def __init__(self, eta: float, mu: float, update: str):
         self.eta, self.update = eta, update
         self.decay = 1.0 - 2.0 * eta * mu
-        self.u: dict[int, float] = {}
+        self.u = np.zeros(0)
+        self.seen = np.zeros(0, dtype=bool)
         self.scale = 1.0
 
+    def _grow(self, top: int) -> None:
+        if top >= len(self.u):
+            size = max(top + 1, 2 * len(self.u))
+            self.u = np.concatenate([self.u, np.zeros(size - len(self.u))])
+            self.seen = np.concatenate([self.seen, np.zeros(size - len(self.seen), dtype=bool)])
+
     def step(self, y: float, indices, values) -> None:
-        z = self.scale * sum(self.u.get(int(i), 0.0) * v for i, v in zip(indices, values))
-        p = _sigmoid(z)
-        for i, v in zip(indices, values):
-            delta = self.eta * (y - p) * v if self.update == "gradient" else self.eta * (y - p * v)
-            self.u[int(i)] = self.u.get(int(i), 0.0) + delta / self.scale
+        idx = np.asarray(indices, dtype=np.int64)
+        val = np.asarray(values, dtype=np.float64)
+        if len(idx):
+            self._grow(int(idx.max()))
+            p = _sigmoid(self.scale * float(self.u[idx] @ val))
+            delta = self.eta * (y - p) * val if self.update == "gradient" else self.eta * (y - p * val)
+            np.add.at(self.u, idx, delta / self.scale)
+            self.seen[idx] = True
         self.scale *= self.decay
         if self.scale < 1e-150:
-            self.u = {k: w * self.scale for k, w in self.u.items()}
+            self.u *= self.scale
             self.scale = 1.0
 
     def weights(self) -> dict[int, float]:
-        return {k: w * self.scale for k, w in self.u.items()}
+        keys = np.nonzero(self.seen)[0]
+        return {int(k): float(self.u[k] * self.scale) for k in keys}
 
 
 def sgd_pass(rows, eta: float, mu: float, update: str) -> dict[int, float]:
@@ -151,15 +164,17 @@ def sgd_logistic_regression(rows: DataFrame, key: str = "patient_id", eta: float
     if update not in ("gradient", "literal"):
         raise ValueError("update must be 'gradient' or 'literal'")
     shard = F.pmod(seeded_hash(seed, key), F.lit(shards)) if shards > 1 else F.lit(0)
-    with_shard = rows.select(key, "label", "features", shard.cast("int").alias("_shard"))
+    # Indices and values travel as primitive arrays, which Arrow hands over as NumPy arrays.
+    with_shard = rows.select(key, "label", F.col("features.index").alias("_idx"),
+                             F.col("features.value").alias("_val"), shard.cast("int").alias("_shard"))
     ordered = with_shard.repartition(shards, "_shard").sortWithinPartitions("_shard", key)
 
     def run(batches):
         states: dict[int, SgdState] = {}
         for pdf in batches:
-            for sh, y, feats in zip(pdf["_shard"], pdf["label"], pdf["features"]):
+            for sh, y, idx, val in zip(pdf["_shard"], pdf["label"], pdf["_idx"], pdf["_val"]):
                 state = states.setdefault(int(sh), SgdState(eta, mu, update))
-                state.step(float(y), [f["index"] for f in feats], [f["value"] for f in feats])
+                state.step(float(y), idx, val)
         for sh, state in states.items():
             w = state.weights()
             yield pd.DataFrame({"shard": np.full(len(w), sh, dtype="int32"),

@@ -2,7 +2,7 @@
 
 A global ``row_number()`` over an unpartitioned window moves every row into one
 task. Here the rows are range-partitioned on the ordering keys instead and
-checkpointed, so each row's partition is fixed; every partition is numbered
+written once with their partition id, so each row's partition is fixed; every partition is numbered
 locally, and a small table of per-partition counts gives each partition its
 offset. The result equals a global ordering for any partition count.
 
@@ -17,7 +17,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cohortlens.session import checkpoint_root
+from cohortlens.session import materialize
 
 
 def _partitions(df: DataFrame, partitions: int | None) -> int:
@@ -31,9 +31,10 @@ def _ordered(cols: Sequence) -> list[Column]:
 
 
 def _range_fixed(df: DataFrame, keys: list[Column], partitions: int | None) -> DataFrame:
-    checkpoint_root(df.sparkSession)
+    # The range partition id is stored as a column of a written stage table, so it
+    # cannot change when the rows are read again (range bounds come from a sample).
     ranged = df.repartitionByRange(_partitions(df, partitions), *keys)
-    return ranged.withColumn("_range_part", F.spark_partition_id()).checkpoint(eager=True)
+    return materialize(ranged.withColumn("_range_part", F.spark_partition_id()), "ranged")
 
 
 def add_ordinal(df: DataFrame, order_by: Sequence, group_by: Sequence[str] = (),

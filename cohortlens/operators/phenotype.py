@@ -74,7 +74,7 @@ def tagged_records(dx: DataFrame, labs: DataFrame, meds: DataFrame, code_sets: D
                             & F.col("code").isNotNull())
             .groupBy("set_name", "code").agg(F.min("threshold").alias("threshold"))
             .select(kind.alias("kind"), F.col("code").alias("match"), "set_name", "threshold"))
-    return records.join(broadcast_if_bounded(sets), ["kind", "match"], "left")
+    return records.join(broadcast_if_bounded(sets, bounded_by=code_sets), ["kind", "match"], "left")
 
 
 def member_flags(tagged: DataFrame, rules: DiabetesRules = RULES) -> DataFrame:
@@ -147,7 +147,8 @@ def abnormal_labs(labs: DataFrame, code_sets: DataFrame, rules: DiabetesRules =
     """Lab rows whose exact name is listed and whose value reaches its threshold."""
     limits = (code_sets.where((F.col("set_name") == rules.abnormal_lab) & F.col("code").isNotNull())
               .groupBy("code").agg(F.min("threshold").alias("threshold")))
-    joined = labs.join(broadcast_if_bounded(limits), labs["result_name"] == limits["code"], "inner")
+    joined = labs.join(broadcast_if_bounded(limits, bounded_by=code_sets),
+                       labs["result_name"] == limits["code"], "inner")
     return (joined.where(F.col("value") >= F.col("threshold"))
             .select("member_id", "date_resulted", "result_name", "value"))
 
