@@ -26,15 +26,18 @@ from cohortlens.sources.tables import load_table
 EVENT_COLS = ["patient_id", "event_id", "event_date", "value"]
 
 
-def _events(spark: SparkSession, data_dir: str) -> DataFrame:
+def event_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The event log's four modelling columns (description and arrival time pruned)."""
     return load_table(spark, data_dir, "clinical_events").select(*EVENT_COLS)
 
 
-def _deaths(spark: SparkSession, data_dir: str) -> DataFrame:
+def death_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Death records: patient_id, death_date, label."""
     return load_table(spark, data_dir, "mortality")
 
 
-def _feature_map(spark: SparkSession, data_dir: str) -> DataFrame:
+def feature_map(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The supplied event vocabulary, broadcast after a size check."""
     return broadcast_if_bounded(load_table(spark, data_dir, "event_feature_map"))
 
 
@@ -42,18 +45,18 @@ def _feature_map(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def index_dates_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Index date per patient: earliest death minus 30 days, else the last event."""
-    return cohort.index_dates(_events(spark, data_dir), _deaths(spark, data_dir))
+    return cohort.index_dates(event_log(spark, data_dir), death_records(spark, data_dir))
 
 
 def observation_window_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Events in the 2000 days up to and including each patient's index date."""
-    events, deaths = _events(spark, data_dir), _deaths(spark, data_dir)
+    events, deaths = event_log(spark, data_dir), death_records(spark, data_dir)
     return cohort.observation_window(events, cohort.index_dates(events, deaths))
 
 
 def prediction_window_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Events in the 30 days from each patient's index date onward."""
-    events, deaths = _events(spark, data_dir), _deaths(spark, data_dir)
+    events, deaths = event_log(spark, data_dir), death_records(spark, data_dir)
     return cohort.prediction_window(events, cohort.index_dates(events, deaths))
 
 
@@ -75,7 +78,7 @@ def sorted_vocabulary_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def apply_vocabulary_job(spark: SparkSession, data_dir: str, unknown: str = "drop") -> DataFrame:
     """Domain features with event ids replaced by the supplied feature map's indices."""
     mapped = features.apply_vocabulary(domain_features_job(spark, data_dir),
-                                       _feature_map(spark, data_dir), unknown=unknown)
+                                       feature_map(spark, data_dir), unknown=unknown)
     return mapped.select("patient_id", "idx", "feature_value")
 
 
@@ -98,7 +101,7 @@ def sparse_features_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def attach_labels_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sparse count-feature rows with the death label."""
-    return features.attach_labels(_count_pairs(spark, data_dir), _deaths(spark, data_dir))
+    return features.attach_labels(_count_pairs(spark, data_dir), death_records(spark, data_dir))
 
 
 def svmlight_lines_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -187,7 +190,7 @@ def mortality_domain_features_job(spark: SparkSession, data_dir: str,
     anchors = materialize(cohort.index_dates(events, deaths), "index_dates")
     windowed = materialize(cohort.observation_window(events, anchors), "windowed")
     anchors, windowed, scaled, labelled = domain_feature_rows(
-        events, deaths, _feature_map(spark, data_dir), anchors=anchors, windowed=windowed)
+        events, deaths, feature_map(spark, data_dir), anchors=anchors, windowed=windowed)
     sinks.write_headed_csv(anchors, f"{out}/index_dates")
     sinks.write_headed_csv(windowed.select("patient_id", "event_id", "value"), f"{out}/windowed_events")
     sinks.write_headed_csv(scaled.select("patient_id", F.col("idx").alias("feature_id"),
@@ -215,7 +218,7 @@ def mortality_scoring_features_job(spark: SparkSession, data_dir: str,
                                    out_dir: str | None = None) -> DataFrame:
     """Scoring lines for every event row taken as windowed, written in patient order."""
     out = out_dir or work_path(spark, "mortality_scoring_features")
-    lines = scoring_lines(_events(spark, data_dir), _feature_map(spark, data_dir))
+    lines = scoring_lines(event_log(spark, data_dir), feature_map(spark, data_dir))
     lines.write.mode("overwrite").parquet(f"{out}/table")
     stored = spark.read.parquet(f"{out}/table")
     sinks.write_ordered_text(stored, f"{out}/lines", order_by="patient_id")
