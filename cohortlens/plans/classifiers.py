@@ -290,6 +290,11 @@ def sgd_logistic_regression_job(spark: SparkSession, data_dir: str, eta: float =
     return models.sgd_logistic_regression(rows, eta=eta, mu=mu, update=update, shards=shards)
 
 
+def sgd_update_literal_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One-pass SGD weights with the literal update w += eta (y - p v), for comparison."""
+    return sgd_logistic_regression_job(spark, data_dir, update="literal")
+
+
 def sgd_mortality_model_job(spark: SparkSession, data_dir: str, out_dir: str | None = None,
                             shards: int = 1) -> DataFrame:
     """Train the one-pass model, save its weights, score test rows and report their ROC AUC."""

@@ -225,6 +225,34 @@ def mortality_scoring_features_job(spark: SparkSession, data_dir: str,
     return stored
 
 
+def fitted_scoring_lines(events: DataFrame, deaths: DataFrame, feature_map: DataFrame,
+                         seed: int = 48, test_share: float = 0.2, places: int = 6) -> DataFrame:
+    """Scoring lines for held-out patients, scaled by maxima fitted on the training patients.
+
+    The domain features of all windowed events are split by the seeded patient
+    hash; the per-index maxima are fitted on the 'train' rows only (a small
+    vocabulary-sized table) and applied to the 'test' rows, so a scoring batch is
+    scaled exactly like the data the model was trained on. Test values may
+    exceed 1 where a test patient exceeds every training patient.
+    """
+    anchors = cohort.index_dates(events, deaths)
+    windowed = cohort.observation_window(events, anchors)
+    mapped = features.apply_vocabulary(features.domain_features(windowed), feature_map)
+    split = splits.train_test_split(mapped, test_share=test_share, seed=seed)
+    maxima = features.feature_maxima(split.where(F.col("split") == "train"), "idx")
+    scaled = features.max_normalize(split.where(F.col("split") == "test").drop("split"), places=places,
+                                    feature_col="idx", maxima=maxima)
+    pairs = features.sparse_features(scaled)
+    return pairs.select("patient_id", F.concat_ws(" ", F.col("patient_id").cast("string"),
+                                                  svmlight_pairs(F.col("features"), places)).alias("line"))
+
+
+def scoring_features_fitted_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Held-out patients' scoring lines, scaled with the training patients' maxima."""
+    return fitted_scoring_lines(event_log(spark, data_dir), death_records(spark, data_dir),
+                                feature_map(spark, data_dir))
+
+
 # ---------------------------------------------------------------- reading and writing
 
 def read_event_tables_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -339,6 +367,22 @@ FROM count_pairs GROUP BY patient_id"""
 
 LABELLED_COUNT_FEATURES_SQL = "WITH " + INDEX_DATES_CTE + "SELECT patient_id, label FROM labelled"
 
+FITTED_SCORING_LINES_SQL = "WITH " + INDEX_DATES_CTE + DOMAIN_CTE + """,
+mapped AS (
+  SELECT d.patient_id, m.idx, d.feature_value,
+         CASE WHEN CAST('0x' || substr(md5('48:' || CAST(d.patient_id AS VARCHAR)), 1, 8) AS BIGINT)
+                   / 4294967296.0 < 0.2 THEN 'test' ELSE 'train' END AS split
+  FROM domain d JOIN event_feature_map m ON d.event_id = m.event_id),
+maxima AS (SELECT idx, max(feature_value) AS m FROM mapped WHERE split = 'train' GROUP BY idx),
+scaled AS (
+  SELECT t.patient_id, t.idx,
+         CASE WHEN x.m = 0 THEN t.feature_value ELSE round(t.feature_value / x.m, 6) END AS v
+  FROM mapped t JOIN maxima x ON t.idx = x.idx WHERE t.split = 'test')
+SELECT patient_id,
+       CAST(patient_id AS VARCHAR) || ' ' ||
+       string_agg(CAST(idx AS VARCHAR) || ':' || printf('%.6f', v), ' ' ORDER BY idx) AS line
+FROM scaled GROUP BY patient_id"""
+
 SAMPLED_EVENTS_SQL = "SELECT * FROM clinical_events WHERE patient_id % 17 = 0"
 
 EVENTS_WITHOUT_DESCRIPTION_SQL = """

@@ -72,6 +72,11 @@ def filter_by_code_list_job(spark: SparkSession, data_dir: str, ignore_case: boo
     return cf.filter_by_code_list(records, read_code_lists_job(spark, data_dir), ignore_case)
 
 
+def filter_by_code_list_folded_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Records on their type's filter list, with data codes lower-cased before matching."""
+    return filter_by_code_list_job(spark, data_dir, ignore_case=True)
+
+
 def diagnosis_features_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Diagnosis counts per member and code."""
     return cf.diagnosis_features(ClinicalInputs(spark, data_dir).dx)
@@ -118,6 +123,11 @@ def case_patients_job(spark: SparkSession, data_dir: str, exclude_type1: bool =
     return ph.case_patients(ClinicalInputs(spark, data_dir).flags(), exclude_type1)
 
 
+def case_patients_strict_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Type 2 diabetes cases excluding members with any type 1 diagnosis, with the rule path."""
+    return case_patients_job(spark, data_dir, exclude_type1=True)
+
+
 def abnormal_labs_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Glucose and A1c results at or above their thresholds."""
     inputs = ClinicalInputs(spark, data_dir)
@@ -243,6 +253,15 @@ records AS (
 SELECT * FROM records r WHERE EXISTS (
   SELECT 1 FROM lists l WHERE l.code = r.code AND l.set_name =
     CASE r.record_type WHEN 'diagnostic' THEN 'dx_filter' WHEN 'lab' THEN 'lab_filter' ELSE 'med_filter' END)"""
+FOLDED_FILTERED_RECORDS_SQL = "WITH " + RECORDS_CTE + """,
+records AS (
+  SELECT 'diagnostic' AS record_type, member_id, encounter_datetime AS record_time, code,
+         CAST(NULL AS DOUBLE) AS value FROM dx
+  UNION ALL SELECT 'lab', member_id, date_resulted, result_name, value FROM labs
+  UNION ALL SELECT 'medication', member_id, order_date, medicine, CAST(NULL AS DOUBLE) FROM meds)
+SELECT * FROM records r WHERE EXISTS (
+  SELECT 1 FROM lists l WHERE l.code = lower(r.code) AND l.set_name =
+    CASE r.record_type WHEN 'diagnostic' THEN 'dx_filter' WHEN 'lab' THEN 'lab_filter' ELSE 'med_filter' END)"""
 DIAGNOSIS_FEATURES_SQL = "WITH " + RECORDS_CTE + "SELECT * FROM dx_feat"
 MEDICATION_FEATURES_SQL = "WITH " + RECORDS_CTE + "SELECT * FROM med_feat"
 LAB_FEATURES_SQL = "WITH " + RECORDS_CTE + "SELECT * FROM lab_feat"
@@ -262,6 +281,9 @@ PRECEDES_SQL = "WITH " + RECORDS_CTE + """
 SELECT b.member_id, b.t AS first_t2_med, a.t AS first_t1_med
 FROM t2med b JOIN t1med a ON a.member_id = b.member_id WHERE b.t < a.t"""
 CASE_PATIENTS_SQL = "WITH " + RECORDS_CTE + "SELECT member_id, path FROM cases"
+STRICT_CASE_PATIENTS_SQL = "WITH " + RECORDS_CTE + """
+SELECT member_id, path FROM cases
+WHERE member_id NOT IN (SELECT dx.member_id FROM dx JOIN sets s ON dx.code = s.code AND s.set_name = 't1dm_dx')"""
 ABNORMAL_LABS_SQL = "WITH " + RECORDS_CTE + "SELECT * FROM abnormal"
 CONTROL_PATIENTS_SQL = "WITH " + RECORDS_CTE + "SELECT member_id FROM controls"
 PATIENT_UNIVERSE_SQL = "WITH " + RECORDS_CTE + "SELECT member_id FROM universe"

@@ -78,3 +78,20 @@ def test_score_linear_without_pairs(spark):
     weights = spark.createDataFrame([(0, 1000.0)], "feature_index int, weight double")
     got = {r.patient_id: (r.probability, r.prediction) for r in linear.score_linear(rows, weights).collect()}
     assert got[1] == (0.5, 0) and got[2] == (1.0, 1)
+
+
+def test_literal_update_matches_sequential_loop(spark):
+    rnd = random.Random(9)
+    data = [(pid, rnd.randint(0, 1), [(i, round(rnd.random(), 3)) for i in rnd.sample(range(8), 3)])
+            for pid in range(60)]
+    w = {}
+    for _, y, feats in sorted(data):
+        z = sum(w.get(i, 0.0) * v for i, v in feats)
+        p = 1 / (1 + math.exp(-z))
+        for i, v in feats:
+            w[i] = w.get(i, 0.0) + 0.01 * (y - p * v)
+        w = {k: x * (1 - 2 * 0.01 * 0.001) for k, x in w.items()}
+    got = {r.feature_index: r.weight for r in models.sgd_logistic_regression(
+        _rows(spark, data), eta=0.01, mu=0.001, update="literal").collect()}
+    assert set(got) == {k for k, v in w.items() if v != 0}
+    assert all(math.isclose(got[k], w[k], rel_tol=1e-9) for k in got)

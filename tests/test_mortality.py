@@ -23,6 +23,7 @@ CASES = [
     (m.apply_vocabulary_job, m.APPLIED_VOCABULARY_SQL),
     (m.svmlight_lines_job, m.SVMLIGHT_COUNT_LINES_SQL),
     (m.train_test_split_job, m.TRAIN_TEST_SPLIT_SQL),
+    (m.scoring_features_fitted_job, m.FITTED_SCORING_LINES_SQL),
 ]
 
 

@@ -20,6 +20,7 @@ CASES = [
     (p.read_clinical_tables_job, p.CLINICAL_RECORDS_SQL),
     (p.read_code_lists_job, p.CODE_LISTS_SQL),
     (p.filter_by_code_list_job, p.FILTERED_RECORDS_SQL),
+    (p.filter_by_code_list_folded_job, p.FOLDED_FILTERED_RECORDS_SQL),
     (p.diagnosis_features_job, p.DIAGNOSIS_FEATURES_SQL),
     (p.medication_features_job, p.MEDICATION_FEATURES_SQL),
     (p.lab_features_job, p.LAB_FEATURES_SQL),
@@ -29,6 +30,7 @@ CASES = [
     (p.first_occurrence_job, p.FIRST_OCCURRENCE_SQL),
     (p.precedes_job, p.PRECEDES_SQL),
     (p.case_patients_job, p.CASE_PATIENTS_SQL),
+    (p.case_patients_strict_job, p.STRICT_CASE_PATIENTS_SQL),
     (p.abnormal_labs_job, p.ABNORMAL_LABS_SQL),
     (p.control_patients_job, p.CONTROL_PATIENTS_SQL),
     (p.patient_universe_job, p.PATIENT_UNIVERSE_SQL),
