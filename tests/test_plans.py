@@ -50,3 +50,21 @@ def test_running_sums_independent_of_partitioning(spark):
     b = {r.k: r.s for r in add_running_sums(rows.repartition(11), ["k"], {"s": "x"}, partitions=17).collect()}
     assert a == b
     assert a[1999] == sum(i % 7 for i in range(2000))
+
+
+INVARIANT_JOBS = [mortality.sorted_vocabulary_job, sequences.first_seen_vocabulary_job,
+                  sequences.assign_batches_job, phenotype.feature_vectors_job]
+
+
+@pytest.mark.parametrize("job", INVARIANT_JOBS, ids=[j.__name__ for j in INVARIANT_JOBS])
+def test_results_do_not_depend_on_shuffle_partitions(spark, medium_dir, job):
+    from conftest import rows_of
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    try:
+        spark.conf.set("spark.sql.shuffle.partitions", "3")
+        a = rows_of(job(spark, medium_dir))
+        spark.conf.set("spark.sql.shuffle.partitions", "23")
+        b = rows_of(job(spark, medium_dir))
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert a == b
