@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-EVENT_ID_PATTERN = r"^(DIAG|DRUG|LAB|PROC)[0-9]+$"
+EVENT_ID_PATTERN = r"^(DIAG|DRUG|LAB|PROC)[0-9]+\z"
 
 
 def read_stream(spark: SparkSession, path: str, schema: T.StructType, base_path: str | None = None,

@@ -80,3 +80,12 @@ def test_query_functions_on_odd_rows(spark, odd_dir):
         first = rows_of(job(spark, odd_dir))
         assert_same_rows(first, sql_rows(odd_dir, sql), rel=0)
         assert rows_of(job(spark, odd_dir)) == first
+
+
+def test_event_id_validity(spark):
+    from pyspark.sql import functions as F
+    ids = ["DIAG1", "LAB22", "PROC0", "DIAG", "diag1", "DIAG1 ", " DIAG1", "DIAG1\n", "DRUGx1", None]
+    df = spark.createDataFrame([(1, i, "2020-01-01") for i in ids], "patient_id long, event_id string, d string")
+    df = df.withColumn("event_date", F.to_date("d"))
+    got = {r.event_id: r.reason for r in df.select("event_id", jobs.invalid_reason().alias("reason")).collect()}
+    assert [i for i in ids if got[i] is None] == ["DIAG1", "LAB22", "PROC0"]
