@@ -143,16 +143,16 @@ def mortality_count_features_job(spark: SparkSession, data_dir: str,
     """Count-feature lines per patient, written as training and test text folders.
 
     The result is materialised once as Parquet; both text outputs and the
-    returned frame read that table, so the event log is processed once.
+    returned frame read that table, so the event log is processed once. The
+    lines land in ``<out>/lines/split=train`` and ``<out>/lines/split=test``.
     """
     out = out_dir or work_path(spark, "mortality_count_features")
     events, deaths = readers.read_event_tables(spark, data_dir)
     result = count_feature_lines(events, deaths)
     result.write.mode("overwrite").parquet(f"{out}/table")
     stored = spark.read.parquet(f"{out}/table")
-    for split in ("train", "test"):
-        sinks.write_ordered_text(stored.where(F.col("split") == split), f"{out}/{split}",
-                                 order_by="patient_id")
+    # One job writes both folders, <out>/lines/split=train and <out>/lines/split=test.
+    sinks.write_ordered_text(stored, f"{out}/lines", order_by="patient_id", folder_col="split")
     return stored.select("patient_id", "label", "line", "split")
 
 

@@ -73,3 +73,15 @@ def test_approx_patient_counts_error(spark, medium_dir):
     for r in rows:
         assert abs(r.patients_approx - exact[r.event_id]) <= 0.05 * exact[r.event_id]
         assert r.patients_approx <= r.rows
+
+
+def test_sketch_branch_within_error(spark, medium_dir):
+    from cohortlens.sources.tables import load_table
+    exact = dict(duck(medium_dir).execute(
+        "SELECT event_id, count(DISTINCT patient_id) FROM clinical_events GROUP BY event_id").fetchall())
+    events = load_table(spark, medium_dir, "clinical_events")
+    rows = c.approx_event_patient_counts(events, exact_below_rows=50).collect()
+    sketched = [r for r in rows if r.rows >= 50]
+    assert sketched
+    for r in sketched:
+        assert abs(r.patients_approx - exact[r.event_id]) <= 0.05 * exact[r.event_id]

@@ -35,9 +35,15 @@ def test_steps_match_sql(spark, medium_dir, job, sql):
 def test_count_lines_match_sql(spark, medium_dir, tmp_path):
     got = m.mortality_count_features_job(spark, medium_dir, out_dir=str(tmp_path / "out"))
     assert_same_rows(rows_of(got), sql_rows(medium_dir, m.MORTALITY_COUNT_LINES_SQL))
-    train = spark.read.text(str(tmp_path / "out" / "train")).count()
-    test = spark.read.text(str(tmp_path / "out" / "test")).count()
-    assert train + test == got.count()
+    folders = {}
+    for split in ("train", "test"):
+        folder = tmp_path / "out" / "lines" / f"split={split}"
+        text = "".join(p.read_text() for p in sorted(folder.iterdir()) if p.name.startswith("part-"))
+        folders[split] = text.splitlines()
+    expected = {r.split: [] for r in got.collect()}
+    for r in got.orderBy("patient_id").collect():
+        expected[r.split].append(r.line)
+    assert folders == {k: expected.get(k, []) for k in ("train", "test")}
 
 
 def test_odd_rows(spark, odd_dir):
@@ -96,3 +102,14 @@ def test_sparse_order_and_line_format(spark):
     labelled = pairs.withColumn("label", F.lit(1))
     line = features.svmlight_lines(labelled).first().id_label_line
     assert line == "7 1 2:1.000000 12:0.500000"
+
+
+def test_unknown_vocabulary_policies(spark):
+    import pyspark.errors
+    feats = spark.createDataFrame([(1, "A", 1.0), (1, "Z", 2.0)], "patient_id long, event_id string, feature_value double")
+    vocab = spark.createDataFrame([("A", 0)], "event_id string, idx int")
+    assert features.apply_vocabulary(feats, vocab).count() == 1
+    kept = {r.event_id: r.idx for r in features.apply_vocabulary(feats, vocab, unknown="keep").collect()}
+    assert kept == {"A": 0, "Z": None}
+    with pytest.raises(pyspark.errors.PySparkException):
+        features.apply_vocabulary(feats, vocab, unknown="error").collect()
