@@ -182,7 +182,7 @@ def sgd_logistic_regression(rows: DataFrame, key: str = "patient_id", eta: float
                                 "weight": np.fromiter(w.values(), dtype="float64", count=len(w))})
 
     per_shard = ordered.mapInPandas(run, SGD_OUT)
-    used = with_shard.select("_shard").distinct().count()
+    used = 1 if shards == 1 else with_shard.select("_shard").distinct().count()
     return (per_shard.groupBy("feature_index").agg((F.sum("weight") / F.lit(max(used, 1))).alias("weight"))
             .where(F.col("weight") != 0))
 

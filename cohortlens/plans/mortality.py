@@ -189,8 +189,11 @@ def mortality_domain_features_job(spark: SparkSession, data_dir: str,
     events, deaths = readers.read_event_tables(spark, data_dir)
     anchors = materialize(cohort.index_dates(events, deaths), "index_dates")
     windowed = materialize(cohort.observation_window(events, anchors), "windowed")
-    anchors, windowed, scaled, labelled = domain_feature_rows(
+    anchors, windowed, scaled, _ = domain_feature_rows(
         events, deaths, feature_map(spark, data_dir), anchors=anchors, windowed=windowed)
+    # The scaled features feed both the aggregated-features file and the lines.
+    scaled = materialize(scaled, "scaled_domain_features")
+    labelled = features.attach_labels(features.sparse_features(scaled), deaths, require_label_one=False)
     sinks.write_headed_csv(anchors, f"{out}/index_dates")
     sinks.write_headed_csv(windowed.select("patient_id", "event_id", "value"), f"{out}/windowed_events")
     sinks.write_headed_csv(scaled.select("patient_id", F.col("idx").alias("feature_id"),

@@ -65,7 +65,8 @@ def ingest_events(events: DataFrame, table_path: str, quarantine_path: str, chec
     spark = events.sparkSession
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        tagged = batch.withColumn("reason", invalid_reason())
+        # The batch feeds two writes; keep it for the duration of this batch only.
+        tagged = batch.withColumn("reason", invalid_reason()).persist()
         (tagged.where(F.col("reason").isNotNull()).withColumn("batch_id", F.lit(batch_id))
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("batch_id").parquet(quarantine_path))
@@ -85,6 +86,7 @@ def ingest_events(events: DataFrame, table_path: str, quarantine_path: str, chec
         # adaptive execution splits a month that is too large for one task.
         (valid.hint("rebalance", "event_month").write.mode("append")
          .partitionBy("event_month").parquet(table_path))
+        tagged.unpersist()
 
     return _run(events.writeStream.foreachBatch(write_batch), checkpoint, available_now)
 
