@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from cohortlens.functions.hashing import seeded_hash
 from cohortlens.operators import evaluation, linear, models
 from cohortlens.operators import splits as sp
+from cohortlens.operators.layout import canonical
 from cohortlens.plans import mortality
 from cohortlens.session import materialize, work_path
 from cohortlens.sources import readers, sinks
@@ -39,7 +40,8 @@ class LabelledRows:
         self.width = int(fmap.agg(F.max("idx")).first()[0]) + 1
         _, _, _, labelled = mortality.domain_feature_rows(events, deaths, fmap)
         rows = sp.train_test_split(labelled)
-        self.rows = models.to_vectors(materialize(rows, "domain_rows"), self.width).cache()
+        stored = canonical(materialize(rows, "domain_rows"), "patient_id")
+        self.rows = models.to_vectors(stored, self.width).cache()
 
     @property
     def train(self) -> DataFrame:
