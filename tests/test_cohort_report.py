@@ -1,4 +1,7 @@
-"""Cohort statistics against reference SQL, plus approximate-statistic laws."""
+"""Cohort statistics against reference SQL, plus approximate-statistic laws.
+
+Patients, members, codes and records built inside these tests are made up for the test.
+"""
 
 from __future__ import annotations
 

@@ -1,4 +1,7 @@
-"""Evaluation operators on small hand-built tables."""
+"""Evaluation operators on small hand-built tables.
+
+Patients, members, codes and records built inside these tests are made up for the test.
+"""
 
 from __future__ import annotations
 

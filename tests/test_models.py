@@ -1,4 +1,7 @@
-"""Model invariants: sequential SGD, the literal update, planted signal, vectors."""
+"""Model invariants: sequential SGD, the literal update, planted signal, vectors.
+
+Patients, members, codes and records built inside these tests are made up for the test.
+"""
 
 from __future__ import annotations
 

@@ -1,4 +1,7 @@
-"""Mortality feature steps against reference SQL and hand-worked cases."""
+"""Mortality feature steps against reference SQL and hand-worked cases.
+
+Patients, members, codes and records built inside these tests are made up for the test.
+"""
 
 from __future__ import annotations
 

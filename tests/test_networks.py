@@ -1,4 +1,7 @@
-"""Network layers against finite differences, and training and scoring laws."""
+"""Network layers against finite differences, and training and scoring laws.
+
+Patients, members, codes and records built inside these tests are made up for the test.
+"""
 
 from __future__ import annotations
 

@@ -1,4 +1,7 @@
-"""Phenotyping and clinical features against reference SQL and hand-worked rules."""
+"""Phenotyping and clinical features against reference SQL and hand-worked rules.
+
+Patients, members, codes and records built inside these tests are made up for the test.
+"""
 
 from __future__ import annotations
 

@@ -1,4 +1,7 @@
-"""Visit sequences and signals against reference SQL, plus batching laws."""
+"""Visit sequences and signals against reference SQL, plus batching laws.
+
+Patients, members, codes and records built inside these tests are made up for the test.
+"""
 
 from __future__ import annotations
 

@@ -1,4 +1,7 @@
-"""Streaming jobs: arrival in several files, stop and restart, and arrival order."""
+"""Streaming jobs: arrival in several files, stop and restart, and arrival order.
+
+Patients, members, codes and records built inside these tests are made up for the test.
+"""
 
 from __future__ import annotations
 
