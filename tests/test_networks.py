@@ -124,3 +124,25 @@ def test_visit_gru_gradient_and_padding():
     alone = net.forward(nw.visits_tensor(seqs[:1], 6), train=False)
     padded = net.forward((x, mask), train=False)[:1]
     assert np.allclose(alone, padded)
+
+
+def test_saved_network_scores_identically(spark, tmp_path):
+    df = _signals(spark, n=30, length=40)
+    net = nw.build_network("rnn", 40, classes=3, seed=5)
+    rng = np.random.default_rng(0)
+    net.forward(rng.normal(size=(8, 40)), train=True, rng=rng)  # moves the batch-norm running statistics
+    path = str(tmp_path / "model")
+    nw.save_network(spark, net, path, {"kind": "rnn", "length": 40, "classes": 3, "seed": 5})
+    loaded = nw.load_network(spark, path)
+    a = {r.signal_id: r.probabilities for r in nw.score_network(df, net).collect()}
+    b = {r.signal_id: r.probabilities for r in nw.score_network(df, loaded).collect()}
+    assert a == b
+
+
+def test_visit_gru_validation_auc(spark, medium_dir):
+    from cohortlens.plans import neural, sequences
+    row = neural.visit_gru_validation_auc_job(spark, medium_dir, epochs=3).first()
+    seqs = sequences.AdmissionInputs(spark, medium_dir).datasets()
+    labelled = seqs.where((F.col("split") == "validation") & F.col("label").isNotNull()).count()
+    assert row.subjects == labelled
+    assert row.auc is None or 0.0 <= row.auc <= 1.0
