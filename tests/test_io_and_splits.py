@@ -85,3 +85,11 @@ def test_split_is_stable_and_row_independent(spark):
     assert all(a[k] == v for k, v in b.items())
     n_test = sum(1 for v in a.values() if v == "test")
     assert abs(n_test - 400) <= 3 * math.sqrt(2000 * 0.2 * 0.8)
+
+
+def test_code_list_text(spark, tmp_path):
+    # made-up filter list with mixed case, a repeat, CR separators and a trailing space
+    path = tmp_path / "codes.txt"
+    path.write_bytes(b"HbA1c\nhba1c\rGlucose\r\nglipizide \n\n250.00\n")
+    got = sorted(r.code for r in readers.read_code_list_text(spark, str(path)).collect())
+    assert got == ["250.00", "glipizide ", "glucose", "hba1c"]
