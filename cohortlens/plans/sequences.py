@@ -174,6 +174,13 @@ width AS (SELECT CAST(count(*) AS INTEGER) AS w FROM vocab)
 SELECT subject_id, visit_no, list_sort(list_distinct(list_filter(codes, lambda x: x >= 0 AND x < w))) AS ids,
        w AS width
 FROM visits JOIN width ON TRUE"""
+ASSIGNED_BATCHES_SQL = "WITH " + SEQUENCE_CTE + """
+SELECT subject_id, split,
+       CAST(floor((row_number() OVER (
+         PARTITION BY split
+         ORDER BY CAST('0x' || substr(md5('0:0:' || CAST(subject_id AS VARCHAR)), 1, 8) AS BIGINT), subject_id)
+         - 1) / 45) AS INTEGER) AS batch
+FROM datasets"""
 ADMISSION_TABLES_SQL = """
 SELECT d.row_id, d.hadm_id, d.seq_num, d.icd9_code, a.subject_id, a.admit_time, l.split, l.mortality
 FROM admission_dx d JOIN admissions a ON d.hadm_id = a.hadm_id
