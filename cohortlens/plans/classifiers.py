@@ -339,3 +339,34 @@ def shuffle_split_assign_job(spark: SparkSession, data_dir: str, repeats: int =
     """Five independent 80/20 splits, each with exactly ceil(0.2 n) test rows."""
     return sp.shuffle_split_assign(_domain_rows(spark, data_dir).select("patient_id"),
                                    repeats=repeats, seed=seed)
+
+
+# ---------------------------------------------------------------- reference SQL
+
+DOMAIN_PATIENTS_CTE = mortality.INDEX_DATES_CTE + mortality.DOMAIN_CTE + """,
+domain_patients AS (
+  SELECT DISTINCT d.patient_id,
+         CASE WHEN d.patient_id IN (SELECT patient_id FROM mortality) THEN 1 ELSE 0 END AS label
+  FROM domain d JOIN event_feature_map m ON d.event_id = m.event_id)
+"""
+
+_FOLD_HASH = "CAST('0x' || substr(md5('545510477:' || CAST(patient_id AS VARCHAR)), 1, 8) AS BIGINT)"
+
+KFOLDS_SQL = "WITH " + DOMAIN_PATIENTS_CTE + f"""
+SELECT patient_id, CAST((row_number() OVER (ORDER BY {_FOLD_HASH}, patient_id) - 1) % 5 AS INTEGER) AS fold
+FROM domain_patients"""
+
+STRATIFIED_KFOLDS_SQL = "WITH " + DOMAIN_PATIENTS_CTE + f"""
+SELECT patient_id, label,
+       CAST((row_number() OVER (PARTITION BY label ORDER BY {_FOLD_HASH}, patient_id) - 1) % 5 AS INTEGER) AS fold
+FROM domain_patients"""
+
+SHUFFLE_SPLITS_SQL = "WITH " + DOMAIN_PATIENTS_CTE + """,
+repeats AS (SELECT CAST(r AS INTEGER) AS r FROM range(5) t(r)),
+ranked AS (
+  SELECT p.patient_id, q.r,
+         row_number() OVER (PARTITION BY q.r ORDER BY
+           CAST('0x' || substr(md5('545510477:' || CAST(q.r AS VARCHAR) || ':' || CAST(p.patient_id AS VARCHAR)),
+                               1, 8) AS BIGINT), p.patient_id) - 1 AS pos
+  FROM domain_patients p JOIN repeats q ON TRUE)
+SELECT patient_id, r AS repeat, pos < ceil(0.2 * (SELECT count(*) FROM domain_patients)) AS is_test FROM ranked"""

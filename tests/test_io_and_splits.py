@@ -93,3 +93,11 @@ def test_code_list_text(spark, tmp_path):
     path.write_bytes(b"HbA1c\nhba1c\rGlucose\r\nglipizide \n\n250.00\n")
     got = sorted(r.code for r in readers.read_code_list_text(spark, str(path)).collect())
     assert got == ["250.00", "glipizide ", "glucose", "hba1c"]
+
+
+def test_fold_assignments_match_sql(spark, medium_dir, odd_dir):
+    for data in (medium_dir, odd_dir):
+        for job, sql in ((c.kfold_assign_job, c.KFOLDS_SQL),
+                         (c.stratified_kfold_assign_job, c.STRATIFIED_KFOLDS_SQL),
+                         (c.shuffle_split_assign_job, c.SHUFFLE_SPLITS_SQL)):
+            assert_same_rows(rows_of(job(spark, data)), sql_rows(data, sql))
