@@ -181,6 +181,21 @@ SELECT subject_id, split,
          ORDER BY CAST('0x' || substr(md5('0:0:' || CAST(subject_id AS VARCHAR)), 1, 8) AS BIGINT), subject_id)
          - 1) / 45) AS INTEGER) AS batch
 FROM datasets"""
+PADDED_TRAIN_BATCHES_SQL = "WITH " + SEQUENCE_CTE + """,
+train AS (SELECT * FROM datasets WHERE split = 'train'),
+batched AS (
+  SELECT subject_id, visits, len(visits) AS length,
+         CAST(floor((row_number() OVER (
+           ORDER BY CAST('0x' || substr(md5('0:0:' || CAST(subject_id AS VARCHAR)), 1, 8) AS BIGINT), subject_id)
+           - 1) / 45) AS INTEGER) AS batch
+  FROM train),
+ranked AS (
+  SELECT *, CAST(row_number() OVER (PARTITION BY batch ORDER BY length DESC, subject_id) AS INTEGER) AS position,
+         max(length) OVER (PARTITION BY batch) AS longest
+  FROM batched)
+SELECT subject_id, batch, position, CAST(length AS INTEGER) AS length,
+       list_concat(visits, list_transform(range(longest - length), lambda x: CAST([] AS INTEGER[]))) AS padded
+FROM ranked"""
 ADMISSION_TABLES_SQL = """
 SELECT d.row_id, d.hadm_id, d.seq_num, d.icd9_code, a.subject_id, a.admit_time, l.split, l.mortality
 FROM admission_dx d JOIN admissions a ON d.hadm_id = a.hadm_id

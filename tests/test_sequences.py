@@ -23,6 +23,7 @@ CASES = [
     (s.count_sequence_features_job, s.SEQUENCE_FEATURE_COUNTS_SQL),
     (s.multi_hot_visits_job, s.MULTI_HOT_VISITS_SQL),
     (s.assign_batches_job, s.ASSIGNED_BATCHES_SQL),
+    (s.pad_sequences_job, s.PADDED_TRAIN_BATCHES_SQL),
     (s.read_admission_tables_job, s.ADMISSION_TABLES_SQL),
     (s.read_signals_job, s.SIGNALS_SQL),
     (s.shape_signals_job, s.SHAPED_SIGNALS_SQL),
