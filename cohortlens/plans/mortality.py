@@ -386,6 +386,41 @@ SELECT patient_id,
        string_agg(CAST(idx AS VARCHAR) || ':' || printf('%.6f', v), ' ' ORDER BY idx) AS line
 FROM scaled GROUP BY patient_id"""
 
+DOMAIN_LINES_SQL = "WITH " + INDEX_DATES_CTE + DOMAIN_CTE + """,
+mapped AS (SELECT d.patient_id, m.idx, d.feature_value FROM domain d JOIN event_feature_map m
+           ON d.event_id = m.event_id),
+maxima AS (SELECT idx, max(feature_value) AS m FROM mapped GROUP BY idx),
+scaled AS (SELECT t.patient_id, t.idx,
+                  CASE WHEN x.m = 0 THEN t.feature_value ELSE round(t.feature_value / x.m, 6) END AS v
+           FROM mapped t JOIN maxima x ON t.idx = x.idx),
+pairs AS (SELECT patient_id,
+                 string_agg(CAST(idx AS VARCHAR) || ':' || printf('%.6f', v), ' ' ORDER BY idx) AS p
+          FROM scaled GROUP BY patient_id),
+lines AS (SELECT p.patient_id,
+                 CASE WHEN p.patient_id IN (SELECT patient_id FROM mortality) THEN 1 ELSE 0 END AS label, p.p
+          FROM pairs p)
+SELECT patient_id, label, CAST(label AS VARCHAR) || ' ' || p || ' ' AS line,
+       CAST(patient_id AS VARCHAR) || ' ' || CAST(label AS VARCHAR) || ' ' || p || ' ' AS id_line
+FROM lines"""
+
+SCORING_LINES_SQL = """
+WITH domain AS (
+  SELECT patient_id, event_id,
+         sum(CASE WHEN starts_with(event_id, 'LAB') THEN 1.0 ELSE value END) AS feature_value
+  FROM clinical_events
+  WHERE value IS NOT NULL AND (starts_with(event_id, 'DIAG') OR starts_with(event_id, 'DRUG')
+                               OR starts_with(event_id, 'LAB'))
+  GROUP BY patient_id, event_id),
+mapped AS (SELECT d.patient_id, m.idx, d.feature_value FROM domain d JOIN event_feature_map m
+           ON d.event_id = m.event_id),
+maxima AS (SELECT idx, max(feature_value) AS m FROM mapped GROUP BY idx),
+scaled AS (SELECT t.patient_id, t.idx,
+                  CASE WHEN x.m = 0 THEN t.feature_value ELSE round(t.feature_value / x.m, 6) END AS v
+           FROM mapped t JOIN maxima x ON t.idx = x.idx)
+SELECT patient_id, CAST(patient_id AS VARCHAR) || ' ' ||
+       string_agg(CAST(idx AS VARCHAR) || ':' || printf('%.6f', v), ' ' ORDER BY idx) AS line
+FROM scaled GROUP BY patient_id"""
+
 SAMPLED_EVENTS_SQL = "SELECT * FROM clinical_events WHERE patient_id % 17 = 0"
 
 EVENTS_WITHOUT_DESCRIPTION_SQL = """

@@ -116,3 +116,11 @@ def test_unknown_vocabulary_policies(spark):
     assert kept == {"A": 0, "Z": None}
     with pytest.raises(pyspark.errors.PySparkException):
         features.apply_vocabulary(feats, vocab, unknown="error").collect()
+
+
+def test_domain_and_scoring_lines_match_sql(spark, medium_dir, odd_dir, tmp_path):
+    for data in (medium_dir, odd_dir):
+        got = m.mortality_domain_features_job(spark, data, out_dir=str(tmp_path / "d"))
+        assert_same_rows(rows_of(got), sql_rows(data, m.DOMAIN_LINES_SQL))
+        got = m.mortality_scoring_features_job(spark, data, out_dir=str(tmp_path / "s"))
+        assert_same_rows(rows_of(got), sql_rows(data, m.SCORING_LINES_SQL))
