@@ -34,7 +34,7 @@ def boilerplate_lines(lines: DataFrame, least_sites: int = LEAST_SITES) -> DataF
                                   F.min(F.struct("row", "place")).alias("first"))
         .where(F.col("sites") >= least_sites * (1 - MARGIN) - 1), "line_spread")
     near = F.col("sites") <= least_sites * (1 + MARGIN) + 1
-    exact = (lines.join(spread.where(near).select("line", "first"), "line").groupBy("line", "first", "site").count()
+    exact = (lines.select("line", "site").distinct().join(spread.where(near).select("line", "first"), "line")
              .groupBy("line", "first").count().where(F.col("count") >= least_sites))
     return spread.where(~near).select("line", "first").union(exact.select("line", "first"))
 
