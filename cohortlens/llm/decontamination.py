@@ -53,7 +53,7 @@ def build_index(docs: DataFrame) -> DataFrame:
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in text_slices(batches):
+        for part in text_slices(batches, limit=2 << 20):
             words, sizes = terms_of(part["text"])
             order = np.argsort(words, kind="stable")
             terms, frequency = np.unique(words, return_counts=True)
