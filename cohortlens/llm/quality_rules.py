@@ -96,7 +96,10 @@ def judge(docs: DataFrame, labels: DataFrame, threshold: float = THRESHOLD) -> D
     total = F.aggregate("grams", F.lit(0.0), lambda sum_, gram: sum_ + F.get(
         ratios, gram.bitwiseAND(BUCKETS - 1).cast("int")))
     return (scored.withColumn("ratio_score", total / F.greatest(F.size("grams"), F.lit(1))).drop("grams")
-            .withColumn("kept", ~F.col("base_failed") & (F.col("ratio_score") >= threshold)))
+            # The row number is never negative; with it, a filter on `kept` isn't copied into the scan,
+            # where it would repeat the whole computation many times over.
+            .withColumn("kept", ~F.col("base_failed") & (F.col("ratio_score") >= threshold)
+                        & (F.monotonically_increasing_id() >= 0)))
 
 
 def quality_job(spark: SparkSession, data_dir: str) -> DataFrame:
