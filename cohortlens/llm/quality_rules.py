@@ -69,17 +69,19 @@ def with_rules(docs: DataFrame) -> DataFrame:
         (F.size("lines") - F.size(F.array_distinct("lines"))).cast("long").alias("n_dup_lines"),
         F.transform("words", lambda w: F.xxhash64(w)).alias("hashes"))
     windows = hashed.withColumn("windows", F.transform(
-        F.slice("hashes", 1, F.greatest(F.size("hashes") - 2, F.lit(0))), lambda h, i: F.struct(
-            F.xxhash64(h, F.get("hashes", i + 1), F.get("hashes", i + 2)).alias("hash"), i.alias("at")))).drop("hashes")
-    # Equal windows become neighbours by sorting; then their places are put back in order.
-    ordered = windows.withColumn("windows", F.sort_array("windows"))
+        F.slice("hashes", 1, F.greatest(F.size("hashes") - 2, F.lit(0))),
+        lambda h, i: F.xxhash64(h, F.get("hashes", i + 1), F.get("hashes", i + 2)))).drop("hashes")
+    # If any window is repeated, equal ones become neighbours by sorting; then places are put back in order.
+    ordered = windows.withColumn("windows", F.when(
+        F.size(F.array_distinct("windows")) < F.size("windows"),
+        F.sort_array(F.transform("windows", lambda h, i: F.struct(h.alias("hash"), i.alias("at"))))))
     repeated = ordered.withColumn("windows", F.sort_array(F.transform(
         F.filter("windows", lambda w, i: (w.hash == F.get("windows", i - 1).hash)
                  | (w.hash == F.get("windows", i + 1).hash)), lambda w: w.at)))
     # Each repeated window adds the words that the one before it doesn't reach.
     covered = F.aggregate(F.transform("windows", lambda at, i: F.least(
         F.lit(3), F.coalesce(at - F.get("windows", i - 1), F.lit(3)))), F.lit(0), lambda a, b: a + b)
-    return (repeated.withColumn("n_repeat_words", covered.cast("long")).drop("windows")
+    return (repeated.withColumn("n_repeat_words", F.coalesce(covered, F.lit(0)).cast("long")).drop("windows")
             .withColumn("base_failed", (F.col("n_words") < LEAST_WORDS)
                         | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))))
 
