@@ -1,41 +1,21 @@
 """Scoring sparse rows with a linear weight table.
 
-The weight table is model-sized (one row per feature index). When it is small
-enough it travels inside the plan as a literal array and each row's dot product
-is a JVM-side ``aggregate`` over its pairs, with no shuffle at all; larger
-tables are joined on the exploded pairs instead.
+The weights are joined to the exploded pairs, whatever their number; Spark
+broadcasts the table when it is small.
 """
 
 from __future__ import annotations
 
-import json
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortlens.functions.numeric import stable_sigmoid
 
-# Largest weight vector (entries) inlined into the plan as a literal array.
-MAX_INLINE_WEIGHTS = 200_000
-
 
 def dot_products(rows: DataFrame, weights: DataFrame, key: str = "patient_id",
                  features: str = "features", index_col: str = "feature_index",
                  weight_col: str = "weight") -> DataFrame:
     """(key, z) with z = sum of weight(index) * value over each row's pairs; 0 without pairs."""
-    stats = weights.agg(F.count(F.lit(1)).alias("n"), F.max(index_col).alias("top")).first()
-    if stats["n"] and stats["top"] is not None and stats["top"] < MAX_INLINE_WEIGHTS:
-        dense = [0.0] * (stats["top"] + 1)
-        for r in weights.select(index_col, weight_col).collect():
-            dense[r[0]] = float(r[1])
-        # One JSON literal, parsed once by constant folding, keeps the plan small.
-        w = F.from_json(F.lit(json.dumps(dense)), "array<double>")
-        size = len(dense)
-        z = F.aggregate(
-            F.col(features), F.lit(0.0),
-            lambda acc, f: acc + F.when((f["index"] >= 0) & (f["index"] < size),
-                                        F.element_at(w, f["index"] + 1) * f["value"]).otherwise(F.lit(0.0)))
-        return rows.select(key, z.alias("z"))
     pairs = rows.select(key, F.explode_outer(features).alias("_f"))
     joined = pairs.join(weights.select(F.col(index_col).alias("_i"), F.col(weight_col).alias("_w")),
                         F.col("_f.index") == F.col("_i"), "left")

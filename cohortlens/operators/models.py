@@ -167,7 +167,7 @@ def sgd_logistic_regression(rows: DataFrame, key: str = "patient_id", eta: float
     # Indices and values travel as primitive arrays, which Arrow hands over as NumPy arrays.
     with_shard = rows.select(key, "label", F.col("features.index").alias("_idx"),
                              F.col("features.value").alias("_val"), shard.cast("int").alias("_shard"))
-    ordered = with_shard.repartition(shards, "_shard").sortWithinPartitions("_shard", key)
+    ordered = with_shard.repartitionById(shards, "_shard").sortWithinPartitions("_shard", key)
 
     def run(batches):
         states: dict[int, SgdState] = {}

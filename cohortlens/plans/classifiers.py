@@ -24,7 +24,7 @@ from cohortlens.operators import evaluation, linear, models
 from cohortlens.operators import splits as sp
 from cohortlens.operators.layout import canonical
 from cohortlens.plans import mortality
-from cohortlens.session import materialize, work_path
+from cohortlens.session import fresh_path, materialize
 from cohortlens.sources import readers, sinks
 from cohortlens.sources.tables import load_table
 
@@ -124,7 +124,7 @@ def kernel_svm_job(spark: SparkSession, data_dir: str, kernel: str = "rbf", gamm
                                         .alias("margin"))
     calib = LogisticRegression(featuresCol="margin", labelCol="label", regParam=0.0).fit(
         margins.where(F.col("split") == "train"))
-    out = report_dir or work_path(spark, "kernel_svm")
+    out = report_dir or fresh_path(spark, "kernel_svm")
     report = spark.createDataFrame([(json.dumps({"kernel": kernel, "gamma": g, "landmarks": len(picked),
                                                  "rank": int(proj.shape[1]), "method": "nystroem"}),)],
                                    "value string")
@@ -182,6 +182,10 @@ def cross_validation_report_job(spark: SparkSession, data_dir: str, k: int = 5,
 FAMILIES = ("logistic_regression", "linear_svm", "decision_tree", "gradient_boosting")
 
 
+# Families whose setting C weighs the loss of all rows against the penalty.
+PENALISED = ("logistic_regression", "linear_svm")
+
+
 def _family_grid(family: str, n_fit: int):
     if family == "logistic_regression":
         est = models.logistic_regression(1.0, n_fit)
@@ -211,7 +215,8 @@ def grid_search(train: DataFrame, families=FAMILIES, k: int = 5, seed: int = CV_
     folded = materialize(sp.stratified_kfold_assign(train.select("patient_id", "label"), k=k, seed=seed)
                          .select("patient_id", "fold"), "grid_folds")
     data = train.join(folded, "patient_id").cache()
-    n_fit = int(data.count() * (k - 1) / k)
+    n_all = data.count()
+    n_fit = int(n_all * (k - 1) / k)
     evaluator = BinaryClassificationEvaluator(rawPredictionCol="rawPrediction", labelCol="label",
                                               metricName="areaUnderROC", numBins=0)
     rows, best = [], {}
@@ -230,7 +235,11 @@ def grid_search(train: DataFrame, families=FAMILIES, k: int = 5, seed: int = CV_
         top = max(range(len(aucs)), key=lambda i: (aucs[i], -i))
         for i, (_, text) in enumerate(grid):
             rows.append((family, text, float(aucs[i]), i == top))
-        best[family] = (grid[top][1], fitted.bestModel, float(aucs[top]))
+        # The penalty is a sum over rows, so the refit on all of them needs it anew.
+        settings = dict(maps[top])
+        if family in PENALISED:
+            settings[est.regParam] *= n_fit / n_all
+        best[family] = (grid[top][1], est.fit(data, settings), float(aucs[top]))
     table = spark.createDataFrame(rows, "family string, setting string, mean_auc double, best boolean")
     return table, best
 
@@ -246,7 +255,7 @@ def best_model_predictions_job(spark: SparkSession, data_dir: str, out_dir: str
 
     Writes the per-family CV and held-out AUC report and a (patient_id, label) CSV.
     """
-    out = out_dir or work_path(spark, "best_model_predictions")
+    out = out_dir or fresh_path(spark, "best_model_predictions")
     inputs = LabelledRows(spark, data_dir)
     _, best = grid_search(inputs.train)
     report, winner = [], None
@@ -270,7 +279,7 @@ def save_load_model_job(spark: SparkSession, data_dir: str, model_dir: str | Non
     """Fit, save, reload and score: both scores of every test patient."""
     inputs = LabelledRows(spark, data_dir)
     model = models.logistic_regression(1.0, inputs.n_train()).fit(inputs.train)
-    path = model_dir or work_path(spark, "models", "logistic_regression")
+    path = model_dir or fresh_path(spark, "models", "logistic_regression")
     model.write().overwrite().save(path)
     loaded = LogisticRegressionModel.load(path)
     a = models.predictions(model, inputs.test).select("patient_id", F.col("score").alias("score_fitted"))
@@ -280,13 +289,16 @@ def save_load_model_job(spark: SparkSession, data_dir: str, model_dir: str | Non
 
 # ---------------------------------------------------------------- one-pass SGD model
 
+SGD_SHARDS = 8  # passes that run side by side; their weights are averaged
+
+
 def _count_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     events, deaths = readers.read_event_tables(spark, data_dir)
     return materialize(mortality.count_feature_rows(events, deaths), "count_rows")
 
 
 def sgd_logistic_regression_job(spark: SparkSession, data_dir: str, eta: float = 0.001, mu: float = 1e-7,
-                                update: str = "gradient", shards: int = 1) -> DataFrame:
+                                update: str = "gradient", shards: int = SGD_SHARDS) -> DataFrame:
     """Weights of one SGD pass over the training count-feature rows in patient order."""
     rows = _count_rows(spark, data_dir).where(F.col("split") == "train")
     return models.sgd_logistic_regression(rows, eta=eta, mu=mu, update=update, shards=shards)
@@ -298,9 +310,9 @@ def sgd_update_literal_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sgd_mortality_model_job(spark: SparkSession, data_dir: str, out_dir: str | None = None,
-                            shards: int = 1) -> DataFrame:
+                            shards: int = SGD_SHARDS) -> DataFrame:
     """Train the one-pass model, save its weights, score test rows and report their ROC AUC."""
-    out = out_dir or work_path(spark, "sgd_mortality_model")
+    out = out_dir or fresh_path(spark, "sgd_mortality_model")
     rows = _count_rows(spark, data_dir)
     weights = models.sgd_logistic_regression(rows.where(F.col("split") == "train"), shards=shards)
     weights.write.mode("overwrite").parquet(f"{out}/weights")

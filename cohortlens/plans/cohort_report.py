@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortlens.operators import cohort
-from cohortlens.session import work_path
+from cohortlens.session import fresh_path
 from cohortlens.sources import sinks
 from cohortlens.sources.tables import load_table
 
@@ -58,26 +58,15 @@ def approx_cohort_medians_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return cohort.approx_cohort_medians(*_inputs(spark, data_dir))
 
 
-def approx_event_patient_counts(events: DataFrame, rsd: float = 0.01,
-                                exact_below_rows: int = 20000) -> DataFrame:
+def approx_event_patient_counts(events: DataFrame, sketch_bits: int = 14) -> DataFrame:
     """Exact rows and an estimate of distinct patients per event id.
 
-    Ids with many rows use a HyperLogLog++ sketch (relative standard deviation
-    ``rsd``; at 0.01 a 5% error is five deviations) and never shuffle patient
-    ids. Sketches of small counts can be off by one from a hash collision,
-    which is a large relative error, so ids with fewer than
-    ``exact_below_rows`` rows are counted exactly by de-duplicating their
-    (id, patient) pairs; that shuffle is bounded by the threshold per id.
+    One HyperLogLog sketch per id, merged map-side, so no patient ids are
+    shuffled and a frequent id costs no task more than others. With 2**14
+    registers the relative standard error is below 1 %.
     """
-    rows = events.groupBy("event_id").agg(F.count(F.lit(1)).alias("rows"))
-    tagged = events.select("event_id", "patient_id").join(rows, "event_id")
-    common = (tagged.where(F.col("rows") >= exact_below_rows)
-              .groupBy("event_id", "rows")
-              .agg(F.approx_count_distinct("patient_id", rsd).alias("_estimate")))
-    rare = (tagged.where(F.col("rows") < exact_below_rows)
-            .groupBy("event_id", "rows")
-            .agg(F.countDistinct("patient_id").alias("_estimate")))
-    return common.unionByName(rare).select(
+    estimate = F.hll_sketch_estimate(F.hll_sketch_agg("patient_id", F.lit(sketch_bits)))
+    return events.groupBy("event_id").agg(F.count(F.lit(1)).alias("rows"), estimate.alias("_estimate")).select(
         "event_id", "rows", F.least("_estimate", "rows").cast("long").alias("patients_approx"))
 
 
@@ -99,7 +88,7 @@ def flatten_report(stats: DataFrame) -> DataFrame:
 def write_metrics_report_job(spark: SparkSession, data_dir: str,
                              out_dir: str | None = None) -> DataFrame:
     """Write the cohort report as one 'name: value' text file and read it back."""
-    out = out_dir or work_path(spark, "cohort_metrics_report")
+    out = out_dir or fresh_path(spark, "cohort_metrics_report")
     sinks.write_metrics_report(flatten_report(cohort_statistics_report_job(spark, data_dir)), out)
     return sinks.read_metrics_report(spark, out)
 

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from cohortlens.functions.text import format_fixed, svmlight_pairs
 from cohortlens.operators import cohort, features, splits
 from cohortlens.operators.joins import broadcast_if_bounded
-from cohortlens.session import materialize, work_path
+from cohortlens.session import fresh_path, materialize
 from cohortlens.sources import readers, sinks
 from cohortlens.sources.tables import load_table
 
@@ -146,7 +146,7 @@ def mortality_count_features_job(spark: SparkSession, data_dir: str,
     returned frame read that table, so the event log is processed once. The
     lines land in ``<out>/lines/split=train`` and ``<out>/lines/split=test``.
     """
-    out = out_dir or work_path(spark, "mortality_count_features")
+    out = out_dir or fresh_path(spark, "mortality_count_features")
     events, deaths = readers.read_event_tables(spark, data_dir)
     result = count_feature_lines(events, deaths)
     result.write.mode("overwrite").parquet(f"{out}/table")
@@ -185,7 +185,7 @@ def domain_lines(labelled: DataFrame, places: int = 6) -> DataFrame:
 def mortality_domain_features_job(spark: SparkSession, data_dir: str,
                                   out_dir: str | None = None) -> DataFrame:
     """Domain features over the supplied vocabulary, with saved stage tables and CRLF lines."""
-    out = out_dir or work_path(spark, "mortality_domain_features")
+    out = out_dir or fresh_path(spark, "mortality_domain_features")
     events, deaths = readers.read_event_tables(spark, data_dir)
     anchors = materialize(cohort.index_dates(events, deaths), "index_dates")
     windowed = materialize(cohort.observation_window(events, anchors), "windowed")
@@ -220,7 +220,7 @@ def scoring_lines(events: DataFrame, feature_map: DataFrame, places: int = 6) ->
 def mortality_scoring_features_job(spark: SparkSession, data_dir: str,
                                    out_dir: str | None = None) -> DataFrame:
     """Scoring lines for every event row taken as windowed, written in patient order."""
-    out = out_dir or work_path(spark, "mortality_scoring_features")
+    out = out_dir or fresh_path(spark, "mortality_scoring_features")
     lines = scoring_lines(event_log(spark, data_dir), feature_map(spark, data_dir))
     lines.write.mode("overwrite").parquet(f"{out}/table")
     stored = spark.read.parquet(f"{out}/table")
@@ -236,13 +236,16 @@ def fitted_scoring_lines(events: DataFrame, deaths: DataFrame, feature_map: Data
     hash; the per-index maxima are fitted on the 'train' rows only (a small
     vocabulary-sized table) and applied to the 'test' rows, so a scoring batch is
     scaled exactly like the data the model was trained on. Test values may
-    exceed 1 where a test patient exceeds every training patient.
+    exceed 1 where a test patient exceeds every training patient. A feature that
+    no training patient has is scaled by its largest held-out value.
     """
     anchors = cohort.index_dates(events, deaths)
     windowed = cohort.observation_window(events, anchors)
     mapped = features.apply_vocabulary(features.domain_features(windowed), feature_map)
     split = splits.train_test_split(mapped, test_share=test_share, seed=seed)
-    maxima = features.feature_maxima(split.where(F.col("split") == "train"), "idx")
+    in_training = F.max(F.when(F.col("split") == "train", F.col("feature_value")))
+    maxima = split.groupBy("idx").agg(
+        F.coalesce(in_training, F.max("feature_value")).alias("_max"))
     scaled = features.max_normalize(split.where(F.col("split") == "test").drop("split"), places=places,
                                     feature_col="idx", maxima=maxima)
     pairs = features.sparse_features(scaled)
@@ -260,7 +263,7 @@ def scoring_features_fitted_job(spark: SparkSession, data_dir: str) -> DataFrame
 
 def read_event_tables_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Typed events without descriptions; rows missing keys and the death table are written."""
-    out = out_dir or work_path(spark, "event_tables")
+    out = out_dir or fresh_path(spark, "event_tables")
     events, _ = readers.read_event_tables(spark, data_dir, quarantine_path=f"{out}/quarantine",
                                           deaths_path=f"{out}/deaths")
     return events
@@ -273,7 +276,7 @@ def sample_by_key_job(spark: SparkSession, data_dir: str, modulus: int = 17) ->
 
 def write_svmlight_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write the count-feature lines in patient order and read them back with ordinals."""
-    out = out_dir or work_path(spark, "svmlight_lines")
+    out = out_dir or fresh_path(spark, "svmlight_lines")
     events, deaths = readers.read_event_tables(spark, data_dir)
     lines = count_feature_lines(events, deaths)
     sinks.write_ordered_text(lines, out, order_by="patient_id")
@@ -282,7 +285,7 @@ def write_svmlight_job(spark: SparkSession, data_dir: str, out_dir: str | None =
 
 def write_stage_tables_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Save index dates as headed CSV and Parquet; return the CSV read back with types."""
-    out = out_dir or work_path(spark, "stage_tables")
+    out = out_dir or fresh_path(spark, "stage_tables")
     anchors = index_dates_job(spark, data_dir)
     sinks.write_stage_table(anchors, f"{out}/index_dates_csv", f"{out}/index_dates_parquet")
     return sinks.read_headed_csv(spark, f"{out}/index_dates_csv", INDEX_DATE_SCHEMA)
@@ -293,7 +296,7 @@ INDEX_DATE_SCHEMA = "patient_id long, indx_date date"
 
 def read_svmlight_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write the domain-feature id lines (CRLF, trailing space) and parse them back."""
-    out = out_dir or work_path(spark, "svmlight_read")
+    out = out_dir or fresh_path(spark, "svmlight_read")
     mortality_domain_features_job(spark, data_dir, out_dir=out)
     return readers.read_svmlight(spark, f"{out}/id_lines", has_id=True, index_base=0)
 
@@ -376,7 +379,8 @@ mapped AS (
          CASE WHEN CAST('0x' || substr(md5('48:' || CAST(d.patient_id AS VARCHAR)), 1, 8) AS BIGINT)
                    / 4294967296.0 < 0.2 THEN 'test' ELSE 'train' END AS split
   FROM domain d JOIN event_feature_map m ON d.event_id = m.event_id),
-maxima AS (SELECT idx, max(feature_value) AS m FROM mapped WHERE split = 'train' GROUP BY idx),
+maxima AS (SELECT idx, coalesce(max(feature_value) FILTER (WHERE split = 'train'), max(feature_value)) AS m
+           FROM mapped GROUP BY idx),
 scaled AS (
   SELECT t.patient_id, t.idx,
          CASE WHEN x.m = 0 THEN t.feature_value ELSE round(t.feature_value / x.m, 6) END AS v

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from cohortlens.operators import clinical_features as cf
 from cohortlens.operators import phenotype as ph
-from cohortlens.session import work_path
+from cohortlens.session import fresh_path
 from cohortlens.sources import readers, sinks
 from cohortlens.sources.tables import load_table
 
@@ -158,7 +158,7 @@ def phenotype_counts_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def read_feature_tuples_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write the filtered feature tuples as tab-separated text and read them back typed."""
-    out = out_dir or work_path(spark, "feature_tuples")
+    out = out_dir or fresh_path(spark, "feature_tuples")
     tuples = ClinicalInputs(spark, data_dir).tuples(True)
     sinks.write_feature_tuples(tuples, out)
     return readers.read_feature_tuples(spark, out)

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from cohortlens.operators import sequences as sq
 from cohortlens.operators.splits import assign_batches
-from cohortlens.session import work_path
+from cohortlens.session import fresh_path
 from cohortlens.sources import readers
 from cohortlens.sources.tables import load_table
 
@@ -64,7 +64,7 @@ def visit_sequences_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sequence_datasets_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Per-subject sequences with split and label; writes the vocabulary and one table per split."""
-    out = out_dir or work_path(spark, "sequence_datasets")
+    out = out_dir or fresh_path(spark, "sequence_datasets")
     inputs = AdmissionInputs(spark, data_dir)
     inputs.vocabulary().write.mode("overwrite").parquet(f"{out}/vocabulary")
     vocab = spark.read.parquet(f"{out}/vocabulary")
@@ -113,7 +113,7 @@ def read_admission_tables_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def read_signals_job(spark: SparkSession, data_dir: str, quarantine_dir: str | None = None) -> DataFrame:
     """Valid 178-sample signals with 0-based classes; others are quarantined."""
-    out = quarantine_dir or work_path(spark, "signal_quarantine")
+    out = quarantine_dir or fresh_path(spark, "signal_quarantine")
     return readers.read_signals(load_table(spark, data_dir, "eeg_signals"), quarantine_path=out)
 
 

@@ -78,13 +78,8 @@ def test_approx_patient_counts_error(spark, medium_dir):
         assert r.patients_approx <= r.rows
 
 
-def test_sketch_branch_within_error(spark, medium_dir):
-    from cohortlens.sources.tables import load_table
-    exact = dict(duck(medium_dir).execute(
-        "SELECT event_id, count(DISTINCT patient_id) FROM clinical_events GROUP BY event_id").fetchall())
-    events = load_table(spark, medium_dir, "clinical_events")
-    rows = c.approx_event_patient_counts(events, exact_below_rows=50).collect()
-    sketched = [r for r in rows if r.rows >= 50]
-    assert sketched
-    for r in sketched:
-        assert abs(r.patients_approx - exact[r.event_id]) <= 0.05 * exact[r.event_id]
+def test_sketch_of_a_frequent_id(spark):
+    events = spark.range(200_000).selectExpr("if(id < 199990, 'LAB1', 'LAB2') AS event_id", "id % 90000 AS patient_id")
+    got = {r.event_id: r for r in c.approx_event_patient_counts(events).collect()}
+    assert got["LAB1"].rows == 199_990 and abs(got["LAB1"].patients_approx - 90_000) < 0.03 * 90_000
+    assert got["LAB2"].patients_approx == 10
