@@ -100,10 +100,3 @@ def feature_vectors(tuples: DataFrame, key: str = "member_id") -> DataFrame:
         key, F.lit(size).cast("int").alias("size"),
         F.transform("_pairs", lambda p: p["index"]).alias("indices"),
         F.transform("_pairs", lambda p: p["value"]).alias("values"))
-
-
-def dense_array(size_col: str = "size", indices_col: str = "indices", values_col: str = "values"):
-    """Dense array<double> of a sparse (size, indices, values) row; absent entries are 0."""
-    lookup = F.map_from_arrays(F.col(indices_col), F.col(values_col))
-    return F.transform(F.sequence(F.lit(0), F.col(size_col) - 1),
-                       lambda i: F.coalesce(F.element_at(lookup, i), F.lit(0.0)))

@@ -179,22 +179,31 @@ def index_dates(events: DataFrame, mortality: DataFrame, key: str = "patient_id"
         F.coalesce(F.date_sub("_death", offset_days), F.col("_last")).alias("indx_date"))
 
 
+def dated_events(events: DataFrame, anchors: DataFrame, key: str = "patient_id",
+                 parts: int = 8) -> DataFrame:
+    """Events with their patient's index date, each patient's rows dealt over `parts` groups.
+
+    The join key is the patient and a part number drawn from the event, so the
+    rows of one patient never meet in one task; each index date is repeated once
+    per part. As rows of a patient stay spread, a later aggregation shuffles
+    partial results, and adaptive execution is free to split a part further.
+    """
+    dealt = events.withColumn("_part", F.pmod(F.xxhash64("event_id", "event_date"), F.lit(parts)).cast("int"))
+    copies = anchors.select(key, "indx_date", F.explode(F.sequence(F.lit(0), F.lit(parts - 1))).alias("_part"))
+    return dealt.join(copies, [key, "_part"], "inner").drop("_part")
+
+
 def observation_window(events: DataFrame, anchors: DataFrame, days: int = 2000,
                        key: str = "patient_id") -> DataFrame:
-    """Events in ``[indx_date - days, indx_date]``, both ends included.
-
-    An equi-join on the patient with a range residual; the anchor side has one
-    row per patient, so the join never fans out and skewed patients can be split
-    by adaptive skew-join handling.
-    """
-    joined = events.join(anchors, key, "inner")
-    return (joined.where(F.col("event_date").between(F.date_sub("indx_date", days), F.col("indx_date")))
+    """Events in ``[indx_date - days, indx_date]``, both ends included."""
+    return (dated_events(events, anchors, key)
+            .where(F.col("event_date").between(F.date_sub("indx_date", days), F.col("indx_date")))
             .select(key, "event_id", "event_date", "value"))
 
 
 def prediction_window(events: DataFrame, anchors: DataFrame, days: int = 30,
                       key: str = "patient_id") -> DataFrame:
     """Events in ``[indx_date, indx_date + days]``, the outcome window."""
-    joined = events.join(anchors, key, "inner")
-    return (joined.where(F.col("event_date").between(F.col("indx_date"), F.date_add("indx_date", days)))
+    return (dated_events(events, anchors, key)
+            .where(F.col("event_date").between(F.col("indx_date"), F.date_add("indx_date", days)))
             .select(key, "event_id", "event_date", "value"))

@@ -75,13 +75,13 @@ def max_normalize(features: DataFrame, places: int = 3, drop_zeros: bool = False
                   maxima: DataFrame | None = None, out_col: str = "normalized") -> DataFrame:
     """Divide by the feature's maximum (unless it is 0) and round half-up.
 
-    The maxima table has one row per feature, so it is vocabulary-sized; it is
-    joined back by feature (adaptive execution broadcasts it when small). A
-    window partitioned by feature would instead put a frequent feature's rows
-    into a single task.
+    The maxima table has one row per feature, so it is vocabulary-sized; further
+    columns of it, such as the feature's index, come along. A window partitioned
+    by feature would instead put a frequent feature's rows into a single task.
     """
     fitted = maxima if maxima is not None else feature_maxima(features, feature_col, value_col)
     kept = [c for c in features.columns if c != value_col]
+    kept += [c for c in fitted.columns if c not in (feature_col, "_max")]
     scaled = features.join(fitted, feature_col, "inner").select(
         *kept,
         F.when(F.col("_max") == 0, F.col(value_col).cast("double"))
@@ -129,16 +129,3 @@ def svmlight_lines(labelled: DataFrame, key: str = "patient_id", places: int = 6
         F.concat_ws(" ", pid, label, pairs).alias("id_label_line"),
         F.concat_ws(" ", pid, pairs).alias("id_line"),
     )
-
-
-def sparse_to_vector_parts(features: DataFrame, size: int | None = None,
-                           key: str = "patient_id") -> DataFrame:
-    """Split a pairs column into ``indices`` and ``values`` arrays."""
-    out = features.select(
-        key,
-        F.transform("features", lambda f: f["index"]).alias("indices"),
-        F.transform("features", lambda f: f["value"]).alias("values"),
-    )
-    if size is not None:
-        out = out.withColumn("size", F.lit(size))
-    return out

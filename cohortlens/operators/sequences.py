@@ -84,12 +84,6 @@ def multi_hot_visits(sequences: DataFrame, width: int) -> DataFrame:
                          F.lit(width).cast("int").alias("width"))
 
 
-def dense_visits(ids_col: str, width: int):
-    """Dense 0/1 rows of a multi-hot id list."""
-    return F.transform(F.sequence(F.lit(0), F.lit(width - 1)),
-                       lambda j: F.array_contains(F.col(ids_col), j).cast("float"))
-
-
 def pad_sequences(batched: DataFrame, group_cols=("split", "batch")) -> DataFrame:
     """Order each batch by visit count (descending, then subject) and right-pad with empty visits.
 

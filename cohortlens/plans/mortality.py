@@ -82,26 +82,44 @@ def apply_vocabulary_job(spark: SparkSession, data_dir: str, unknown: str = "dro
     return mapped.select("patient_id", "idx", "feature_value")
 
 
+def scale_table(values: DataFrame, feature_col: str = "event_id", numbered: bool = False) -> DataFrame:
+    """Each feature's largest value and, if `numbered`, its index in string order.
+
+    One row per feature, written once and broadcast after a size check, so that
+    rows of a frequent event id stay where they are.
+    """
+    fitted = features.feature_maxima(values, feature_col)
+    if numbered:
+        fitted = fitted.join(features.sorted_vocabulary(values, feature_col), feature_col)
+    return broadcast_if_bounded(materialize(fitted, "scales"))
+
+
 def max_normalize_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count features scaled by their per-event maximum, 3 places, zeros kept."""
-    return features.max_normalize(count_features_job(spark, data_dir), places=3)
+    counts = materialize(count_features_job(spark, data_dir), "counts")
+    return features.max_normalize(counts, places=3, maxima=scale_table(counts))
 
 
-def _count_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
-    counts = count_features_job(spark, data_dir)
-    vocab = features.sorted_vocabulary(counts)
-    scaled = features.max_normalize(counts, places=3, drop_zeros=True)
-    return features.sparse_features(scaled.join(vocab, "event_id", "inner"))
+def count_pairs(events: DataFrame, deaths: DataFrame) -> DataFrame:
+    """Per patient, (index, value) pairs of the scaled count features (3 places, zeros dropped).
+
+    The counts feed the vocabulary, the maxima and the pairs; writing them once
+    keeps the event log from being windowed and aggregated three times.
+    """
+    anchors = cohort.index_dates(events, deaths)
+    counts = materialize(features.count_features(cohort.observation_window(events, anchors)), "counts")
+    return features.sparse_features(features.max_normalize(
+        counts, places=3, drop_zeros=True, maxima=scale_table(counts, numbered=True)))
 
 
 def sparse_features_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per patient, (index, value) pairs of the scaled count features in index order."""
-    return _count_pairs(spark, data_dir)
+    return count_pairs(event_log(spark, data_dir), death_records(spark, data_dir))
 
 
 def attach_labels_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sparse count-feature rows with the death label."""
-    return features.attach_labels(_count_pairs(spark, data_dir), death_records(spark, data_dir))
+    return features.attach_labels(sparse_features_job(spark, data_dir), death_records(spark, data_dir))
 
 
 def svmlight_lines_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -119,13 +137,7 @@ def train_test_split_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def count_feature_rows(events: DataFrame, deaths: DataFrame, seed: int = 48,
                        test_share: float = 0.2) -> DataFrame:
     """Labelled, scaled count-feature pairs per patient (3 places, zeros dropped), with split."""
-    anchors = cohort.index_dates(events, deaths)
-    # The counts feed the vocabulary, the maxima and the pairs; writing them once
-    # keeps the event log from being windowed and aggregated three times.
-    counts = materialize(features.count_features(cohort.observation_window(events, anchors)), "counts")
-    vocab = features.sorted_vocabulary(counts)
-    scaled = features.max_normalize(counts, places=3, drop_zeros=True)
-    rows = features.attach_labels(features.sparse_features(scaled.join(vocab, "event_id")), deaths)
+    rows = features.attach_labels(count_pairs(events, deaths), deaths)
     return splits.train_test_split(rows, test_share=test_share, seed=seed)
 
 
@@ -167,8 +179,8 @@ def domain_feature_rows(events: DataFrame, deaths: DataFrame, feature_map: DataF
     """
     anchors = anchors if anchors is not None else cohort.index_dates(events, deaths)
     windowed = windowed if windowed is not None else cohort.observation_window(events, anchors)
-    mapped = features.apply_vocabulary(features.domain_features(windowed), feature_map)
-    scaled = features.max_normalize(mapped, places=places, feature_col="idx")
+    mapped = materialize(features.apply_vocabulary(features.domain_features(windowed), feature_map), "mapped")
+    scaled = features.max_normalize(mapped, places=places, feature_col="idx", maxima=scale_table(mapped, "idx"))
     pairs = features.sparse_features(scaled)
     labelled = features.attach_labels(pairs, deaths, require_label_one=False)
     return anchors, windowed, scaled, labelled
@@ -210,8 +222,8 @@ def mortality_domain_features_job(spark: SparkSession, data_dir: str,
 
 def scoring_lines(events: DataFrame, feature_map: DataFrame, places: int = 6) -> DataFrame:
     """'id pairs' lines for already-windowed events, scaled by their own maxima."""
-    mapped = features.apply_vocabulary(features.domain_features(events), feature_map)
-    scaled = features.max_normalize(mapped, places=places, feature_col="idx")
+    mapped = materialize(features.apply_vocabulary(features.domain_features(events), feature_map), "mapped")
+    scaled = features.max_normalize(mapped, places=places, feature_col="idx", maxima=scale_table(mapped, "idx"))
     pairs = features.sparse_features(scaled)
     return pairs.select("patient_id", F.concat_ws(" ", F.col("patient_id").cast("string"),
                                                   svmlight_pairs(F.col("features"), places)).alias("line"))
@@ -241,13 +253,14 @@ def fitted_scoring_lines(events: DataFrame, deaths: DataFrame, feature_map: Data
     """
     anchors = cohort.index_dates(events, deaths)
     windowed = cohort.observation_window(events, anchors)
-    mapped = features.apply_vocabulary(features.domain_features(windowed), feature_map)
+    mapped = materialize(features.apply_vocabulary(features.domain_features(windowed), feature_map), "mapped")
     split = splits.train_test_split(mapped, test_share=test_share, seed=seed)
     in_training = F.max(F.when(F.col("split") == "train", F.col("feature_value")))
     maxima = split.groupBy("idx").agg(
         F.coalesce(in_training, F.max("feature_value")).alias("_max"))
     scaled = features.max_normalize(split.where(F.col("split") == "test").drop("split"), places=places,
-                                    feature_col="idx", maxima=maxima)
+                                    feature_col="idx",
+                                    maxima=broadcast_if_bounded(materialize(maxima, "scales")))
     pairs = features.sparse_features(scaled)
     return pairs.select("patient_id", F.concat_ws(" ", F.col("patient_id").cast("string"),
                                                   svmlight_pairs(F.col("features"), places)).alias("line"))
@@ -366,13 +379,6 @@ APPLIED_VOCABULARY_SQL = "WITH " + INDEX_DATES_CTE + DOMAIN_CTE + """
 SELECT d.patient_id, m.idx, d.feature_value
 FROM domain d JOIN event_feature_map m ON d.event_id = m.event_id"""
 
-SPARSE_COUNT_FEATURES_SQL = "WITH " + INDEX_DATES_CTE + """
-SELECT patient_id,
-       string_agg(CAST(idx AS VARCHAR) || ':' || printf('%.3f', normalized), ' ' ORDER BY idx) AS features
-FROM count_pairs GROUP BY patient_id"""
-
-LABELLED_COUNT_FEATURES_SQL = "WITH " + INDEX_DATES_CTE + "SELECT patient_id, label FROM labelled"
-
 FITTED_SCORING_LINES_SQL = "WITH " + INDEX_DATES_CTE + DOMAIN_CTE + """,
 mapped AS (
   SELECT d.patient_id, m.idx, d.feature_value,

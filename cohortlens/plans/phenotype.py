@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from cohortlens.operators import clinical_features as cf
 from cohortlens.operators import phenotype as ph
-from cohortlens.session import fresh_path
+from cohortlens.session import fresh_path, materialize
 from cohortlens.sources import readers, sinks
 from cohortlens.sources.tables import load_table
 
@@ -99,12 +99,12 @@ def combine_features_job(spark: SparkSession, data_dir: str, filtered: bool = Tr
 
 def feature_vectors_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sparse vector per member over all (domain, feature) names."""
-    return cf.feature_vectors(ClinicalInputs(spark, data_dir).tuples(False))
+    return cf.feature_vectors(materialize(ClinicalInputs(spark, data_dir).tuples(False), "tuples"))
 
 
 def filtered_feature_vectors_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sparse vector per member over the filter-list features only."""
-    return cf.feature_vectors(ClinicalInputs(spark, data_dir).tuples(True))
+    return cf.feature_vectors(materialize(ClinicalInputs(spark, data_dir).tuples(True), "tuples"))
 
 
 def first_occurrence_job(spark: SparkSession, data_dir: str) -> DataFrame:

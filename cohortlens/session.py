@@ -8,7 +8,6 @@ own local folder when the session runs in local mode and no folder is set.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -68,15 +67,6 @@ def fresh_path(spark: SparkSession, *parts: str) -> str:
     return work_path(spark, *parts, uuid.uuid4().hex)
 
 
-def local_path(path: str) -> str:
-    """Strip a ``file:`` scheme so Python code can open a local-mode path."""
-    if path.startswith("file:"):
-        path = path[len("file:"):]
-        while path.startswith("//"):
-            path = path[1:]
-    return os.path.normpath(path)
-
-
 def materialize(df, name: str):
     """Write a frame once under the checkpoint folder and read it back.
 
