@@ -173,3 +173,23 @@ def label_distribution(assigned: DataFrame, cluster: str = "cluster", label: str
         F.count(F.lit(1)).alias("members"))
     total = F.sum("members").over(Window.partitionBy(*group_by, "label"))
     return cells.withColumn("share", F.round(F.col("members") / total, places))
+
+
+SIGNAL_CLASSES = ("Seizure", "TumorArea", "HealthyArea", "EyesClosed", "EyesOpen")
+
+
+def named_confusion_matrix(pred: DataFrame, true_col: str, pred_col: str,
+                           class_names: Sequence[str] = SIGNAL_CLASSES, classes: int = 5) -> DataFrame:
+    """One row per true class: its name, its rows, and the share predicted as each named class.
+
+    Classes without rows have shares of 0. The names stand in class order and must be distinct.
+    """
+    if len(class_names) != classes or len(set(class_names)) != classes:
+        raise ValueError(f"{classes} distinct class names are needed, not {list(class_names)}")
+    hits = [F.count_if(F.col(pred_col) == i).alias(f"_{i}") for i in range(classes)]
+    counts = pred.groupBy(F.col(true_col).cast("long").alias("id")).agg(F.count("*").alias("_rows"), *hits)
+    rows = pred.sparkSession.range(classes).join(counts, "id", "left").fillna(0)
+    names = F.array(*[F.lit(n) for n in class_names])
+    return rows.select(F.get(names, F.col("id").cast("int")).alias("true_class"), F.col("_rows").alias("signals"),
+                       *[F.when(F.col("_rows") > 0, F.col(f"_{i}") / F.col("_rows")).otherwise(0.0).alias(n)
+                         for i, n in enumerate(class_names)])
