@@ -6,18 +6,21 @@ and write through ``foreachBatch`` in a way that is idempotent per micro-batch:
 a batch that is replayed after a failure changes nothing.
 
 * ``ingest_events`` appends each distinct valid row once. Repeats are removed
-  inside the batch and then by a left-anti join against the stored table,
-  which is partitioned by event month so a batch only reads the months it
-  touches. Invalid rows go to a quarantine table with a reason.
-* ``upsert_outcomes`` and ``incremental_counts`` are streaming aggregations
-  whose state store is the keyed table; every batch writes the keys it changed
-  to a change table partitioned by batch id, and the current table is the
-  latest change per key.
+  inside the batch and then by a left-anti join on a 128-bit digest of the row
+  against the stored table, of which only the batch's months, and only the
+  digests, are read. Invalid rows go to a quarantine table with a reason.
+* ``upsert_outcomes`` and ``incremental_counts`` keep a keyed table with one row
+  per key, stored in hash buckets. A batch is reduced per key, merged with the
+  buckets that it touches, and only these are rewritten. Each bucket remembers
+  its last batch, so a batch that is replayed isn't counted twice.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from collections.abc import Callable
+
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -55,8 +58,15 @@ def invalid_reason():
 EVENT_COLUMNS = ["patient_id", "event_id", "event_description", "event_date", "value", "recorded_at"]
 
 
-def _row_key():
-    return F.xxhash64(*[F.col(c) for c in EVENT_COLUMNS])
+DIGEST = ["digest_1", "digest_2"]
+
+
+def with_digest(events: DataFrame) -> DataFrame:
+    """Events with a 128-bit digest over all columns; a NULL differs from every value."""
+    cells = [F.col(c) for c in EVENT_COLUMNS]
+    missing = F.concat(*[F.col(c).isNull().cast("int").cast("string") for c in EVENT_COLUMNS])
+    return (events.withColumn("digest_1", F.xxhash64(missing, *cells))
+            .withColumn("digest_2", F.xxhash64(F.lit("second"), *cells, missing)))
 
 
 def ingest_events(events: DataFrame, table_path: str, quarantine_path: str, checkpoint: str,
@@ -70,18 +80,14 @@ def ingest_events(events: DataFrame, table_path: str, quarantine_path: str, chec
         (tagged.where(F.col("reason").isNotNull()).withColumn("batch_id", F.lit(batch_id))
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("batch_id").parquet(quarantine_path))
-        valid = (tagged.where(F.col("reason").isNull()).select(*EVENT_COLUMNS).dropDuplicates()
-                 .withColumn("event_month", F.date_trunc("month", "event_date").cast("date"))
-                 .withColumn("row_key", _row_key()))
-        stored = _existing(spark, table_path)
+        valid = with_digest(tagged.where(F.col("reason").isNull()).select(*EVENT_COLUMNS).dropDuplicates()
+                            .withColumn("event_month", F.date_trunc("month", "event_date").cast("date")))
+        stored = _stored(spark, table_path)
         if stored is not None:
             # Only the months present in the batch are scanned (partition pruning on event_month).
             months = [r[0] for r in valid.select("event_month").distinct().collect()]
-            stored = stored.where(F.col("event_month").isin(months)).alias("b")
-            same = (F.col("a.row_key") == F.col("b.row_key")) & (F.col("a.event_month") == F.col("b.event_month"))
-            for c in EVENT_COLUMNS:
-                same = same & F.col(f"a.{c}").eqNullSafe(F.col(f"b.{c}"))
-            valid = valid.alias("a").join(stored, same, "left_anti")
+            seen = stored.where(F.col("event_month").isin(months)).select("event_month", *DIGEST)
+            valid = valid.join(seen, ["event_month", *DIGEST], "left_anti")
         # Rebalance on the partition column so each month is written by few tasks;
         # adaptive execution splits a month that is too large for one task.
         (valid.hint("rebalance", "event_month").write.mode("append")
@@ -91,52 +97,83 @@ def ingest_events(events: DataFrame, table_path: str, quarantine_path: str, chec
     return _run(events.writeStream.foreachBatch(write_batch), checkpoint, available_now)
 
 
-def _existing(spark: SparkSession, path: str) -> DataFrame | None:
-    from pyspark.errors import AnalysisException
+def _stored(spark: SparkSession, path: str) -> DataFrame | None:
+    """The table at a path, or None before its first batch."""
     try:
-        return spark.read.parquet(path).select("event_month", "row_key", *EVENT_COLUMNS)
-    except AnalysisException:
-        return None
+        return spark.read.parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            return None
+        raise
 
 
 def read_ingested(spark: SparkSession, table_path: str) -> DataFrame:
     return spark.read.parquet(table_path).select(*EVENT_COLUMNS)
 
 
-def _latest(changes: DataFrame, keys: list[str]) -> DataFrame:
-    latest = Window.partitionBy(*keys).orderBy(F.col("batch_id").desc())
-    return changes.withColumn("_r", F.row_number().over(latest)).where(F.col("_r") == 1).drop("_r", "batch_id")
+def _merge_into(path: str, keys: list[str], reduced: Callable[[DataFrame], DataFrame],
+                merged: dict[str, Column], buckets: int) -> Callable[[DataFrame, int], None]:
+    """A batch writer that merges the reduced batch into the keyed table at `path`.
 
+    `reduced` gives one row per key of a batch, `merged` says how two rows of a
+    key become one. At most `buckets` numbers reach the driver.
+    """
 
-def _write_changes(path: str):
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        (batch.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(path))
+        spark = batch.sparkSession
+        bucket = F.pmod(F.xxhash64(*keys), F.lit(buckets)).cast("int")
+        change = reduced(batch).withColumn("bucket", bucket).persist()
+        touched = {r[0] for r in change.select("bucket").distinct().collect()}
+        stored = _stored(spark, path)
+        if stored is not None:
+            last = stored.where(F.col("bucket").isin(*touched)).groupBy("bucket").agg(F.max("batch_id")).collect()
+            touched -= {r[0] for r in last if r[1] >= batch_id}
+        table = change.where(F.col("bucket").isin(*touched))
+        if stored is not None:
+            table = table.unionByName(stored.where(F.col("bucket").isin(*touched)).drop("batch_id"))
+        (table.groupBy("bucket", *keys).agg(*[how.alias(name) for name, how in merged.items()])
+         .withColumn("batch_id", F.lit(batch_id)).hint("rebalance", "bucket")
+         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("bucket").parquet(path))
+        change.unpersist()
+
     return write_batch
 
 
-def upsert_outcomes(deaths: DataFrame, changes_path: str, checkpoint: str, available_now: bool = True):
+def upsert_outcomes(deaths: DataFrame, table_path: str, checkpoint: str, available_now: bool = True,
+                    buckets: int = 16):
     """Keep the earliest death date per patient as records stream in."""
-    per_patient = (deaths.where(F.col("death_date").isNotNull() & F.col("patient_id").isNotNull())
-                   .groupBy("patient_id").agg(F.min("death_date").alias("death_date")))
-    writer = per_patient.writeStream.outputMode("update").foreachBatch(_write_changes(changes_path))
-    return _run(writer, checkpoint, available_now)
 
+    def earliest(batch: DataFrame) -> DataFrame:
+        return (batch.where(F.col("death_date").isNotNull() & F.col("patient_id").isNotNull())
+                .groupBy("patient_id").agg(F.min("death_date").alias("death_date")))
+
+    writer = _merge_into(table_path, ["patient_id"], earliest, {"death_date": F.min("death_date")}, buckets)
+    return _run(deaths.writeStream.foreachBatch(writer), checkpoint, available_now)
+
+
+def read_outcomes(spark: SparkSession, table_path: str) -> DataFrame:
+    return spark.read.parquet(table_path).select("patient_id", "death_date", F.lit(1).alias("label"))
+
+
+def counts_writer(table_path: str, buckets: int = 16) -> Callable[[DataFrame, int], None]:
+    """Adds a batch of events to the table of counts per (patient, event id)."""
+
+    def counted(batch: DataFrame) -> DataFrame:
+        return batch.groupBy("patient_id", "event_id").agg(
+            F.count(F.lit(1)).alias("event_count"), F.count("value").alias("value_count"),
+            F.max("event_date").alias("last_event_date"))
 
-def read_outcomes(spark: SparkSession, changes_path: str) -> DataFrame:
-    current = _latest(spark.read.parquet(changes_path), ["patient_id"])
-    return current.select("patient_id", "death_date", F.lit(1).alias("label"))
+    merged = {"event_count": F.sum("event_count"), "value_count": F.sum("value_count"),
+              "last_event_date": F.max("last_event_date")}
+    return _merge_into(table_path, ["patient_id", "event_id"], counted, merged, buckets)
 
 
-def incremental_counts(events: DataFrame, changes_path: str, checkpoint: str, available_now: bool = True):
+def incremental_counts(events: DataFrame, table_path: str, checkpoint: str, available_now: bool = True,
+                       buckets: int = 16):
     """Per (patient, event id): rows, rows with a value, and the latest event date."""
-    agg = events.groupBy("patient_id", "event_id").agg(
-        F.count(F.lit(1)).alias("event_count"), F.count("value").alias("value_count"),
-        F.max("event_date").alias("last_event_date"))
-    writer = agg.writeStream.outputMode("update").foreachBatch(_write_changes(changes_path))
-    return _run(writer, checkpoint, available_now)
+    return _run(events.writeStream.foreachBatch(counts_writer(table_path, buckets)), checkpoint, available_now)
 
 
-def read_counts(spark: SparkSession, changes_path: str) -> DataFrame:
-    current = _latest(spark.read.parquet(changes_path), ["patient_id", "event_id"])
-    return current.select("patient_id", "event_id", "event_count", "value_count", "last_event_date")
+def read_counts(spark: SparkSession, table_path: str) -> DataFrame:
+    return spark.read.parquet(table_path).select(
+        "patient_id", "event_id", "event_count", "value_count", "last_event_date")

@@ -1,8 +1,9 @@
 """Streaming jobs over a data folder's tables, run to completion on what has arrived.
 
 Progress, state and output live under the checkpoint folder at a path derived
-from the source location, so running a job again resumes from its checkpoint:
-files already processed are skipped and nothing is counted twice.
+from the source location and its oldest file, so running a job again resumes from
+its checkpoint: files already processed are skipped and nothing is counted twice.
+A table whose oldest file was replaced is a new source and starts afresh.
 """
 
 from __future__ import annotations
@@ -10,9 +11,10 @@ from __future__ import annotations
 import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cohortlens.session import work_path
-from cohortlens.sources.tables import SCHEMAS
+from cohortlens.sources.tables import SCHEMAS, table_path
 from cohortlens.streaming import jobs
 
 
@@ -22,13 +24,17 @@ def _source(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     return jobs.read_stream(spark, f"{base}/{table}.parque[t]", SCHEMAS[table], base_path=base)
 
 
-def _home(spark: SparkSession, name: str, data_dir: str) -> str:
-    return work_path(spark, "streams", name, hashlib.md5(data_dir.encode()).hexdigest()[:12])
+def _home(spark: SparkSession, name: str, data_dir: str, table: str) -> str:
+    # Lists the files without opening them.
+    files = spark.read.format("binaryFile").load(table_path(data_dir, table))
+    oldest = files.agg(F.min(F.struct("modificationTime", "path", "length"))).first()[0]
+    identity = hashlib.md5(f"{data_dir} {oldest}".encode()).hexdigest()
+    return work_path(spark, "streams", name, identity)
 
 
 def event_ingest_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean, de-duplicated event table from the event stream; invalid rows quarantined."""
-    home = _home(spark, "event_ingest", data_dir)
+    home = _home(spark, "event_ingest", data_dir, "clinical_events")
     jobs.ingest_events(_source(spark, data_dir, "clinical_events"), f"{home}/events",
                        f"{home}/quarantine", f"{home}/checkpoint")
     return jobs.read_ingested(spark, f"{home}/events")
@@ -36,17 +42,17 @@ def event_ingest_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def mortality_outcome_upsert_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Earliest death date per patient, maintained from the death-record stream."""
-    home = _home(spark, "outcomes", data_dir)
-    jobs.upsert_outcomes(_source(spark, data_dir, "mortality"), f"{home}/changes", f"{home}/checkpoint")
-    return jobs.read_outcomes(spark, f"{home}/changes")
+    home = _home(spark, "outcomes", data_dir, "mortality")
+    jobs.upsert_outcomes(_source(spark, data_dir, "mortality"), f"{home}/table", f"{home}/checkpoint")
+    return jobs.read_outcomes(spark, f"{home}/table")
 
 
 def incremental_count_features_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per (patient, event id) counts and latest date, kept current from the event stream."""
-    home = _home(spark, "incremental_counts", data_dir)
-    jobs.incremental_counts(_source(spark, data_dir, "clinical_events"), f"{home}/changes",
+    home = _home(spark, "incremental_counts", data_dir, "clinical_events")
+    jobs.incremental_counts(_source(spark, data_dir, "clinical_events"), f"{home}/table",
                             f"{home}/checkpoint")
-    return jobs.read_counts(spark, f"{home}/changes")
+    return jobs.read_counts(spark, f"{home}/table")
 
 
 INGESTED_EVENTS_SQL = r"""

@@ -69,11 +69,35 @@ def test_counts_and_outcomes_incremental(spark, medium_dir, tmp_path):
         home = str(tmp_path / f"{table}-out")
         stream = lambda: jobs.read_stream(spark, str(landing), SCHEMAS[table], max_files_per_trigger=1)
         _release(files[:1])
-        run(stream(), f"{home}/changes", f"{home}/ck")
+        run(stream(), f"{home}/table", f"{home}/ck")
         _release(files[1:])
-        run(stream(), f"{home}/changes", f"{home}/ck")
-        run(stream(), f"{home}/changes", f"{home}/ck")
-        assert_same_rows(rows_of(read(spark, f"{home}/changes")), sql_rows(medium_dir, sql), rel=0)
+        run(stream(), f"{home}/table", f"{home}/ck")
+        run(stream(), f"{home}/table", f"{home}/ck")
+        want = sql_rows(medium_dir, sql)
+        assert_same_rows(rows_of(read(spark, f"{home}/table")), want, rel=0)
+        assert spark.read.parquet(f"{home}/table").count() == len(want)
+
+
+def test_batch_replay_and_untouched_buckets(spark, tmp_path):
+    path = str(tmp_path / "counts")
+    writer = jobs.counts_writer(path, buckets=8)
+    schema = "patient_id long, event_id string, event_date date, value double"
+    rows = [(i, "LAB1", None, 1.0) for i in range(40)]
+    writer(spark.createDataFrame(rows, schema), 0)
+    writer(spark.createDataFrame(rows[:1], schema), 1)
+    writer(spark.createDataFrame(rows[:1], schema), 1)
+    got = {r.patient_id: r.event_count for r in jobs.read_counts(spark, path).collect()}
+    assert got == {i: 2 if i == 0 else 1 for i in range(40)}
+    stored = spark.read.parquet(path).select("bucket", "batch_id").distinct().collect()
+    assert sorted(r.batch_id for r in stored).count(1) == 1 and len(stored) == 8
+
+
+def test_replaced_source_file(spark, small_dir, odd_dir, tmp_path):
+    source = tmp_path / "mortality.parquet"
+    for folder in (small_dir, odd_dir):
+        pq.write_table(pq.read_table(os.path.join(folder, "mortality.parquet")), source)
+        got = rows_of(queries.mortality_outcome_upsert_job(spark, str(tmp_path)))
+        assert_same_rows(got, sql_rows(folder, queries.OUTCOMES_SQL), rel=0)
 
 
 def test_query_functions_on_odd_rows(spark, odd_dir):
