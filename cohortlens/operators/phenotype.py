@@ -157,3 +157,25 @@ def patient_universe(dx: DataFrame, labs: DataFrame, meds: DataFrame) -> DataFra
     """Distinct members over the three record views."""
     return (dx.select("member_id").unionByName(labs.select("member_id"))
             .unionByName(meds.select("member_id")).distinct())
+
+
+def drug_start_lab_change(labs: DataFrame, meds: DataFrame, code_sets: DataFrame,
+                          rules: DiabetesRules = RULES) -> DataFrame:
+    """The last glucose or A1c result up to a member's first type 2 drug, and the first one after.
+
+    Results of one member, test and time are averaged. Members without a start or a result have no row.
+    """
+    drugs = code_sets.where((F.col("set_name") == rules.t2_med) & F.col("code").isNotNull()).select("code").distinct()
+    tests = code_sets.where((F.col("set_name") == rules.abnormal_lab) & F.col("code").isNotNull()).select("code").distinct()
+    starts = (meds.join(broadcast_if_bounded(drugs, bounded_by=code_sets), F.lower("medicine") == F.col("code"))
+              .groupBy("member_id").agg(F.min("order_date").alias("start_time")))
+    results = (labs.where(F.col("value").isNotNull())
+               .join(broadcast_if_bounded(tests, bounded_by=code_sets), F.col("result_name") == F.col("code"))
+               .groupBy("member_id", "result_name", "date_resulted").agg(F.avg("value").alias("value")))
+    result, early = F.struct("date_resulted", "value"), F.col("date_resulted") <= F.col("start_time")
+    sides = results.join(starts, "member_id").groupBy("member_id", "result_name", "start_time").agg(
+        F.max(F.when(early, result)).alias("before"), F.min(F.when(~early, result)).alias("after"))
+    return sides.select("member_id", "result_name", "start_time",
+                        F.col("before.date_resulted").alias("before_time"), F.col("before.value").alias("before_value"),
+                        F.col("after.date_resulted").alias("after_time"), F.col("after.value").alias("after_value"),
+                        (F.col("after.value") - F.col("before.value")).alias("change"))

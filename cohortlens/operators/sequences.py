@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from cohortlens.functions.text import icd9_category
 from cohortlens.operators.ordinal import add_ordinal
+from cohortlens.session import materialize
 
 
 def categorised_codes(admission_dx: DataFrame) -> DataFrame:
@@ -28,6 +29,36 @@ def first_seen_vocabulary(categorised: DataFrame, order_col: str = "row_id") ->
             .select("category", F.col("idx").cast("int").alias("idx")))
 
 
+def disease_trajectories(categorised: DataFrame, admissions: DataFrame) -> DataFrame:
+    """How often the onset of one category precedes that of another, per ordered pair.
+
+    A subject's distinct categories stand in one row; pairs are counted once, in string order, and
+    then read in both directions.
+    """
+    onsets = (categorised.where(F.col("category").isNotNull()).join(admissions, "hadm_id")
+              .groupBy("subject_id", "category").agg(F.min("admit_time").alias("onset")))
+    subjects = materialize(onsets.groupBy("subject_id").agg(
+        F.sort_array(F.collect_list(F.struct("category", "onset"))).alias("held")), "onsets")
+    population = subjects.count()
+    carriers = subjects.select(F.explode("held.category").alias("category")).groupBy("category").count()
+    pairs = (subjects.select("held", F.posexplode("held").alias("at", "a"))
+             .select("a", F.explode(F.slice("held", F.col("at") + 2, F.size("held"))).alias("b"))
+             .groupBy(F.col("a.category").alias("a"), F.col("b.category").alias("b"))
+             .agg(F.count("*").alias("with_both"), F.count_if(F.col("a.onset") < F.col("b.onset")).alias("ab"),
+                  F.count_if(F.col("b.onset") < F.col("a.onset")).alias("ba")))
+    forward = pairs.select("with_both", F.col("a").alias("earlier"), F.col("b").alias("later"),
+                           F.explode(F.array(F.struct(F.lit(False).alias("swap"), F.col("ab").alias("in_order")),
+                                             F.struct(F.lit(True).alias("swap"), F.col("ba").alias("in_order"))))
+                           .alias("way")).where("way.in_order > 0")
+    ordered = forward.select("with_both", F.when(F.col("way.swap"), F.col("later")).otherwise(F.col("earlier")).alias("earlier"),
+                             F.when(F.col("way.swap"), F.col("earlier")).otherwise(F.col("later")).alias("later"),
+                             "way.in_order")
+    return (ordered.join(carriers.select(F.col("category").alias("earlier"), F.col("count").alias("n_earlier")), "earlier")
+            .join(carriers.select(F.col("category").alias("later"), F.col("count").alias("n_later")), "later")
+            .select("earlier", "later", "in_order", "with_both", (F.col("in_order") / F.col("with_both")).alias("share"),
+                    (F.col("with_both") * F.lit(float(population)) / (F.col("n_earlier") * F.col("n_later"))).alias("lift")))
+
+
 def visit_codes(categorised: DataFrame, vocabulary: DataFrame) -> DataFrame:
     """Per admission, the vocabulary ids of its codes by (seq_num, row_id), repeats kept.
 

@@ -134,6 +134,12 @@ def abnormal_labs_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return ph.abnormal_labs(inputs.labs, inputs.code_sets)
 
 
+def drug_start_lab_change_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Glucose and A1c results just before and after each member's first type 2 diabetes drug."""
+    inputs = ClinicalInputs(spark, data_dir)
+    return ph.drug_start_lab_change(inputs.labs, inputs.meds, inputs.code_sets)
+
+
 def control_patients_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Diabetes-free controls."""
     return ph.control_patients(ClinicalInputs(spark, data_dir).flags())
@@ -290,3 +296,15 @@ PATIENT_UNIVERSE_SQL = "WITH " + RECORDS_CTE + "SELECT member_id FROM universe"
 PHENOTYPE_LABELS_SQL = "WITH " + RECORDS_CTE + "SELECT member_id, phenotype FROM labels"
 PHENOTYPE_COUNTS_SQL = "WITH " + RECORDS_CTE + """
 SELECT phenotype, count(*) AS members FROM labels GROUP BY phenotype"""
+
+DRUG_START_LAB_CHANGE_SQL = "WITH " + RECORDS_CTE + """,
+results AS (SELECT member_id, result_name, date_resulted, avg(value) AS value FROM labs
+            WHERE value IS NOT NULL AND result_name IN (SELECT code FROM sets WHERE set_name = 'abnormal_lab')
+            GROUP BY ALL),
+sides AS (SELECT r.member_id, r.result_name, s.t AS start_time,
+                 max(date_resulted) FILTER (WHERE date_resulted <= s.t) AS before_time,
+                 arg_max(value, date_resulted) FILTER (WHERE date_resulted <= s.t) AS before_value,
+                 min(date_resulted) FILTER (WHERE date_resulted > s.t) AS after_time,
+                 arg_min(value, date_resulted) FILTER (WHERE date_resulted > s.t) AS after_value
+          FROM results r JOIN t2med s ON r.member_id = s.member_id GROUP BY ALL)
+SELECT *, after_value - before_value AS change FROM sides"""

@@ -43,6 +43,12 @@ def icd9_category_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return AdmissionInputs(spark, data_dir).categorised().select("row_id", "icd9_code", "category")
 
 
+def disease_trajectories_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which diagnosis categories tend to follow which others across admissions."""
+    inputs = AdmissionInputs(spark, data_dir)
+    return sq.disease_trajectories(inputs.categorised(), inputs.admissions)
+
+
 def first_seen_vocabulary_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Training-split categories numbered by first appearance."""
     return AdmissionInputs(spark, data_dir).vocabulary()
@@ -207,3 +213,14 @@ SHAPED_SIGNALS_SQL = """
 SELECT signal_id, signal AS flat, [signal] AS channels, list_transform(signal, lambda x: [x]) AS steps,
        label - 1 AS class
 FROM eeg_signals WHERE len(signal) = 178 AND list_count(signal) = 178"""
+
+DISEASE_TRAJECTORIES_SQL = "WITH " + SEQUENCE_CTE + """,
+onsets AS (SELECT a.subject_id, c.category, min(a.admit_time) AS onset
+           FROM cat c JOIN admissions a ON c.hadm_id = a.hadm_id GROUP BY a.subject_id, c.category),
+carriers AS (SELECT category, count(*) AS n FROM onsets GROUP BY category),
+pairs AS (SELECT x.category AS earlier, y.category AS later, count(*) AS with_both,
+                 count(*) FILTER (WHERE x.onset < y.onset) AS in_order
+          FROM onsets x JOIN onsets y ON x.subject_id = y.subject_id AND x.category <> y.category GROUP BY ALL)
+SELECT earlier, later, in_order, with_both, in_order / with_both AS share,
+       with_both * (SELECT count(DISTINCT subject_id) FROM onsets) / (e.n * l.n) AS lift
+FROM pairs JOIN carriers e ON earlier = e.category JOIN carriers l ON later = l.category WHERE in_order > 0"""
