@@ -8,7 +8,7 @@ equal the input.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -124,13 +124,22 @@ def read_admission_tables(spark: SparkSession, data_dir: str) -> DataFrame:
                     "split", "mortality"))
 
 
+def _well_formed(length: int) -> Column:
+    """Whether a signal has `length` samples, none of them missing; false for a NULL signal."""
+    return F.coalesce((F.size("signal") == length) & F.forall("signal", lambda x: x.isNotNull()), F.lit(False))
+
+
+def malformed_signals(signals: DataFrame, length: int = 178) -> DataFrame:
+    """Signals of another length or with missing samples, as they are."""
+    return signals.where(~_well_formed(length))
+
+
 def read_signals(signals: DataFrame, length: int = 178,
                  quarantine_path: str | None = None) -> DataFrame:
     """Signals of the right length without missing samples, classes made 0-based."""
-    valid = (F.size("signal") == length) & F.forall("signal", lambda x: x.isNotNull())
     if quarantine_path is not None:
-        signals.where(~valid | F.col("signal").isNull()).write.mode("overwrite").parquet(quarantine_path)
-    return signals.where(valid).select("signal_id", "signal", (F.col("label") - 1).alias("class"))
+        malformed_signals(signals, length).write.mode("overwrite").parquet(quarantine_path)
+    return signals.where(_well_formed(length)).select("signal_id", "signal", (F.col("label") - 1).alias("class"))
 
 
 PAIRS = T.ArrayType(T.StructType([T.StructField("index", T.IntegerType()),

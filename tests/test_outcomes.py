@@ -1,4 +1,4 @@
-"""Survival, association with death, rolling cohorts, risk bands, trajectories and lab changes.
+"""Source checks, survival, association with death, rolling cohorts, risk bands, trajectories and lab changes.
 
 Predictions and patients built inside these tests are made up for them.
 """
@@ -9,7 +9,7 @@ import math
 
 import pytest
 
-from cohortlens.plans import outcomes, phenotype, sequences
+from cohortlens.plans import outcomes, phenotype, sequences, source_quality
 
 from conftest import assert_same_rows, rows_of, sql_rows
 
@@ -19,6 +19,7 @@ JOBS = [
     (outcomes.monthly_risk_cohort_job, outcomes.MONTHLY_RISK_COHORT_SQL),
     (sequences.disease_trajectories_job, sequences.DISEASE_TRAJECTORIES_SQL),
     (phenotype.drug_start_lab_change_job, phenotype.DRUG_START_LAB_CHANGE_SQL),
+    (source_quality.source_quality_report_job, source_quality.SOURCE_QUALITY_SQL),
 ]
 
 
