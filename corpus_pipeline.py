@@ -30,6 +30,12 @@ def cut_boilerplate(spark: SparkSession, docs: DataFrame, data_dir: str) -> Data
     return remove_boilerplate(docs).select(docs.columns)
 
 
+def number_rows(docs: DataFrame) -> DataFrame:
+    """The rows as doc, each with a key of its own in doc_id; written, so that every read finds the same keys."""
+    return materialize(docs.select(F.monotonically_increasing_id().alias("doc_id"),
+                                   F.struct(*docs.columns).alias("doc")), "numbered_rows")
+
+
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """The document with the smallest doc_id of each near-duplicate group; rows without doc_id stay."""
     groups = near_duplicate_groups(docs)
@@ -39,9 +45,9 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str)
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents without any passage of the benchmark."""
-    matches = find_contamination(docs, spark.read.parquet(f"{data_dir}/benchmark.parquet"))
-    found = matches.where("contaminated").select("doc_id").distinct()
-    return docs.join(found, docs["doc_id"].eqNullSafe(found["doc_id"]), "left_anti")
+    rows = number_rows(docs)
+    matches = find_contamination(rows.select("doc_id", "doc.text"), spark.read.parquet(f"{data_dir}/benchmark.parquet"))
+    return rows.join(matches.where("contaminated").select("doc_id"), "doc_id", "left_anti").select("doc.*")
 
 
 def encode(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

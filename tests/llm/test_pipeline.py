@@ -32,3 +32,17 @@ def test_each_stage_takes_out_its_faults(spark, documents, tmp_path):
     assert set(left[3]) == set(range(30))
     result = corpus_pipeline.run(spark, str(tmp_path))
     assert {r.doc_id for r in result.where("restored").collect()} == set(range(30))
+
+
+def numbered_words(start):
+    return " ".join(f"word{i}" for i in range(start, start + 40))
+
+
+def test_only_rows_with_a_passage_go_where_ids_repeat_or_are_missing(spark, documents, tmp_path):
+    passage = numbered_words(0)
+    clean = [numbered_words(1000 * i) for i in range(1, 4)]
+    docs = documents([(i, text, "en", "s1") for i, text in [
+        (None, passage), (None, clean[0]), (5, f"so {passage}"), (5, clean[1]), (6, clean[2])]])
+    spark.createDataFrame([(1, passage)], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    left = corpus_pipeline.drop_contaminated(spark, docs, str(tmp_path)).collect()
+    assert sorted(r.text for r in left) == sorted(clean)
