@@ -37,10 +37,16 @@ def number_rows(docs: DataFrame) -> DataFrame:
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """The document with the smallest doc_id of each near-duplicate group; rows without doc_id stay."""
-    groups = near_duplicate_groups(docs)
-    others = groups.where("doc_id != component_id").select("doc_id").distinct()
-    return docs.join(others, "doc_id", "left_anti").select(docs.columns)
+    """One row of each near-duplicate group: the one with the smallest doc_id, if any row has one.
+
+    Rows that share a doc_id, or have none, are told apart by their place in the table.
+    """
+    rows = number_rows(docs)
+    groups = near_duplicate_groups(rows.select("doc_id", "doc.text")).select("doc_id", "component_id")
+    own = F.col("doc.doc_id")
+    first = (rows.select("doc_id", own.isNull().alias("unnamed"), own.alias("name")).join(groups, "doc_id")
+             .groupBy("component_id").agg(F.min(F.struct("unnamed", "name", "doc_id")).alias("first")))
+    return rows.join(first.select("first.doc_id"), "doc_id", "left_semi").select("doc.*")
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -38,6 +38,16 @@ def numbered_words(start):
     return " ".join(f"word{i}" for i in range(start, start + 40))
 
 
+def test_copies_go_even_if_they_share_a_doc_id_or_have_none(spark, documents, tmp_path):
+    loaded_twice, unnamed, mixed, other = (numbered_words(1000 * i) for i in range(4))
+    rows = [(1, loaded_twice), (1, loaded_twice), (None, unnamed), (None, unnamed), (None, mixed), (7, mixed), (4, mixed),
+            (1, other)]
+    docs = documents([(i, text, "en", "s1") for i, text in rows])
+    left = corpus_pipeline.keep_one_of_each_group(spark, docs, str(tmp_path)).collect()
+    assert sorted((r.text, r.doc_id) for r in left) == sorted(
+        [(loaded_twice, 1), (unnamed, None), (mixed, 4), (other, 1)])
+
+
 def test_only_rows_with_a_passage_go_where_ids_repeat_or_are_missing(spark, documents, tmp_path):
     passage = numbered_words(0)
     clean = [numbered_words(1000 * i) for i in range(1, 4)]
