@@ -1,265 +1,295 @@
-"""Text scores from byte n-grams by deleted interpolation, next to a word-frequency baseline.
+"""Text scores from words and byte n-grams by deleted interpolation, next to a word-frequency baseline.
 
-A text is a sequence of words and one end token. The model spells each token byte by byte. Maximum-
-likelihood estimates of all orders are mixed; the weight of an order depends on how often its context
-occurs, and expectation-maximisation sets the weights on counts held out from the estimates.
+A text is a sequence of words and one end token. The chance of a token mixes its share
+among all tokens and the chance of its spelling from byte n-grams, so words that
+were never seen have one too. The weight of an order depends on how often its context occurs;
+expectation-maximisation sets the weights on counts held out from the estimates.
 
-Only n-grams above a fixed share of all bytes enter the model, so at most 1 / share of them exist per
-order, however large the corpus; the same holds for the words that every task knows. All other words
-find their corpus counts by a join.
+No count is left out, and no task holds all of them. Documents lie in blocks. Each block sends the keys of
+its own words and n-grams with their counts to parts of the key range; there they are summed up, and
+the totals go back to the blocks that have the key. A frequent key is sent once per block.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortlens.llm.textbatch import LOWER, WHITE_SPACE, expand, flat_bytes, span_hashes, text_slices, word_spans
+from cohortlens.llm.textbatch import LOWER, WHITE_SPACE, expand, flat_bytes, mix, span_hashes, text_slices, word_spans
 from cohortlens.session import materialize
 
 ORDER = 6
-GRAM_SHARE = 2.0 ** -22
-WORD_SHARE = 2.0 ** -17
+WORD = ORDER  # row of the weights after those of the byte orders
 EM_STEPS = 30
-SLICE = 8 << 20
+BLOCK_BYTES = 16 << 20
+PART_BYTES = 32 << 20  # text for each part of the key range
+LEAST_PARTS = 256
+TUNING_BLOCKS = 8  # they set 64 weights for each order
 END = b"\n"  # white space, so no word is equal to it
-END_HASH = int(span_hashes(np.frombuffer(END, np.uint8), np.array([0]), np.array([1])).view(np.int64)[0])
+END_HASH = span_hashes(np.frombuffer(END, np.uint8), np.array([0]), np.array([1]))
+SUMS = mix(np.array([1, 2], np.uint64))  # keys of the number of tokens and of spelled bytes
 
 
-def gather(data: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
-    """The bytes of the given spans, one after the other."""
-    return data[expand(starts, sizes)[1]]
+def pack(numbers: np.ndarray) -> bytes:
+    """64-bit numbers with their first bytes together, then the second ones, which compresses well."""
+    return numbers.view(np.uint8).reshape(-1, 8).T.tobytes()
 
 
-def word_counts(docs: DataFrame, learn: str, held_out: str) -> DataFrame:
-    """hash, word, count and held (its part in held-out rows) over the rows to learn from."""
+def unpack(packed: bytes, kind: type) -> np.ndarray:
+    return np.ascontiguousarray(np.frombuffer(packed, np.uint8).reshape(8, -1).T).view(kind).ravel()
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in text_slices(batches, limit=SLICE):
-            data, offsets = flat_bytes(part["text"])
-            data = LOWER[data]
-            starts, ends, first = word_spans(data, offsets, ~WHITE_SPACE)
-            hashes, at, inverse = np.unique(span_hashes(data, starts, ends), return_index=True, return_inverse=True)
-            held = part["held"].to_numpy(zero_copy_only=False).astype(np.int64)
-            sizes = np.append((ends - starts)[at], 1)
-            words = np.append(gather(data, starts[at], sizes[:-1]), np.uint8(END[0]))
-            bounds = np.concatenate([[0], np.cumsum(sizes)]).astype(np.int32)
-            counts = np.append(np.bincount(inverse, minlength=len(at)), len(held))
-            kept = np.append(np.bincount(inverse, np.repeat(held, np.diff(first)), len(at)), held.sum())
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(np.append(hashes.view(np.int64), END_HASH)),
-                 pa.Array.from_buffers(pa.binary(), len(sizes), [None, pa.py_buffer(bounds), pa.py_buffer(words)]),
-                 pa.array(counts.astype(np.int64)), pa.array(kept.astype(np.int64))],
-                ["hash", "word", "count", "held"])
-
-    return (docs.where(learn).select(F.col("text").cast("string"), F.expr(held_out).alias("held"))
-            .mapInArrow(run, "hash long, word binary, count long, held long")
-            .groupBy("hash", "word").agg(F.sum("count").alias("count"), F.sum("held").alias("held")))
-
-
-def spell(data: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Bytes that spell each word after a leading space: gram keys, their orders, the word of each.
-
-    The key of a byte holds it and up to ORDER - 1 bytes before it, back to the leading space. A word
-    ends with a space; the end token has no further byte.
+
+def fit_weights(own: np.ndarray, lower: np.ndarray, held: np.ndarray, bucket: np.ndarray) -> np.ndarray:
+    """Weight of an order's own estimate per bucket of context frequency."""
+    weight, total = np.full(64, 0.5), np.bincount(bucket, held, 64)
+    for _ in range(EM_STEPS):
+        part = weight[bucket] * own
+        share = np.bincount(bucket, held * part / np.maximum(part + (1 - weight[bucket]) * lower, 1e-300), 64)
+        weight = np.clip(np.divide(share, total, out=weight.copy(), where=total > 0), 1e-4, 0.9999)
+    return weight
+
+
+def interpolate(count: np.ndarray, total: np.ndarray, lower: np.ndarray, weights: np.ndarray,
+                held: np.ndarray | None = None) -> np.ndarray:
+    """Log chances from counts, context totals and the log chances of the order below.
+
+    With held-out counts, `weights` is set to what suits them best first. A context that was never seen
+    leaves all to the order below.
     """
-    is_end = (sizes == 1) & (data[np.cumsum(sizes) - sizes] == END[0])
-    length = sizes + 2 - is_end
-    begin = np.cumsum(length) - length
-    flat = np.full(int(length.sum()), 0x20, np.uint8)
-    flat[expand(begin + 1, sizes)[1]] = data
-    owner = np.repeat(np.arange(len(sizes)), length)
-    place = np.arange(len(flat)) - begin[owner]
-    padded = np.concatenate([np.zeros(ORDER - 1, np.uint8), flat])
-    key = np.zeros(len(flat), np.uint64)
-    for back in range(ORDER):
-        earlier = padded[ORDER - 1 - back:len(padded) - back].astype(np.uint64)
-        key |= np.where(place >= back, earlier, np.uint64(0)) << np.uint64(8 * back)
-    event = place > 0
-    return key[event], np.minimum(place[event] + 1, ORDER), owner[event]
-
-
-def gram_counts(words: DataFrame) -> DataFrame:
-    """grade (order), gram, count and held of all n-grams, from word counts without held-out rows."""
-
-    def count(parts: list[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = pa.Table.from_batches(parts).combine_chunks()
-        data, offsets = flat_bytes(table["word"].chunk(0).cast(pa.large_binary()))
-        held = table["held"].to_numpy()
-        fit = table["count"].to_numpy() - held
-        key, order, owner = spell(data, np.diff(offsets))
+    seen = total > 0
+    bucket = np.log2(np.maximum(total, 1)).astype(np.int64)
+    own = count / np.maximum(total, 1)
+    if held is not None:
+        there = seen & (held > 0)
+        weights[:] = fit_weights(own[there], np.exp(lower[there]), held[there], bucket[there])
+    weight = np.where(seen, weights[bucket], 0)
+    out = lower + np.log1p(-weight)
+    known = count > 0
+    out[known] = np.logaddexp(out[known], np.log(weight[known] * own[known]))
+    return out
+
+
+class Spelling:
+    """Byte n-grams of words: each has a leading space and ends with a space; the end token is one byte."""
+
+    def __init__(self, data: np.ndarray, sizes: np.ndarray):
+        is_end = (sizes == 1) & (data[np.cumsum(sizes) - sizes] == END[0])
+        length = sizes + 2 - is_end
+        begin = np.cumsum(length) - length
+        flat = np.full(int(length.sum()), 0x20, np.uint8)
+        flat[expand(begin + 1, sizes)[1]] = data
+        owner = np.repeat(np.arange(len(sizes)), length)
+        place = np.arange(len(flat)) - begin[owner]
+        padded = np.concatenate([np.zeros(ORDER - 1, np.uint8), flat])
+        key = np.zeros(len(flat), np.uint64)
+        for back in range(ORDER):
+            key |= padded[ORDER - 1 - back:len(padded) - back].astype(np.uint64) << np.uint64(8 * (ORDER - 1 - back))
+        event = place > 0
+        key, self.place, self.owner = key[event], place[event], owner[event]
+        self.lengths = length - 1
+        # The last byte is on top, so that one order sorts the n-grams of every length.
+        order = np.argsort(key)
+        self.grams, keys, size = [], [], 0
         for grade in range(1, ORDER + 1):
-            there = order >= grade
-            grams, inverse = np.unique(key[there] & np.uint64((1 << 8 * grade) - 1), return_inverse=True)
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(np.full(len(grams), grade, np.int32)), pa.array(grams.view(np.int64)),
-                 *(pa.array(np.bincount(inverse, x[owner[there]], len(grams)).astype(np.int64)) for x in (fit, held))],
-                ["grade", "gram", "count", "held"])
+            there = order[self.place[order] + 1 >= grade]
+            gram = key[there] >> np.uint64(8 * (ORDER - grade))
+            new = np.ones(len(gram), bool)
+            new[1:] = gram[1:] != gram[:-1]
+            own = np.full(len(key), -1, np.int32)
+            own[there] = size + np.cumsum(new) - 1
+            self.grams.append(own)
+            keys.append(mix((gram[new] << np.uint64(8)) | np.uint64(grade)))
+            size += len(keys[-1])
+        self.keys = np.concatenate(keys)
+
+    def counts(self, words: np.ndarray) -> np.ndarray:
+        """Occurrences of each n-gram, from those of the words."""
+        out = np.zeros(len(self.keys))
+        for own in self.grams:
+            there = own >= 0
+            out += np.bincount(own[there], words[self.owner[there]], len(out))
+        return out
+
+    def byte_logs(self, counts: np.ndarray, n_tokens: float, n_bytes: float, weights: np.ndarray,
+                  held: np.ndarray | None = None) -> np.ndarray:
+        """Log chance of each byte after those before it; `held` has held-out occurrences of the words."""
+        logs = np.full(len(self.place), -np.log(256))
+        for grade, own in enumerate(self.grams, 1):
+            there = np.flatnonzero(own >= 0)
+            total = np.full(len(there), float(n_bytes))
+            if grade > 1:
+                # What goes on after a context is as frequent as the context; every token starts with a space.
+                total = np.where(self.place[there] > 1, counts[self.grams[grade - 2][there - 1]], n_tokens)
+            logs[there] = interpolate(counts[own[there]], total, logs[there], weights[grade - 1],
+                                      None if held is None else held[self.owner[there]])
+        return logs
+
+
+class Block:
+    """Words and byte n-grams of some texts, and the sorted keys of all of them."""
+
+    def __init__(self, texts: pa.Array):
+        data, offsets = flat_bytes(texts)
+        data = LOWER[data]
+        starts, ends, first = word_spans(data, offsets, ~WHITE_SPACE)
+        hashes, at, inverse = np.unique(span_hashes(data, starts, ends), return_index=True, return_inverse=True)
+        sizes = (ends - starts)[at]
+        self.n_tokens = np.diff(first) + 1
+        self.doc = np.repeat(np.arange(len(texts)), self.n_tokens)
+        self.token = np.insert(inverse, first[1:], len(at))
+        self.words = np.append(hashes, END_HASH)
+        self.spelling = Spelling(np.append(data[expand(starts[at], sizes)[1]], np.uint8(END[0])), np.append(sizes, 1))
+        keys = np.concatenate([SUMS, self.words, self.spelling.keys])
+        self.order, self.word_order = np.argsort(keys), np.argsort(self.words)
+        self.keys = keys[self.order]
+
+    def token_counts(self, texts: np.ndarray) -> np.ndarray:
+        """Occurrences of each word in the chosen texts."""
+        return np.bincount(self.token, texts[self.doc], len(self.words))
+
+    def counts(self, texts: np.ndarray) -> np.ndarray:
+        """Occurrences of each key in the chosen texts."""
+        words = self.token_counts(texts)
+        return np.concatenate([[words.sum(), words @ self.spelling.lengths], words,
+                               self.spelling.counts(words)])[self.order]
+
+    def token_logs(self, totals: np.ndarray, weights: np.ndarray, held: np.ndarray | None = None) -> np.ndarray:
+        """Log chance of each token; with held-out texts, the weights are set first."""
+        counts = np.empty(len(totals))
+        counts[self.order] = totals
+        (n_tokens, n_bytes), words, grams = np.split(counts, np.cumsum([2, len(self.words)]))
+        held_words = None if held is None else self.token_counts(held)
+        spelled = np.bincount(self.spelling.owner, self.spelling.byte_logs(grams, n_tokens, n_bytes, weights, held_words),
+                              len(words))
+        return interpolate(words, np.full(len(words), n_tokens), spelled, weights[WORD], held_words)[self.token]
+
+
+def text_blocks(docs: DataFrame, held_out: str, tuning: str) -> DataFrame:
+    """One row per block of documents."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parts, size = [], 0
+        number = TaskContext.get().partitionId() << 32
+        for part in text_slices(batches, limit=BLOCK_BYTES):
+            if part.num_rows:
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array([number]), pa.array([part["text"].nbytes]),
+                     *(pa.ListArray.from_arrays(pa.array([0, part.num_rows], pa.int32()), part[c]) for c in columns)],
+                    ["block", "n_bytes", *columns])
+                number += 1
+
+    columns = ["doc_id", "held_out", "tuning", "text"]
+    return (docs.select(F.col("doc_id").cast("long"), F.expr(f"coalesce({held_out}, false)").alias("held_out"),
+                        F.expr(f"coalesce({tuning}, false)").alias("tuning"), F.col("text").cast("string"))
+            .mapInArrow(run, "block long, n_bytes long, doc_id array<long>, held_out array<boolean>, "
+                             "tuning array<boolean>, text array<string>"))
+
+
+def flags(row: pa.ListScalar) -> np.ndarray:
+    return row.values.to_numpy(zero_copy_only=False).astype(bool)
+
+
+def corpus_totals(blocks: DataFrame, parts: int) -> DataFrame:
+    """For each block the corpus counts of its keys, in parts of the key range.
+
+    Parts from `parts` on hold words only, with the rows for tuning counted too. `n_distinct` and
+    `n_tokens` of a part stand in one of its rows.
+    """
+    shift = np.uint64(64 - (parts.bit_length() - 1))
+
+    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            parts.append(batch)
-            size += batch.num_rows
-            if size >= 200_000:
-                yield from count(parts)
-                parts, size = [], 0
-        if size:
-            yield from count(parts)
-
-    return (words.select("word", "count", "held").mapInArrow(run, "grade int, gram long, count long, held long")
-            .groupBy("grade", "gram").agg(F.sum("count").alias("count"), F.sum("held").alias("held")))
-
-
-def lookup(keys: np.ndarray, wanted: np.ndarray) -> np.ndarray:
-    """Index of each wanted key in the sorted keys, or -1."""
-    if not len(keys):
-        return np.full(len(wanted), -1)
-    at = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
-    return np.where(keys[at] == wanted, at, -1)
-
-
-class InterpolatedModel:
-    """Mixed log10 probabilities of frequent n-grams, and what a context leaves to shorter ones."""
-
-    def __init__(self, grams: list[tuple], contexts: list[tuple]):
-        self.orders = []
-        below_keys, below = np.empty(0, np.uint64), np.empty(0)
-        for order in range(1, ORDER + 1):
-            key, count, held = self._columns(grams, order)
-            context, total, total_held = self._columns(contexts, order)
-            at = lookup(context, key >> np.uint64(8))
-            estimate = count / total[at] if len(at) else count
-            lower = np.full(len(key), 1 / 256)
-            if order > 1:
-                lower = below[lookup(below_keys, key & np.uint64((1 << 8 * (order - 1)) - 1))]
-            bucket = np.log2(np.maximum(total, 1)).astype(np.int64)
-            weight = self._weights(estimate, lower, held, bucket[at], bucket, total_held)
-            mixed = weight[bucket[at]] * estimate + (1 - weight[bucket[at]]) * lower
-            self.orders.append((key, np.log10(mixed), context, np.log10(1 - weight[bucket])))
-            below_keys, below = key, mixed
-
-    @staticmethod
-    def _columns(rows: list[tuple], order: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        own = np.array([r[1:] for r in rows if r[0] == order], dtype=np.int64).reshape(-1, 3)
-        own = own[np.argsort(own[:, 0].view(np.uint64) if len(own) else own[:, 0])]
-        return own[:, 0].astype(np.uint64), own[:, 1].astype(float), own[:, 2].astype(float)
-
-    @staticmethod
-    def _weights(estimate: np.ndarray, lower: np.ndarray, held: np.ndarray, bucket: np.ndarray,
-                 context_bucket: np.ndarray, context_held: np.ndarray) -> np.ndarray:
-        """Weight of an order's own estimate per bucket of context frequency."""
-        weight = np.full(64, 0.5)
-        total = np.bincount(context_bucket, context_held, 64)
-        for _ in range(EM_STEPS):
-            own = weight[bucket] * estimate
-            share = np.bincount(bucket, held * own / (own + (1 - weight[bucket]) * lower), 64)
-            weight = np.clip(np.divide(share, total, out=weight.copy(), where=total > 0), 1e-4, 0.9999)
-        return weight
-
-    def score(self, data: np.ndarray, sizes: np.ndarray) -> np.ndarray:
-        """log10 probability of each word, or of the end token."""
-        key, order, owner = spell(data, sizes)
-        total = np.zeros(len(key))
-        open_ = np.arange(len(key))
-        for grade in range(ORDER, 0, -1):
-            keys, values, contexts, rest = self.orders[grade - 1]
-            now = open_[order[open_] >= grade]
-            wanted = key[now] & np.uint64((1 << 8 * grade) - 1)
-            at = lookup(keys, wanted)
-            total[now[at >= 0]] += values[at[at >= 0]]
-            left, wanted = now[at < 0], wanted[at < 0]
-            at = lookup(contexts, wanted >> np.uint64(8))
-            total[left[at >= 0]] += rest[at[at >= 0]]
-            open_ = np.concatenate([open_[order[open_] < grade], left])
-        total[open_] -= math.log10(256)
-        return np.bincount(owner, total, len(sizes))
-
-
-def fit_model(words: DataFrame) -> InterpolatedModel:
-    """Estimate the n-gram model from word counts; what reaches the driver is bounded by GRAM_SHARE."""
-    grams = materialize(gram_counts(words), "gram_counts")
-    contexts = (grams.groupBy("grade", F.shiftrightunsigned("gram", 8).alias("gram"))
-                .agg(F.sum("count").alias("count"), F.sum("held").alias("held")))
-    total = grams.where("grade = 1").agg(F.coalesce(F.sum("count"), F.lit(0))).first()[0]
-    least = max(1, math.ceil(total * GRAM_SHARE))
-    frequent = [t.where(F.col("count") >= least).toPandas() for t in (grams, contexts)]
-    return InterpolatedModel(*(list(t.itertuples(index=False, name=None)) for t in frequent))
+            for i in range(batch.num_rows):
+                block, learn = Block(batch["text"][i].values), ~flags(batch["held_out"][i])
+                fit = learn & ~flags(batch["tuning"][i])
+                for base, keys, counts in ((0, block.keys, block.counts(fit)),
+                                           (parts, block.words[block.word_order], block.token_counts(learn)[block.word_order])):
+                    part, start = np.unique(keys >> shift, return_index=True)
+                    ends = np.append(start[1:], len(keys))
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array(part.astype(np.int64) + base), pa.array(np.full(len(part), batch["block"][i].as_py())),
+                         pa.array([pack(np.diff(keys[a:b], prepend=np.uint64(0))) for a, b in zip(start, ends)], pa.binary()),
+                         pa.array([pack(counts[a:b].astype(np.int64)) for a, b in zip(start, ends)], pa.binary())],
+                        ["part", "block", "keys", "counts"])
+
+    def add(group: pa.Table) -> pa.Table:
+        keys = [np.cumsum(unpack(x.as_py(), np.uint64), dtype=np.uint64) for x in group["keys"]]
+        counts = np.concatenate([unpack(x.as_py(), np.int64) for x in group["counts"]])
+        distinct, inverse = np.unique(np.concatenate(keys), return_inverse=True)
+        total = np.bincount(inverse, counts, len(distinct)).astype(np.int64)
+        back = np.split(total[inverse], np.cumsum([len(k) for k in keys])[:-1])
+        once = np.arange(len(keys)) == 0
+        return pa.table({"block": group["block"], "part": group["part"], "totals": pa.array([pack(x) for x in back], pa.binary()),
+                         "n_distinct": once * np.count_nonzero(total), "n_tokens": once * total.sum()})
+
+    return (blocks.select("block", "held_out", "tuning", "text")
+            .mapInArrow(send, "part long, block long, keys binary, counts binary").groupBy("part")
+            .applyInArrow(add, "block long, part long, totals binary, n_distinct long, n_tokens long"))
+
+
+def own_totals(rows: pa.Table, parts: int) -> tuple[np.ndarray, np.ndarray]:
+    """Totals of a block's keys, and of its words with the rows for tuning, in the order of the keys."""
+    found = sorted(zip(rows["part"].to_pylist(), rows["totals"].to_pylist()))
+    both = [[unpack(t, np.int64) for p, t in found if (p >= parts) == words] for words in (False, True)]
+    return np.concatenate(both[0]).astype(float), np.concatenate(both[1])
+
+
+def tuned_weights(blocks: DataFrame, totals: DataFrame, parts: int) -> np.ndarray:
+    """Weights of all orders by context frequency: the mean over some blocks, by their held-out tokens."""
+
+    def run(block: pa.Table, rows: pa.Table) -> pa.Table:
+        texts = Block(block["text"][0].values)
+        held = flags(block["tuning"][0]) & ~flags(block["held_out"][0])
+        weights = np.full((ORDER + 1, 64), 0.5)
+        texts.token_logs(own_totals(rows, parts)[0], weights, held.astype(float))
+        return pa.table({"held": [int(texts.n_tokens[held].sum())], "weights": [weights.ravel().tolist()]})
+
+    chosen = [r[0] for r in blocks.select("block").orderBy(F.xxhash64("block"), "block").limit(TUNING_BLOCKS).collect()]
+    few = [t.where(F.col("block").isin(chosen)).groupBy("block") for t in (blocks, totals)]
+    found = [r for r in few[0].cogroup(few[1]).applyInArrow(run, "held long, weights array<double>").collect() if r.held]
+    if not found:
+        return np.full((ORDER + 1, 64), 0.5)
+    return np.average([r.weights for r in found], axis=0, weights=[r.held for r in found]).reshape(ORDER + 1, 64)
 
 
 def score_documents(docs: DataFrame, held_out: str, tuning: str) -> DataFrame:
     """doc_id, held_out, n_tokens, n_known, train_tokens, base_score and score of every document.
 
     `held_out` is an SQL condition on rows that nothing is learned from; of the others, those that
-    meet `tuning` set the mixture weights. A condition that is null counts as not met. Words are runs without ASCII white space, A-Z in lower case, and every text ends
-    with one end token; null counts as empty. `base_score` sums log10((c + 0.5) / (N + 0.5 (V + 1)))
+    meet `tuning` set the mixture weights. A condition that is null counts as not met. Words are runs
+    without ASCII white space, A-Z in lower case, and every text ends with one end token; null counts as
+    empty. `score` is the log10 chance of the text. `base_score` sums log10((c + 0.5) / (N + 0.5 (V + 1)))
     over the tokens, with corpus count c, N tokens and V distinct ones; `n_known` counts tokens with
     c > 0. Repeated rows are scored each, and rows without doc_id too; other columns are ignored.
     """
-    spark = docs.sparkSession
-    words = materialize(word_counts(docs, f"not coalesce({held_out}, false)", f"coalesce({tuning}, false)"), "word_counts")
-    total, distinct = words.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count("*")).first()
-    frequent = (words.where(F.col("count") >= max(1, math.ceil(total * WORD_SHARE)))
-                .select("hash", "count").orderBy("hash").toPandas())
-    known = frequent["hash"].to_numpy().view(np.uint64)
-    order = np.argsort(known)
-    shared = spark.sparkContext.broadcast(
-        (fit_model(words), known[order], frequent["count"].to_numpy()[order]))
-    norm = math.log10(total + 0.5 * (distinct + 1))
-    end_count = int(words.where(F.col("hash") == END_HASH).agg(F.coalesce(F.sum("count"), F.lit(0))).first()[0])
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model, frequent_words, frequent_counts = shared.value
-        end_score = float(model.score(np.frombuffer(END, np.uint8), np.array([1]))[0])
-        for part in text_slices(batches, limit=SLICE):
-            data, offsets = flat_bytes(part["text"])
-            data = LOWER[data]
-            starts, ends, first = word_spans(data, offsets, ~WHITE_SPACE)
-            hashes, at, inverse = np.unique(span_hashes(data, starts, ends), return_index=True, return_inverse=True)
-            sizes = (ends - starts)[at]
-            logs = model.score(gather(data, starts[at], sizes), sizes)
-            found = lookup(frequent_words, hashes)
-            count = np.where(found >= 0, frequent_counts[found] if len(frequent_counts) else 0, 0)
-            base = np.where(found >= 0, np.log10(count + 0.5), 0)
-            doc = np.repeat(np.arange(len(part)), np.diff(first))
-            sums = [np.bincount(doc, x[inverse], len(part)) for x in (found >= 0, base, logs)]
-            rows = part["row"].to_numpy()
-            rare = np.flatnonzero(found[inverse] < 0)
-            rare = rare[np.argsort(inverse[rare], kind="stable")]
-            own, lengths = np.unique(inverse[rare], return_counts=True)
-            lists = pa.ListArray.from_arrays(
-                pa.array(np.concatenate([[0], np.cumsum(lengths)]).astype(np.int32)), pa.array(rows[doc[rare]]))
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(rows), part["doc_id"], part["held_out"], pa.array(np.diff(first) + 1), pa.array(sums[0].astype(np.int64) + (end_count > 0)),
-                 pa.array(sums[1] + math.log10(end_count + 0.5)), pa.array(sums[2] + end_score),
-                 pa.nulls(len(part), pa.int64()), pa.nulls(len(part), lists.type)], names)
-            yield pa.RecordBatch.from_arrays(
-                [*(pa.nulls(len(own), t) for t in types[:7]),
-                 pa.array(hashes[own].view(np.int64)), lists], names)
-
-    names = ["row", "doc_id", "held_out", "n_tokens", "n_known", "base", "score", "hash", "rows"]
-    types = [pa.int64(), pa.int64(), pa.bool_(), pa.int64(), pa.int64(), pa.float64(), pa.float64()]
-    keyed = docs.select(F.monotonically_increasing_id().alias("row"), F.col("doc_id").cast("long"),
-                        F.expr(f"coalesce({held_out}, false)").alias("held_out"), F.col("text").cast("string"))
-    scored = materialize(keyed.mapInArrow(
-        run, "row long, doc_id long, held_out boolean, n_tokens long, n_known long, base double, score double, "
-             "hash long, rows array<long>"), "scored_texts")
-    rare = (scored.where("hash is not null").select("hash", "rows")
-            .join(words.select("hash", "count"), "hash", "left")
-            .select(F.explode("rows").alias("row"), F.coalesce("count", F.lit(0)).alias("count"))
-            .groupBy("row").agg(F.sum(F.log10(F.col("count") + 0.5)).alias("rare_base"),
-                                F.count_if(F.col("count") > 0).alias("rare_known")))
-    return (scored.where("row is not null").join(rare, "row", "left")
-            .select("doc_id", "held_out", "n_tokens",
-                    (F.col("n_known") + F.coalesce("rare_known", F.lit(0))).alias("n_known"),
-                    F.lit(total).cast("long").alias("train_tokens"),
-                    (F.col("base") + F.coalesce("rare_base", F.lit(0.0)) - F.col("n_tokens") * norm)
-                    .alias("base_score"), "score"))
+    blocks = materialize(text_blocks(docs, held_out, tuning), "text_blocks")
+    size = blocks.agg(F.coalesce(F.sum("n_bytes"), F.lit(0))).first()[0]
+    parts = max(LEAST_PARTS, 1 << (size // PART_BYTES).bit_length())
+    totals = materialize(corpus_totals(blocks, parts), "corpus_totals")
+    distinct, n_tokens = totals.where(F.col("part") >= parts).agg(
+        *(F.coalesce(F.sum(c), F.lit(0)) for c in ("n_distinct", "n_tokens"))).first()
+    norm = np.log10(n_tokens + 0.5 * (distinct + 1))
+    weights = tuned_weights(blocks, totals, parts)
+
+    def run(block: pa.Table, rows: pa.Table) -> pa.Table:
+        texts = Block(block["text"][0].values)
+        all_totals, words = own_totals(rows, parts)
+        count = np.empty(len(words))
+        count[texts.word_order] = words
+        known, base, score = (np.bincount(texts.doc, x, len(texts.n_tokens)) for x in (
+            (count > 0)[texts.token], np.log10(count + 0.5)[texts.token], texts.token_logs(all_totals, weights)))
+        return pa.table({
+            "doc_id": block["doc_id"][0].values, "held_out": block["held_out"][0].values, "n_tokens": texts.n_tokens,
+            "n_known": known.astype(np.int64), "train_tokens": np.full(len(known), n_tokens),
+            "base_score": base - texts.n_tokens * norm, "score": score / np.log(10)})
+
+    return (blocks.groupBy("block").cogroup(totals.select("block", "part", "totals").groupBy("block"))
+            .applyInArrow(run, "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, "
+                               "base_score double, score double"))
 
 
 def text_scores_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,7 +11,7 @@ import numpy as np
 import pytest
 
 from cohortlens.llm import ngram_model
-from cohortlens.llm.ngram_model import fit_model, score_documents, word_counts
+from cohortlens.llm.ngram_model import ORDER, Spelling, score_documents
 
 HELD_OUT, TUNING = "crc32(cast(doc_id as string)) % 5 = 1", "doc_id % 7 = 0"
 
@@ -29,9 +29,9 @@ def tokens(text):
     return (text or "").encode().lower().split() + [b"\n"]
 
 
-@pytest.mark.parametrize("share", [2.0 ** -17, 0.02])
-def test_baseline_equals_plain_sums(documents, monkeypatch, share):
-    monkeypatch.setattr(ngram_model, "WORD_SHARE", share)
+@pytest.mark.parametrize("size", [16 << 20, 5000])
+def test_baseline_equals_plain_sums(documents, monkeypatch, size):
+    monkeypatch.setattr(ngram_model, "BLOCK_BYTES", size)
     texts = made_up_texts()
     held = [zlib.crc32(str(i).encode()) % 5 == 1 for i in range(len(texts))]
     counts = Counter(t for text, h in zip(texts, held) if not h for t in tokens(text))
@@ -49,26 +49,36 @@ def test_baseline_equals_plain_sums(documents, monkeypatch, share):
     assert known and sum(r.score for r in known) > 1.3 * sum(r.base_score for r in known)
 
 
-def next_byte_log(model, context, byte):
-    """log10 probability of one byte after `context`, which starts with the space before a word."""
-    total = 0.0
-    for grade in range(min(ngram_model.ORDER, len(context) + 1), 0, -1):
-        keys, values, contexts, left = model.orders[grade - 1]
-        gram = int.from_bytes((context + bytes([byte]))[-grade:])
-        if gram in keys:
-            return total + values[list(keys).index(gram)]
-        if gram >> 8 in contexts:
-            total += left[list(contexts).index(gram >> 8)]
-    return total - math.log10(256)
-
-
-def test_next_bytes_have_probabilities_that_sum_to_one(documents):
-    model = fit_model(word_counts(documents(made_up_texts()), "doc_id > 4", TUNING))
-    for context in [b" ", b" t", b" tari", b" luske", b" zz"]:
-        assert sum(10 ** next_byte_log(model, context, b) for b in range(256)) == pytest.approx(1, abs=1e-6)
-    word = b"tarizz"
-    spelled = sum(next_byte_log(model, (b" " + word)[:i + 1], b) for i, b in enumerate(word + b" "))
-    assert model.score(np.frombuffer(word, np.uint8), np.array([len(word)]))[0] == pytest.approx(spelled)
+def plain_grams(words):
+    """Occurrences of all byte n-grams of the counted words."""
+    grams = Counter()
+    for word, count in words.items():
+        spelled = b" " + word + (b"" if word == b"\n" else b" ")
+        for end in range(2, len(spelled) + 1):
+            for size in range(1, min(ORDER, end) + 1):
+                grams[spelled[end - size:end]] += count
+    return grams
+
+
+@pytest.mark.parametrize("times", [1, 10 ** 6])
+def test_next_bytes_have_probabilities_that_sum_to_one(times):
+    words = Counter(t for text in made_up_texts() for t in tokens(text))
+    words = Counter({w: c * times for w, c in words.items()}) + Counter({b"rarity": 1})
+    grams, n_tokens = plain_grams(words), sum(words.values())
+    n_bytes = sum(c for g, c in grams.items() if len(g) == 1)
+    weights = np.random.default_rng(1).uniform(0.1, 0.9, (ORDER + 1, 64))
+    for start in [b"", b"t", b"tari", b"luske", b"rarit", b"zz"]:
+        spelled = [start + bytes([b]) for b in range(256) if start or b != 10] + ([] if start else [b"\n"])
+        model = Spelling(np.frombuffer(b"".join(spelled), np.uint8), np.array([len(w) for w in spelled]))
+        counts = np.zeros(len(model.keys))
+        place = np.concatenate([np.arange(1, n + 1) for n in model.lengths])
+        for i, (owner, end) in enumerate(zip(model.owner, place)):
+            whole = b" " + spelled[owner] + b" "
+            for size, own in enumerate(model.grams, 1):
+                if own[i] >= 0:
+                    counts[own[i]] = grams[whole[end + 1 - size:end + 1]]
+        logs = model.byte_logs(counts, n_tokens, n_bytes, weights)
+        assert np.exp(logs[place == len(start) + 1]).sum() == pytest.approx(1, abs=1e-9)
 
 
 def test_no_rows_and_nothing_to_learn_from(documents):
