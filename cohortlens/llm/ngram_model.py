@@ -1,12 +1,12 @@
-"""Text scores from words and byte n-grams by deleted interpolation, next to a word-frequency baseline.
+"""Text scores from word pairs and byte n-grams by deleted interpolation, next to a word-frequency baseline.
 
-A text is a sequence of words and one end token. The chance of a token mixes its share
-among all tokens and the chance of its spelling from byte n-grams, so words that
+A text is a sequence of words and one end token. The chance of a token mixes its share after the token
+before it, its share among all tokens, and the chance of its spelling from byte n-grams, so words that
 were never seen have one too. The weight of an order depends on how often its context occurs;
 expectation-maximisation sets the weights on counts held out from the estimates.
 
 No count is left out, and no task holds all of them. Documents lie in blocks. Each block sends the keys of
-its own words and n-grams with their counts to parts of the key range; there they are summed up, and
+its own words, pairs and n-grams with their counts to parts of the key range; there they are summed up, and
 the totals go back to the blocks that have the key. A frequent key is sent once per block.
 """
 
@@ -24,9 +24,10 @@ from cohortlens.llm.textbatch import LOWER, WHITE_SPACE, expand, flat_bytes, mix
 from cohortlens.session import materialize
 
 ORDER = 6
-WORD = ORDER  # row of the weights after those of the byte orders
+WORD, PAIR = ORDER, ORDER + 1  # rows of the weights after those of the byte orders
 EM_STEPS = 30
-BLOCK_BYTES = 16 << 20
+BLOCK_BYTES = 7 << 20
+HASHED_WORDS = 100_000
 PART_BYTES = 32 << 20  # text for each part of the key range
 LEAST_PARTS = 256
 TUNING_BLOCKS = 8  # they set 64 weights for each order
@@ -44,6 +45,15 @@ def unpack(packed: bytes, kind: type) -> np.ndarray:
     return np.ascontiguousarray(np.frombuffer(packed, np.uint8).reshape(8, -1).T).view(kind).ravel()
 
 
+def word_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Hash of each word, for some words at a time, since hashing takes many times the space of the text."""
+    out = np.empty(len(starts), np.uint64)
+    for a in range(0, len(starts), HASHED_WORDS):
+        some, low = slice(a, a + HASHED_WORDS), starts[a]
+        out[some] = span_hashes(data[low:ends[some][-1]], starts[some] - low, ends[some] - low)
+    return out
+
+
 def fit_weights(own: np.ndarray, lower: np.ndarray, held: np.ndarray, bucket: np.ndarray) -> np.ndarray:
     """Weight of an order's own estimate per bucket of context frequency."""
     weight, total = np.full(64, 0.5), np.bincount(bucket, held, 64)
@@ -83,68 +93,77 @@ class Spelling:
         begin = np.cumsum(length) - length
         flat = np.full(int(length.sum()), 0x20, np.uint8)
         flat[expand(begin + 1, sizes)[1]] = data
-        owner = np.repeat(np.arange(len(sizes)), length)
-        place = np.arange(len(flat)) - begin[owner]
+        owner = np.repeat(np.arange(len(sizes), dtype=np.int32), length)
+        place = np.arange(len(flat), dtype=np.int32) - np.repeat(begin.astype(np.int32), length)
         padded = np.concatenate([np.zeros(ORDER - 1, np.uint8), flat])
         key = np.zeros(len(flat), np.uint64)
         for back in range(ORDER):
-            key |= padded[ORDER - 1 - back:len(padded) - back].astype(np.uint64) << np.uint64(8 * (ORDER - 1 - back))
+            # Little-endian: the last byte gets the highest of the ORDER places.
+            key.view(np.uint8)[ORDER - 1 - back::8] = padded[ORDER - 1 - back:len(padded) - back]
         event = place > 0
-        key, self.place, self.owner = key[event], place[event], owner[event]
+        key, place, self.owner = key[event], place[event], owner[event]
+        del flat, padded, owner, event
         self.lengths = length - 1
         # The last byte is on top, so that one order sorts the n-grams of every length.
-        order = np.argsort(key)
-        self.grams, keys, size = [], [], 0
+        order = np.argsort(key).astype(np.int32)
+        key, sorted_place = key[order], place[order]
+        self.longest = np.empty(len(key), np.int32)  # of each byte, the n-gram that ends with it
+        self.spans, self.lower, self.context, keys = [], [], [], []
+        size, shorter = 0, np.full(len(key), -1, np.int32)
         for grade in range(1, ORDER + 1):
-            there = order[self.place[order] + 1 >= grade]
-            gram = key[there] >> np.uint64(8 * (ORDER - grade))
+            fits = sorted_place + 1 >= grade
+            there, gram = order[fits], key[fits] >> np.uint64(8 * (ORDER - grade))
             new = np.ones(len(gram), bool)
             new[1:] = gram[1:] != gram[:-1]
-            own = np.full(len(key), -1, np.int32)
-            own[there] = size + np.cumsum(new) - 1
-            self.grams.append(own)
+            self.longest[there] = np.cumsum(new, dtype=np.int32) + np.int32(size - 1)
+            some = there[new]
+            self.lower.append(shorter[some])
+            self.context.append(np.where(place[some] > 1, shorter[some - 1], -1))
+            self.spans.append(slice(size, size + len(some)))
             keys.append(mix((gram[new] << np.uint64(8)) | np.uint64(grade)))
-            size += len(keys[-1])
+            size += len(some)
+            shorter = self.longest.copy()
         self.keys = np.concatenate(keys)
 
     def counts(self, words: np.ndarray) -> np.ndarray:
         """Occurrences of each n-gram, from those of the words."""
-        out = np.zeros(len(self.keys))
-        for own in self.grams:
-            there = own >= 0
-            out += np.bincount(own[there], words[self.owner[there]], len(out))
+        out = np.bincount(self.longest, words[self.owner], len(self.keys))
+        for span, lower in list(zip(self.spans, self.lower))[:0:-1]:
+            out += np.bincount(lower, out[span], len(out))
         return out
 
     def byte_logs(self, counts: np.ndarray, n_tokens: float, n_bytes: float, weights: np.ndarray,
                   held: np.ndarray | None = None) -> np.ndarray:
-        """Log chance of each byte after those before it; `held` has held-out occurrences of the words."""
-        logs = np.full(len(self.place), -np.log(256))
-        for grade, own in enumerate(self.grams, 1):
-            there = np.flatnonzero(own >= 0)
-            total = np.full(len(there), float(n_bytes))
-            if grade > 1:
-                # What goes on after a context is as frequent as the context; every token starts with a space.
-                total = np.where(self.place[there] > 1, counts[self.grams[grade - 2][there - 1]], n_tokens)
-            logs[there] = interpolate(counts[own[there]], total, logs[there], weights[grade - 1],
-                                      None if held is None else held[self.owner[there]])
-        return logs
+        """Log chance of each byte after those before it; `held` has held-out occurrences of the n-grams."""
+        logs = np.empty(len(counts))
+        for grade, (span, lower, context) in enumerate(zip(self.spans, self.lower, self.context)):
+            # What goes on after a context is as frequent as the context; every token starts with a space.
+            total = np.where(context >= 0, counts[context], n_tokens) if grade else np.full(len(context), float(n_bytes))
+            logs[span] = interpolate(counts[span], total, logs[lower] if grade else np.full(len(lower), -np.log(256)),
+                                     weights[grade], None if held is None else held[span])
+        return logs[self.longest]
 
 
 class Block:
-    """Words and byte n-grams of some texts, and the sorted keys of all of them."""
+    """Words, neighbouring pairs and byte n-grams of some texts, and the sorted keys of all of them."""
 
     def __init__(self, texts: pa.Array):
         data, offsets = flat_bytes(texts)
         data = LOWER[data]
         starts, ends, first = word_spans(data, offsets, ~WHITE_SPACE)
-        hashes, at, inverse = np.unique(span_hashes(data, starts, ends), return_index=True, return_inverse=True)
+        hashes, at, inverse = np.unique(word_hashes(data, starts, ends), return_index=True, return_inverse=True)
         sizes = (ends - starts)[at]
         self.n_tokens = np.diff(first) + 1
-        self.doc = np.repeat(np.arange(len(texts)), self.n_tokens)
-        self.token = np.insert(inverse, first[1:], len(at))
+        self.doc = np.repeat(np.arange(len(texts), dtype=np.int32), self.n_tokens)
+        self.token = np.insert(inverse.astype(np.int32), first[1:], len(at))
         self.words = np.append(hashes, END_HASH)
         self.spelling = Spelling(np.append(data[expand(starts[at], sizes)[1]], np.uint8(END[0])), np.append(sizes, 1))
-        keys = np.concatenate([SUMS, self.words, self.spelling.keys])
+        del data, starts, ends, inverse
+        before = np.roll(self.token, 1)  # a text starts after the end of another one
+        pairs, at, self.pair = np.unique(mix(self.words[before]) * np.uint64(3) + self.words[self.token],
+                                         return_index=True, return_inverse=True)
+        self.before, self.after = before[at], self.token[at]
+        keys = np.concatenate([SUMS, self.words, mix(pairs), self.spelling.keys])
         self.order, self.word_order = np.argsort(keys), np.argsort(self.words)
         self.keys = keys[self.order]
 
@@ -152,21 +171,27 @@ class Block:
         """Occurrences of each word in the chosen texts."""
         return np.bincount(self.token, texts[self.doc], len(self.words))
 
+    def pair_counts(self, texts: np.ndarray) -> np.ndarray:
+        return np.bincount(self.pair, texts[self.doc], len(self.before))
+
     def counts(self, texts: np.ndarray) -> np.ndarray:
         """Occurrences of each key in the chosen texts."""
         words = self.token_counts(texts)
-        return np.concatenate([[words.sum(), words @ self.spelling.lengths], words,
+        return np.concatenate([[words.sum(), words @ self.spelling.lengths], words, self.pair_counts(texts),
                                self.spelling.counts(words)])[self.order]
 
     def token_logs(self, totals: np.ndarray, weights: np.ndarray, held: np.ndarray | None = None) -> np.ndarray:
-        """Log chance of each token; with held-out texts, the weights are set first."""
+        """Log chance of each token after the one before it; with held-out texts, the weights are set first."""
         counts = np.empty(len(totals))
         counts[self.order] = totals
-        (n_tokens, n_bytes), words, grams = np.split(counts, np.cumsum([2, len(self.words)]))
-        held_words = None if held is None else self.token_counts(held)
-        spelled = np.bincount(self.spelling.owner, self.spelling.byte_logs(grams, n_tokens, n_bytes, weights, held_words),
+        (n_tokens, n_bytes), words, pairs, grams = np.split(
+            counts, np.cumsum([2, len(self.words), len(self.before)]))
+        held_words, held_pairs = (None, None) if held is None else (self.token_counts(held), self.pair_counts(held))
+        held_grams = None if held is None else self.spelling.counts(held_words)
+        spelled = np.bincount(self.spelling.owner, self.spelling.byte_logs(grams, n_tokens, n_bytes, weights, held_grams),
                               len(words))
-        return interpolate(words, np.full(len(words), n_tokens), spelled, weights[WORD], held_words)[self.token]
+        single = interpolate(words, np.full(len(words), n_tokens), spelled, weights[WORD], held_words)
+        return interpolate(pairs, words[self.before], single[self.after], weights[PAIR], held_pairs)[self.pair]
 
 
 def text_blocks(docs: DataFrame, held_out: str, tuning: str) -> DataFrame:
@@ -201,20 +226,23 @@ def corpus_totals(blocks: DataFrame, parts: int) -> DataFrame:
     """
     shift = np.uint64(64 - (parts.bit_length() - 1))
 
+    def keys_of(number: int, texts: pa.Array, learn: np.ndarray, tuning: np.ndarray) -> Iterator[pa.RecordBatch]:
+        block = Block(texts)
+        for base, keys, counts in ((0, block.keys, block.counts(learn & ~tuning)),
+                                   (parts, block.words[block.word_order], block.token_counts(learn)[block.word_order])):
+            part, start = np.unique(keys >> shift, return_index=True)
+            ends = np.append(start[1:], len(keys))
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(part.astype(np.int64) + base), pa.array(np.full(len(part), number)),
+                 pa.array([pack(np.diff(keys[a:b], prepend=np.uint64(0))) for a, b in zip(start, ends)], pa.binary()),
+                 pa.array([pack(counts[a:b].astype(np.int64)) for a, b in zip(start, ends)], pa.binary())],
+                ["part", "block", "keys", "counts"])
+
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for i in range(batch.num_rows):
-                block, learn = Block(batch["text"][i].values), ~flags(batch["held_out"][i])
-                fit = learn & ~flags(batch["tuning"][i])
-                for base, keys, counts in ((0, block.keys, block.counts(fit)),
-                                           (parts, block.words[block.word_order], block.token_counts(learn)[block.word_order])):
-                    part, start = np.unique(keys >> shift, return_index=True)
-                    ends = np.append(start[1:], len(keys))
-                    yield pa.RecordBatch.from_arrays(
-                        [pa.array(part.astype(np.int64) + base), pa.array(np.full(len(part), batch["block"][i].as_py())),
-                         pa.array([pack(np.diff(keys[a:b], prepend=np.uint64(0))) for a, b in zip(start, ends)], pa.binary()),
-                         pa.array([pack(counts[a:b].astype(np.int64)) for a, b in zip(start, ends)], pa.binary())],
-                        ["part", "block", "keys", "counts"])
+                yield from keys_of(batch["block"][i].as_py(), batch["text"][i].values, ~flags(batch["held_out"][i]),
+                                   flags(batch["tuning"][i]))
 
     def add(group: pa.Table) -> pa.Table:
         keys = [np.cumsum(unpack(x.as_py(), np.uint64), dtype=np.uint64) for x in group["keys"]]
@@ -244,7 +272,7 @@ def tuned_weights(blocks: DataFrame, totals: DataFrame, parts: int) -> np.ndarra
     def run(block: pa.Table, rows: pa.Table) -> pa.Table:
         texts = Block(block["text"][0].values)
         held = flags(block["tuning"][0]) & ~flags(block["held_out"][0])
-        weights = np.full((ORDER + 1, 64), 0.5)
+        weights = np.full((ORDER + 2, 64), 0.5)
         texts.token_logs(own_totals(rows, parts)[0], weights, held.astype(float))
         return pa.table({"held": [int(texts.n_tokens[held].sum())], "weights": [weights.ravel().tolist()]})
 
@@ -252,8 +280,8 @@ def tuned_weights(blocks: DataFrame, totals: DataFrame, parts: int) -> np.ndarra
     few = [t.where(F.col("block").isin(chosen)).groupBy("block") for t in (blocks, totals)]
     found = [r for r in few[0].cogroup(few[1]).applyInArrow(run, "held long, weights array<double>").collect() if r.held]
     if not found:
-        return np.full((ORDER + 1, 64), 0.5)
-    return np.average([r.weights for r in found], axis=0, weights=[r.held for r in found]).reshape(ORDER + 1, 64)
+        return np.full((ORDER + 2, 64), 0.5)
+    return np.average([r.weights for r in found], axis=0, weights=[r.held for r in found]).reshape(ORDER + 2, 64)
 
 
 def score_documents(docs: DataFrame, held_out: str, tuning: str) -> DataFrame:

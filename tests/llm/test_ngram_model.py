@@ -8,10 +8,12 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from cohortlens.llm import ngram_model
-from cohortlens.llm.ngram_model import ORDER, Spelling, score_documents
+from cohortlens.llm.ngram_model import ORDER, PAIR, WORD, Block, Spelling, score_documents
+from cohortlens.llm.textbatch import mix
 
 HELD_OUT, TUNING = "crc32(cast(doc_id as string)) % 5 = 1", "doc_id % 7 = 0"
 
@@ -65,22 +67,42 @@ def test_next_bytes_have_probabilities_that_sum_to_one(times):
     words = Counter(t for text in made_up_texts() for t in tokens(text))
     words = Counter({w: c * times for w, c in words.items()}) + Counter({b"rarity": 1})
     grams, n_tokens = plain_grams(words), sum(words.values())
+    keys = mix(np.array([int.from_bytes(g, "little") << 8 | len(g) for g in grams], np.uint64))
+    known = dict(zip(keys.tolist(), grams.values()))
     n_bytes = sum(c for g, c in grams.items() if len(g) == 1)
-    weights = np.random.default_rng(1).uniform(0.1, 0.9, (ORDER + 1, 64))
+    weights = np.random.default_rng(1).uniform(0.1, 0.9, (ORDER + 2, 64))
     for start in [b"", b"t", b"tari", b"luske", b"rarit", b"zz"]:
         spelled = [start + bytes([b]) for b in range(256) if start or b != 10] + ([] if start else [b"\n"])
         model = Spelling(np.frombuffer(b"".join(spelled), np.uint8), np.array([len(w) for w in spelled]))
-        counts = np.zeros(len(model.keys))
+        counts = np.array([known.get(k, 0) for k in model.keys.tolist()], float)
         place = np.concatenate([np.arange(1, n + 1) for n in model.lengths])
-        for i, (owner, end) in enumerate(zip(model.owner, place)):
-            whole = b" " + spelled[owner] + b" "
-            for size, own in enumerate(model.grams, 1):
-                if own[i] >= 0:
-                    counts[own[i]] = grams[whole[end + 1 - size:end + 1]]
         logs = model.byte_logs(counts, n_tokens, n_bytes, weights)
         assert np.exp(logs[place == len(start) + 1]).sum() == pytest.approx(1, abs=1e-9)
 
 
+def test_next_tokens_share_what_the_spelling_leaves():
+    block = Block(pa.array(["a b a c", "b a b", "c c a"]))
+    weights = np.full((ORDER + 2, 64), 0.5)
+    weights[[WORD, PAIR]] = 0.9999
+    logs = block.token_logs(block.counts(np.ones(3)), weights)
+    after_a = {block.token[i]: logs[i] for i in range(1, len(logs)) if block.words[block.token[i - 1]] == block.words[block.token[0]]}
+    assert np.exp(list(after_a.values())).sum() == pytest.approx(1, abs=1e-3)
+
+
+def test_order_of_words_counts(documents):
+    rng = random.Random(4)
+    follows = {f"w{i}": [f"w{(7 * i + k) % 60}" for k in (1, 2)] for i in range(60)}
+    texts = []
+    for _ in range(300):
+        text = ["w1"]
+        while len(text) < 40:
+            text.append(rng.choice(follows[text[-1]]))
+        texts.append(" ".join(text))
+    shuffled = [" ".join(rng.sample(t.split(), 40)) for t in texts[:50]]
+    rows = {r.doc_id: r.score for r in score_documents(documents(texts[:50] + shuffled + texts[50:]), "doc_id < 100", TUNING).collect()}
+    assert all(rows[i] > rows[i + 50] + 10 for i in range(50))
+
+
 def test_no_rows_and_nothing_to_learn_from(documents):
     assert score_documents(documents([]), HELD_OUT, TUNING).count() == 0
     rows = score_documents(documents(["one two"]), "true", TUNING).collect()
