@@ -14,6 +14,7 @@ from cohortlens.session import materialize
 
 LEAST_SITES = 3
 LEAST_WORDS = 5
+WHITE_SPACE = " \t\n\v\f\r"
 SKETCH_BITS = 11  # standard error 2.3 %
 MARGIN = 0.15  # estimates this close to the threshold are counted exactly
 
@@ -23,7 +24,7 @@ def line_table(docs: DataFrame, least_words: int = LEAST_WORDS) -> DataFrame:
     return (docs.select(F.xxhash64(docs["doc_id"], docs["text"]).alias("row"), F.col("source").alias("site"),
                         F.posexplode(F.split(docs["text"].cast("string"), "\n")).alias("place", "text"))
             .where(F.regexp_count("text", F.lit(r"\S+")) >= least_words)
-            .select("row", "place", F.xxhash64(F.trim("text")).alias("line"),
+            .select("row", "place", F.xxhash64(F.btrim("text", F.lit(WHITE_SPACE))).alias("line"),
                     F.coalesce(F.col("site").cast("string"), F.lit("")).alias("site")))
 
 

@@ -51,3 +51,10 @@ def test_repeated_rows_and_no_rows(documents):
     rows = [(1, "one two three four five", "en", f"s{i}") for i in range(3)]
     assert [r.text for r in remove_boilerplate(documents(rows)).collect()] == [rows[0][1]] * 3
     assert remove_boilerplate(documents([])).count() == 0
+
+
+def test_line_ends_and_tabs_do_not_make_another_line(documents):
+    line = "one two three four five"
+    texts = [line, f"{line}\r", f"\t{line}", f"{line} \v\f"]
+    got = remove_boilerplate(documents([(i, f"{t}\nown {i}", "en", f"s{i}") for i, t in enumerate(texts)])).collect()
+    assert sorted(r.n_removed_lines for r in got) == [0, 1, 1, 1]
