@@ -1,22 +1,14 @@
-"""Shared fixtures: one local Spark session, the test tables, and DuckDB views."""
+"""Shared fixtures: one local Spark session and the folders of the test tables."""
 
 from __future__ import annotations
 
-import math
 import os
 import tempfile
 
-import duckdb
 import pytest
 
 from cohortlens.session import build_session
 
-TABLES = [
-    "clinical_events", "mortality", "event_feature_map", "encounters", "encounter_dx",
-    "lab_results", "medication_orders", "code_sets", "admissions", "admission_dx",
-    "subject_labels", "eeg_signals",
-]
-
 
 @pytest.fixture(scope="session")
 def spark():
@@ -48,49 +40,3 @@ def medium_dir(data_root) -> str:
 def odd_dir(data_root) -> str:
     return os.path.join(os.path.dirname(data_root.rstrip("/")), "odd") if not os.path.isdir(
         os.path.join(data_root, "odd")) else os.path.join(data_root, "odd")
-
-
-def duck(data_dir: str) -> duckdb.DuckDBPyConnection:
-    con = duckdb.connect()
-    for name in TABLES:
-        path = os.path.join(data_dir, f"{name}.parquet")
-        if os.path.exists(path):
-            con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
-    return con
-
-
-def _norm(v):
-    if hasattr(v, "tolist"):
-        v = v.tolist()
-    if isinstance(v, (list, tuple)):
-        return tuple(_norm(x) for x in v)
-    if isinstance(v, dict):
-        return tuple(sorted((k, _norm(x)) for k, x in v.items()))
-    if isinstance(v, float) and math.isnan(v):
-        return None
-    return v
-
-
-def _key(row):
-    return tuple((x is None, str(type(x)), x if not isinstance(x, tuple) else str(x)) for x in row)
-
-
-def rows_of(df) -> list[tuple]:
-    return sorted((tuple(_norm(v) for v in r) for r in df.collect()), key=_key)
-
-
-def sql_rows(data_dir: str, sql: str) -> list[tuple]:
-    con = duck(data_dir)
-    return sorted((tuple(_norm(v) for v in r) for r in con.execute(sql).fetchall()), key=_key)
-
-
-def assert_same_rows(actual: list[tuple], expected: list[tuple], rel: float = 1e-9):
-    assert len(actual) == len(expected), f"{len(actual)} rows != {len(expected)} rows"
-    for a, e in zip(actual, expected):
-        assert len(a) == len(e), (a, e)
-        for x, y in zip(a, e):
-            if isinstance(x, float) or isinstance(y, float):
-                assert x is not None and y is not None and math.isclose(
-                    float(x), float(y), rel_tol=rel, abs_tol=1e-12), (a, e)
-            else:
-                assert x == y, (a, e)

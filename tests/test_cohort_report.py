@@ -11,7 +11,7 @@ import pytest
 
 from cohortlens.plans import cohort_report as c
 
-from conftest import assert_same_rows, duck, rows_of, sql_rows
+from rows import assert_same_rows, duck, rows_of, sql_rows
 
 CASES = [
     (c.split_cohorts_job, c.SPLIT_COHORTS_SQL),

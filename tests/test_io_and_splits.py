@@ -11,7 +11,7 @@ from cohortlens.plans import classifiers as c
 from cohortlens.plans import mortality as m
 from cohortlens.sources import readers
 
-from conftest import assert_same_rows, rows_of, sql_rows
+from rows import assert_same_rows, rows_of, sql_rows
 
 
 def test_read_event_tables(spark, medium_dir, tmp_path):

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from cohortlens.operators import cohort, features
 from cohortlens.plans import mortality as m
 
-from conftest import assert_same_rows, rows_of, sql_rows
+from rows import assert_same_rows, rows_of, sql_rows
 
 CASES = [
     (m.index_dates_job, m.INDEX_DATES_SQL),

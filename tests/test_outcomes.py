@@ -11,7 +11,7 @@ import pytest
 
 from cohortlens.plans import outcomes, phenotype, sequences, source_quality
 
-from conftest import assert_same_rows, rows_of, sql_rows
+from rows import assert_same_rows, rows_of, sql_rows
 
 JOBS = [
     (outcomes.survival_curves_job, outcomes.SURVIVAL_CURVES_SQL),

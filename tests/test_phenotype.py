@@ -14,7 +14,7 @@ from cohortlens.operators import phenotype as ph
 from cohortlens.plans import phenotype as p
 from cohortlens.sources import readers
 
-from conftest import assert_same_rows, rows_of, sql_rows
+from rows import assert_same_rows, rows_of, sql_rows
 
 CASES = [
     (p.clean_lab_results_job, p.CLEAN_LAB_RESULTS_SQL),

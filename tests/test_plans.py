@@ -58,7 +58,7 @@ INVARIANT_JOBS = [mortality.sorted_vocabulary_job, sequences.first_seen_vocabula
 
 @pytest.mark.parametrize("job", INVARIANT_JOBS, ids=[j.__name__ for j in INVARIANT_JOBS])
 def test_results_do_not_depend_on_shuffle_partitions(spark, medium_dir, job):
-    from conftest import rows_of
+    from rows import rows_of
     before = spark.conf.get("spark.sql.shuffle.partitions")
     try:
         spark.conf.set("spark.sql.shuffle.partitions", "3")

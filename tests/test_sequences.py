@@ -12,7 +12,7 @@ from cohortlens.operators import sequences as sq
 from cohortlens.functions.text import icd9_category
 from cohortlens.plans import sequences as s
 
-from conftest import assert_same_rows, rows_of, sql_rows
+from rows import assert_same_rows, rows_of, sql_rows
 
 CASES = [
     (s.icd9_category_job, s.ICD9_CATEGORY_SQL),

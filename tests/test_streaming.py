@@ -12,7 +12,7 @@ import pyarrow.parquet as pq
 from cohortlens.sources.tables import SCHEMAS
 from cohortlens.streaming import jobs, queries
 
-from conftest import assert_same_rows, rows_of, sql_rows
+from rows import assert_same_rows, rows_of, sql_rows
 
 
 def _land(src: str, folder, pieces: int, reverse: bool = False) -> list:
