@@ -19,7 +19,6 @@ import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
@@ -233,10 +232,7 @@ class WordEncoder:
         merges = [m.split(" ") if isinstance(m, str) else m for m in model["merges"]]
         self.merges = Merges(model["vocab"], merges, model["end_of_word_suffix"])
         names = {i: t for t, i in (model["vocab"] | special).items()}
-        spelled = [f"{names[i]} ".encode() if i in names else b"" for i in range(max(names) + 1)]
-        self.name_bytes = np.frombuffer(b"".join(spelled), np.uint8)
-        self.name_sizes = np.array([len(s) for s in spelled])
-        self.name_starts = np.cumsum(self.name_sizes) - self.name_sizes
+        self.names = pa.array([names.get(i, "") for i in range(max(names) + 1)])
 
     def newer_letters(self) -> set[str]:
         """Letters and numbers that the tokenizer's own, older character table takes for other signs."""
@@ -290,23 +286,18 @@ class WordEncoder:
         totals = np.concatenate([[0], np.cumsum(sizes)])
         return ids[expand(bounds[:-1][chunk], sizes)[1]], np.diff(totals[first])
 
-    def decode(self, ids: np.ndarray, counts: np.ndarray) -> pa.Array:
+    def decode(self, token_ids: pa.ListArray) -> pa.Array:
         """Names of the tokens of each id sequence, joined by spaces."""
-        sizes = self.name_sizes[ids]
-        flat = self.name_bytes[expand(self.name_starts[ids], sizes)[1]]
-        bounds = np.concatenate([[0], np.cumsum(sizes)])[np.concatenate([[0], np.cumsum(counts)])]
-        inner = np.ones(len(flat), bool)
-        inner[bounds[1:][np.diff(bounds) > 0] - 1] = False  # the space after a text's last token
-        offsets = np.concatenate([[0], np.cumsum(inner)])[bounds]
-        return pa.Array.from_buffers(pa.large_string(), len(counts),
-                                     [None, pa.py_buffer(offsets), pa.py_buffer(flat[inner])]).cast(pa.string())
+        return pc.binary_join(pa.ListArray.from_arrays(token_ids.offsets, self.names.take(token_ids.values)), " ")
 
 
 def encode_words(docs: DataFrame, tokenizer_path: str) -> DataFrame:
-    """doc_id, token_ids and n_tokens of every document.
+    """doc_id, token_ids, n_tokens and `decoded` of every document.
 
-    Special strings of the file count wherever they occur in a text. Null and empty texts have no ids.
-    Rows are kept as they are, repeated ones and those without doc_id included; other columns are ignored.
+    `decoded` has the names of the text's tokens, joined by spaces: these files keep no white space, so ids
+    don't give back the text itself. Special strings of the file count wherever they occur in a text. Null
+    and empty texts have no ids. Rows are kept as they are, repeated ones and those without doc_id included;
+    other columns are ignored.
     """
     shared = docs.sparkSession.sparkContext.broadcast(WordEncoder(tokenizer_path))
 
@@ -314,31 +305,29 @@ def encode_words(docs: DataFrame, tokenizer_path: str) -> DataFrame:
         for part in text_slices(batches):
             ids, counts = shared.value.encode(part["text"])
             offsets = np.concatenate([[0], np.cumsum(counts)]).astype(np.int32)
-            yield pa.RecordBatch.from_arrays(
-                [part["doc_id"], pa.ListArray.from_arrays(pa.array(offsets), pa.array(ids)), pa.array(counts)],
-                ["doc_id", "token_ids", "n_tokens"])
+            token_ids = pa.ListArray.from_arrays(pa.array(offsets), pa.array(ids))
+            yield pa.RecordBatch.from_arrays([part["doc_id"], token_ids, pa.array(counts), shared.value.decode(token_ids)],
+                                             ["doc_id", "token_ids", "n_tokens", "decoded"])
 
     return (docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
-            .mapInArrow(run, "doc_id long, token_ids array<int>, n_tokens long"))
+            .mapInArrow(run, "doc_id long, token_ids array<int>, n_tokens long, decoded string"))
 
 
 def decode_words(encoded: DataFrame, tokenizer_path: str) -> DataFrame:
-    """The encoded rows with `decoded`, the names of their tokens joined by spaces; missing ids count as none."""
+    """doc_id and `decoded` of stored ids; missing ids count as none."""
     shared = encoded.sparkSession.sparkContext.broadcast(WordEncoder(tokenizer_path))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            counts = pc.fill_null(pc.list_value_length(batch["token_ids"]), 0).to_numpy(zero_copy_only=False)
-            ids = pc.list_flatten(batch["token_ids"]).to_numpy(zero_copy_only=False)
-            yield batch.append_column("decoded", shared.value.decode(ids, counts.astype(np.int64)))
+            yield pa.RecordBatch.from_arrays([batch["doc_id"], shared.value.decode(batch["token_ids"])], ["doc_id", "decoded"])
 
-    return encoded.mapInArrow(run, T.StructType([*encoded.schema, T.StructField("decoded", T.StringType())]))
+    return (encoded.select("doc_id", F.coalesce("token_ids", F.array().cast("array<int>")).alias("token_ids"))
+            .mapInArrow(run, "doc_id long, decoded string"))
 
 
 def word_tokens_job(spark: SparkSession, data_dir: str, tokenizer_path: str | None = None) -> DataFrame:
     """Number of tokens of every document, and digests of its ids and of the decoded text."""
     path = tokenizer_path or os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
-    encoded = encode_words(spark.read.parquet(f"{data_dir}/documents.parquet"), path)
     listed = F.array_join(F.col("token_ids").cast("array<string>"), " ")
-    return decode_words(encoded, path).select("doc_id", "n_tokens", F.sha2(listed, 256).alias("ids_sha256"),
-                                              F.sha2("decoded", 256).alias("decoded_sha256"))
+    return (encode_words(spark.read.parquet(f"{data_dir}/documents.parquet"), path)
+            .select("doc_id", "n_tokens", F.sha2(listed, 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256")))

@@ -21,7 +21,9 @@ def test_equals_the_library(spark, documents):
              *("".join(chr(rng.randrange(32, 0x3000)) for _ in range(rng.randrange(60))) for _ in range(500)),
              "日本語の長い文章" * 5000, "a" * 50_000, "long text " * 50_000]
     docs = documents(texts)
-    rows = {r.doc_id: r for r in decode_words(encode_words(docs, PATH), PATH).collect()}
+    encoded = encode_words(docs, PATH)
+    rows = {r.doc_id: r for r in encoded.collect()}
+    assert {r.doc_id: r.decoded for r in decode_words(encoded, PATH).collect()} == {i: r.decoded for i, r in rows.items()}
     library = Tokenizer.from_file(PATH)
     assert len(rows) == len(texts)
     for i, text in enumerate(texts):
