@@ -51,9 +51,9 @@ def l2_reg_param(c: float, n: int) -> float:
     return 1.0 / (c * max(n, 1))
 
 
-def logistic_regression(c: float = 1.0, n: int = 1, features: str = "vec", label: str = "label"):
+def logistic_regression(c: float = 1.0, n: int = 1, features: str = "vec", label: str = "label", l1: bool = False):
     return LogisticRegression(featuresCol=features, labelCol=label, regParam=l2_reg_param(c, n),
-                              elasticNetParam=0.0, standardization=False, maxIter=100, tol=1e-6)
+                              elasticNetParam=float(l1), standardization=False, maxIter=100, tol=1e-6)
 
 
 def linear_svm(c: float = 1.0, n: int = 1, features: str = "vec", label: str = "label"):
@@ -205,7 +205,7 @@ def kernel_features(rows: DataFrame, landmarks: np.ndarray, projection: np.ndarr
                 for r, feats in enumerate(part[features]):
                     for f in feats:
                         x[r, f["index"]] = f["value"]
-                phi = _kernel(x, landmarks, kernel, gamma, land_sq) @ projection
+                phi = kernel_matrix(x, landmarks, kernel, gamma, land_sq) @ projection
                 out = part[list(keep)].copy()
                 out["phi"] = list(phi)
                 yield out
@@ -214,7 +214,7 @@ def kernel_features(rows: DataFrame, landmarks: np.ndarray, projection: np.ndarr
         "phi_vec", array_to_vector("phi"))
 
 
-def _kernel(x, land, kernel, gamma, land_sq=None):
+def kernel_matrix(x, land, kernel, gamma, land_sq=None):
     dots = x @ land.T
     if kernel == "linear":
         return dots
@@ -228,7 +228,7 @@ def _kernel(x, land, kernel, gamma, land_sq=None):
 
 def nystroem(landmarks: np.ndarray, kernel: str, gamma: float, eps: float = 1e-10) -> np.ndarray:
     """Projection K_mm^{-1/2} over the landmarks (eigenvalues below eps dropped)."""
-    k_mm = _kernel(landmarks, landmarks, kernel, gamma)
+    k_mm = kernel_matrix(landmarks, landmarks, kernel, gamma)
     vals, vecs = np.linalg.eigh((k_mm + k_mm.T) / 2)
     keep = vals > eps * max(vals.max(), eps)
     return vecs[:, keep] / np.sqrt(vals[keep])

@@ -1,4 +1,4 @@
-"""Mortality classifiers on the domain features: fit, tune, validate, persist, score.
+"""Mortality classifiers on the domain features: fit, validate, persist, score.
 
 The labelled feature rows are computed once per job and written to the
 checkpoint folder (``materialize``); every fit reads that table, so iterative
@@ -7,15 +7,12 @@ model fitting never recomputes the feature plan and survives executor loss.
 
 from __future__ import annotations
 
-import itertools
 import json
 import math
 
 import numpy as np
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
-from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.ml.tuning import CrossValidator, ParamGridBuilder
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -179,102 +176,6 @@ def cross_validation_report_job(spark: SparkSession, data_dir: str, k: int = 5,
                                        F.avg("auc").alias("mean_auc"))
 
 
-FAMILIES = ("logistic_regression", "linear_svm", "decision_tree", "gradient_boosting")
-
-
-# Families whose setting C weighs the loss of all rows against the penalty.
-PENALISED = ("logistic_regression", "linear_svm")
-
-
-def _family_grid(family: str, n_fit: int):
-    if family == "logistic_regression":
-        est = models.logistic_regression(1.0, n_fit)
-        cs = [0.1, 1.0, 10.0]
-        grid = [({est.regParam: models.l2_reg_param(c, n_fit)}, f"C={c}") for c in cs]
-    elif family == "linear_svm":
-        est = models.linear_svm(1.0, n_fit)
-        grid = [({est.regParam: models.l2_reg_param(c, n_fit)}, f"C={c}") for c in (0.1, 1.0, 10.0)]
-    elif family == "decision_tree":
-        est = models.decision_tree(5)
-        grid = [({est.maxDepth: d, est.minInstancesPerNode: m}, f"max_depth={d},min_samples_leaf={m}")
-                for d, m in itertools.product((3, 5), (1,))]
-    else:
-        est = models.gradient_boosting(trees=20)
-        grid = [({est.maxIter: t, est.maxDepth: d}, f"n_estimators={t},max_depth={d}")
-                for t, d in itertools.product((10, 20), (3,))]
-    return est, grid
-
-
-def grid_search(train: DataFrame, families=FAMILIES, k: int = 5, seed: int = CV_SEED,
-                parallelism: int = 8):
-    """Per family and setting, mean k-fold ROC AUC from real scores; best setting refitted.
-
-    Returns (results DataFrame, {family: (best setting, refitted model, mean AUC)}).
-    """
-    spark = train.sparkSession
-    folded = materialize(sp.stratified_kfold_assign(train.select("patient_id", "label"), k=k, seed=seed)
-                         .select("patient_id", "fold"), "grid_folds")
-    data = train.join(folded, "patient_id").cache()
-    n_all = data.count()
-    n_fit = int(n_all * (k - 1) / k)
-    evaluator = BinaryClassificationEvaluator(rawPredictionCol="rawPrediction", labelCol="label",
-                                              metricName="areaUnderROC", numBins=0)
-    rows, best = [], {}
-    for family in families:
-        est, grid = _family_grid(family, n_fit)
-        maps = []
-        for params, _ in grid:
-            pm = ParamGridBuilder()
-            for p, v in params.items():
-                pm = pm.addGrid(p, [v])
-            maps.extend(pm.build())
-        cv = CrossValidator(estimator=est, estimatorParamMaps=maps, evaluator=evaluator,
-                            foldCol="fold", numFolds=k, parallelism=parallelism)
-        fitted = cv.fit(data)
-        aucs = list(fitted.avgMetrics)
-        top = max(range(len(aucs)), key=lambda i: (aucs[i], -i))
-        for i, (_, text) in enumerate(grid):
-            rows.append((family, text, float(aucs[i]), i == top))
-        # The penalty is a sum over rows, so the refit on all of them needs it anew.
-        settings = dict(maps[top])
-        if family in PENALISED:
-            settings[est.regParam] *= n_fit / n_all
-        best[family] = (grid[top][1], est.fit(data, settings), float(aucs[top]))
-    table = spark.createDataFrame(rows, "family string, setting string, mean_auc double, best boolean")
-    return table, best
-
-
-def grid_search_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Mean 5-fold ROC AUC of every grid setting of the four families; best marked."""
-    table, _ = grid_search(LabelledRows(spark, data_dir).train)
-    return table
-
-
-def best_model_predictions_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Predicted labels of held-out patients from the family with the best CV AUC.
-
-    Writes the per-family CV and held-out AUC report and a (patient_id, label) CSV.
-    """
-    out = out_dir or fresh_path(spark, "best_model_predictions")
-    inputs = LabelledRows(spark, data_dir)
-    _, best = grid_search(inputs.train)
-    report, winner = [], None
-    for family in FAMILIES:
-        setting, model, cv_auc = best[family]
-        kind = "margin" if family == "linear_svm" else "probability"
-        held = evaluation.roc_auc(models.predictions(model, inputs.test, kind=kind)).first()["auc"]
-        report.append((f"{family} cv_auc", cv_auc))
-        report.append((f"{family} test_auc", float(held) if held is not None else float("nan")))
-        if winner is None or cv_auc > best[winner][2]:
-            winner = family
-    sinks.write_metrics_report(spark.createDataFrame(report, "name string, value double"), f"{out}/report")
-    kind = "margin" if winner == "linear_svm" else "probability"
-    labels = models.predictions(best[winner][1], inputs.test, kind=kind).select(
-        "patient_id", F.col("prediction").alias("label"))
-    sinks.write_predictions(labels, f"{out}/predictions", value_col="label", unlabelled_marker=None)
-    return sinks.read_predictions(spark, f"{out}/predictions", value_col="label", value_type="int")
-
-
 def save_load_model_job(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
     """Fit, save, reload and score: both scores of every test patient."""
     inputs = LabelledRows(spark, data_dir)

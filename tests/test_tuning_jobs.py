@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 import math
+from collections import Counter
 
 import numpy as np
 import pytest
 
 from cohortlens.operators import linear, models
 from cohortlens.plans import classifiers as c
-from cohortlens.plans import clustering
+from cohortlens.plans import clustering, tuning
 
 
 @pytest.fixture(scope="module")
@@ -18,19 +19,30 @@ def inputs(spark, small_dir):
 
 
 def test_grid_search_refits_on_all_rows(inputs):
-    table, best = c.grid_search(inputs.train, families=("logistic_regression", "decision_tree"), k=3)
+    table, best = tuning.grid_search(inputs.train, inputs.width, ("logistic_regression", "decision_tree"), folds=3)
     rows = table.collect()
+    assert len(rows) == 12 + 15
     for family in best:
         own = [r for r in rows if r.family == family]
         assert all(0 <= r.mean_auc <= 1 for r in own)
-        top = max(r.mean_auc for r in own)
-        assert [r.best for r in own].index(True) == [r.mean_auc for r in own].index(top)
-        assert sum(r.best for r in own) == 1
+        assert [r.mean_auc for r in own if r.best] == [max(r.mean_auc for r in own)]
     setting, model, _ = best["logistic_regression"]
-    direct = models.logistic_regression(float(setting.removeprefix("C=")), inputs.n_train()).fit(inputs.train)
+    c, penalty = (part.partition("=")[2] for part in setting.split(","))
+    direct = models.logistic_regression(float(c), inputs.n_train(), l1=penalty == "l1").fit(inputs.train)
     assert np.allclose(model.coefficients.toArray(), direct.coefficients.toArray(), atol=1e-4)
 
 
+def test_tuning_grids_are_complete(inputs):
+    rows = tuning.classifier_tuning_grid(inputs.train, inputs.width).collect()
+    assert Counter(r.family for r in rows) == {"logistic_regression": 12, "svm": 36, "decision_tree": 45}
+    assert "C=0.1,penalty=l1" in {r.setting for r in rows}
+    linear_kernel = {r.setting: r.mean_auc for r in rows if "kernel=linear" in r.setting}
+    for setting, value in linear_kernel.items():  # gamma doesn't matter to it
+        assert value == linear_kernel[setting.replace("scale", "auto")]
+    for family in ("logistic_regression", "svm", "decision_tree"):
+        assert sum(r.best for r in rows if r.family == family) == 1
+
+
 def test_benchmark_agrees_with_a_single_fit(spark, small_dir):
     rows = {(r.model, r.split): r for r in c.classifier_benchmark_job(spark, small_dir).collect()}
     assert len(rows) == 6
