@@ -8,12 +8,10 @@ import zlib
 from collections import Counter
 
 import numpy as np
-import pyarrow as pa
 import pytest
 
 from cohortlens.llm import ngram_model
-from cohortlens.llm.ngram_model import ORDER, PAIR, WORD, Block, Spelling, score_documents
-from cohortlens.llm.textbatch import mix
+from cohortlens.llm.ngram_model import Spelling, fit_weights, score_documents
 
 HELD_OUT, TUNING = "crc32(cast(doc_id as string)) % 5 = 1", "doc_id % 7 = 0"
 
@@ -51,42 +49,59 @@ def test_baseline_equals_plain_sums(documents, monkeypatch, size):
     assert known and sum(r.score for r in known) > 1.3 * sum(r.base_score for r in known)
 
 
-def plain_grams(words):
-    """Occurrences of all byte n-grams of the counted words."""
-    grams = Counter()
-    for word, count in words.items():
-        spelled = b" " + word + (b"" if word == b"\n" else b" ")
-        for end in range(2, len(spelled) + 1):
-            for size in range(1, min(ORDER, end) + 1):
-                grams[spelled[end - size:end]] += count
-    return grams
-
-
-@pytest.mark.parametrize("times", [1, 10 ** 6])
-def test_next_bytes_have_probabilities_that_sum_to_one(times):
-    words = Counter(t for text in made_up_texts() for t in tokens(text))
-    words = Counter({w: c * times for w, c in words.items()}) + Counter({b"rarity": 1})
-    grams, n_tokens = plain_grams(words), sum(words.values())
-    keys = mix(np.array([int.from_bytes(g, "little") << 8 | len(g) for g in grams], np.uint64))
-    known = dict(zip(keys.tolist(), grams.values()))
-    n_bytes = sum(c for g, c in grams.items() if len(g) == 1)
-    weights = np.random.default_rng(1).uniform(0.1, 0.9, (ORDER + 2, 64))
-    for start in [b"", b"t", b"tari", b"luske", b"rarit", b"zz"]:
-        spelled = [start + bytes([b]) for b in range(256) if start or b != 10] + ([] if start else [b"\n"])
-        model = Spelling(np.frombuffer(b"".join(spelled), np.uint8), np.array([len(w) for w in spelled]))
-        counts = np.array([known.get(k, 0) for k in model.keys.tolist()], float)
-        place = np.concatenate([np.arange(1, n + 1) for n in model.lengths])
-        logs = model.byte_logs(counts, n_tokens, n_bytes, weights)
-        assert np.exp(logs[place == len(start) + 1]).sum() == pytest.approx(1, abs=1e-9)
-
-
-def test_next_tokens_share_what_the_spelling_leaves():
-    block = Block(pa.array(["a b a c", "b a b", "c c a"]))
-    weights = np.full((ORDER + 2, 64), 0.5)
-    weights[[WORD, PAIR]] = 0.9999
-    logs = block.token_logs(block.counts(np.ones(3)), weights)
-    after_a = {block.token[i]: logs[i] for i in range(1, len(logs)) if block.words[block.token[i - 1]] == block.words[block.token[0]]}
-    assert np.exp(list(after_a.values())).sum() == pytest.approx(1, abs=1e-3)
+def test_score_equals_a_plain_model(documents, monkeypatch):
+    """Every token's chance from plain counts, with the weights that the job has found."""
+    monkeypatch.setattr(ngram_model, "BLOCK_BYTES", 3000)
+    found = {}
+    for name in ("tuned_weights", "learn_spelling"):
+        monkeypatch.setattr(ngram_model, name, lambda *a, name=name, real=getattr(ngram_model, name): found.setdefault(name, real(*a)))
+    texts = made_up_texts()
+    rows = score_documents(documents(texts), HELD_OUT, TUNING).collect()
+    weights, spelling = found["tuned_weights"], found["learn_spelling"]
+    assert not np.allclose(weights, 0.5)
+    learned = [tokens(t) for i, t in enumerate(texts) if zlib.crc32(str(i).encode()) % 5 != 1]
+    words = Counter(t for text in learned for t in text)
+    pairs = Counter(p for text in learned for p in zip([b"\n", *text], text))
+
+    def spelled(word):
+        data = [32, 32, *word, 32]
+        place = spelling.place[data]
+        return math.exp(max(sum(float(spelling.logs[a, b, c]) for a, b, c in zip(place, place[1:], place[2:])), -700))
+
+    def mixed(count, total, lower, weight):
+        share = weight[int(math.log2(total))] if total else 0
+        return share * count / max(total, 1) + (1 - share) * lower
+
+    for r in rows:
+        text, score = tokens(texts[r.doc_id]), 0
+        for before, word in zip([b"\n", *text], text):
+            single = mixed(words[word], sum(words.values()), spelled(word), weights[0])
+            score += math.log10(mixed(pairs[before, word], words[before], single, weights[1]))
+        assert r.score == pytest.approx(score, rel=1e-5)
+
+
+def test_next_bytes_have_probabilities_that_sum_to_one():
+    triples = np.array([0x202061, 0x206162, 0x616220, 0x206120])
+    model = Spelling(triples, np.array([9, 5, 5, 4]), np.array([2, 1, 1, 1]))
+    unseen = 256 - (len(model.logs) - 1)
+    sums = np.exp(model.logs[..., 1:]).sum(axis=-1) + unseen * np.exp(model.logs[..., 0])
+    assert np.allclose(sums, 1, atol=1e-5)
+
+
+def test_weights_are_the_likeliest_ones():
+    rng = np.random.default_rng(3)
+    ratio, held, bucket = rng.exponential(2, 400), rng.integers(1, 9, 400).astype(float), rng.integers(2, 5, 400)
+    weight = fit_weights(ratio, held, bucket)
+
+    def likelihood(w):
+        return (held * np.log(w[bucket] * ratio + 1 - w[bucket])).sum()
+
+    for change in (-0.02, 0.02):
+        for b in (2, 3, 4):
+            other = weight.copy()
+            other[b] = np.clip(other[b] + change, 1e-4, 0.9999)
+            assert likelihood(other) <= likelihood(weight) + 1e-3
+    assert weight[0] == weight[2] and weight[60] == weight[4]
 
 
 def test_order_of_words_counts(documents):
@@ -103,6 +118,13 @@ def test_order_of_words_counts(documents):
     assert all(rows[i] > rows[i + 50] + 10 for i in range(50))
 
 
+def test_repeated_rows_and_rows_without_id(documents):
+    docs = documents([(None, "one two", "en", "a"), (None, "one two", "en", "a"), (3, "two one", "en", "a")])
+    rows = score_documents(docs, "false", TUNING).collect()
+    assert sorted(map(str, (r.doc_id for r in rows))) == ["3", "None", "None"]
+    assert len({r.score for r in rows if r.doc_id is None}) == 1 and rows[0].train_tokens == 9
+
+
 def test_no_rows_and_nothing_to_learn_from(documents):
     assert score_documents(documents([]), HELD_OUT, TUNING).count() == 0
     rows = score_documents(documents(["one two"]), "true", TUNING).collect()
