@@ -46,24 +46,23 @@ def hard_metrics(pred: DataFrame, label: str = "label", prediction: str = "predi
     )
 
 
-def score_counts(pred: DataFrame, label: str = "label", score: str = "score") -> DataFrame:
+def score_counts(pred: DataFrame, label: str = "label", score: str = "score", group_by: Sequence[str] = ()) -> DataFrame:
     """Positives and negatives per distinct score."""
-    return pred.groupBy(score).agg(
+    return pred.groupBy(*group_by, score).agg(
         F.count_if(F.col(label) == 1).alias("pos"),
         F.count_if(F.col(label) != 1).alias("neg"))
 
 
-def roc_auc(pred: DataFrame, label: str = "label", score: str = "score") -> DataFrame:
-    """Exact ROC AUC, ties counting one half; NULL when a class is absent.
+def roc_auc(pred: DataFrame, label: str = "label", score: str = "score", group_by: Sequence[str] = ()) -> DataFrame:
+    """Exact ROC AUC per group, ties counting one half; NULL when a class is absent.
 
     Sum over distinct scores s of neg(s) * (positives scored above s + pos(s) / 2),
-    divided by P * N.
+    divided by P * N. One running sum serves all groups: what came before a group is taken off.
     """
-    counts = score_counts(pred, label, score)
-    ranked = add_running_sums(counts, [F.col(score).desc()], {"_pos_above": "pos"}, inclusive=False)
-    return ranked.agg(
-        F.try_divide(F.sum(F.col("neg") * (F.col("_pos_above") + F.col("pos") / 2)),
-                     F.sum("pos") * F.sum("neg")).alias("auc"))
+    counts = score_counts(pred, label, score, group_by)
+    ranked = add_running_sums(counts, [*group_by, F.col(score).desc()], {"_pos_above": "pos"}, inclusive=False)
+    above = F.sum(F.col("neg") * (F.col("_pos_above") + F.col("pos") / 2)) - F.min("_pos_above") * F.sum("neg")
+    return ranked.groupBy(*group_by).agg(F.try_divide(above, F.sum("pos") * F.sum("neg")).alias("auc"))
 
 
 def roc_curve(pred: DataFrame, label: str = "label", score: str = "score") -> DataFrame:

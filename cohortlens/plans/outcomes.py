@@ -5,10 +5,13 @@ The ``*_SQL`` constants state the same results in plain SQL over the source tabl
 
 from __future__ import annotations
 
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cohortlens.operators import cohort
+from cohortlens.operators.evaluation import roc_auc
 from cohortlens.operators.ordinal import add_ordinal
 from cohortlens.plans import classifiers, mortality
 from cohortlens.plans.mortality import INDEX_DATES_CTE, death_records, event_log
@@ -136,6 +139,42 @@ def risk_bands(predictions: DataFrame, bands: int = 10) -> DataFrame:
                             / F.nullif(F.sum("deaths").over(every), F.lit(0))).alias("captured"))
 
 
+def history_vector(rows: DataFrame) -> DataFrame:
+    """Model inputs `vec`: sizes of the history on a log scale, and how long ago it ended, if there is any."""
+    none = F.col("days_since_last").isNull()
+    columns = [F.log1p(F.col("event_count").cast("double")), F.log1p(F.col("distinct_events").cast("double")),
+               F.log1p(F.coalesce("days_since_last", F.lit(0)).cast("double")), none.cast("double")]
+    return rows.withColumn("vec", array_to_vector(F.array(*columns)))
+
+
+def risk_model_over_time(cohort_rows: DataFrame, test_months: int = 12, outcome_days: int = 30) -> DataFrame:
+    """How well a model of past months ranks patients in each of the latest `test_months` months.
+
+    A row is for training if its outcome was known before the first test month, so rows in between serve neither
+    purpose. Without any row for training all scores are one half.
+    """
+    rows = materialize(history_vector(cohort_rows), "risk_rows")
+    # One row per calendar month.
+    months = [r[0] for r in rows.select("landmark_date").distinct().orderBy(F.desc("landmark_date")).limit(test_months).collect()]
+    start = F.lit(min(months, default=None)).cast("date")
+    past = rows.where(F.date_add("landmark_date", outcome_days) < start)
+    test = rows.where(F.col("landmark_date") >= start)
+    if past.isEmpty():
+        scored = test.select("landmark_date", "label", F.lit(0.5).alias("score"))
+    else:
+        model = LogisticRegression(featuresCol="vec", labelCol="label").fit(past)
+        scored = model.transform(test).select("landmark_date", "label", vector_to_array("probability")[1].alias("score"))
+    scored = materialize(scored, "risk_scores")
+    per_month = scored.groupBy("landmark_date").agg(
+        F.count("*").alias("patients"), F.sum(F.col("label").cast("long")).alias("deaths"), F.avg("score").alias("mean_score"))
+    return per_month.join(roc_auc(scored, group_by=["landmark_date"]), "landmark_date")
+
+
+def risk_model_over_time_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly ranking quality of a 30-day death risk model trained on earlier months."""
+    return risk_model_over_time(monthly_risk_cohort_job(spark, data_dir))
+
+
 def survival_curves_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Survival by days since the first recorded event, per entry year."""
     return survival_curves(event_log(spark, data_dir), death_records(spark, data_dir))

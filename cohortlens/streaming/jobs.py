@@ -1,6 +1,6 @@
 """Structured Streaming jobs over arriving event and death records.
 
-All three jobs read a file stream with an explicit schema, keep their progress
+All jobs read a file stream with an explicit schema, keep their progress
 in a checkpoint folder (so a stopped job resumes without loss or duplicates),
 and write through ``foreachBatch`` in a way that is idempotent per micro-batch:
 a batch that is replayed after a failure changes nothing.
@@ -9,10 +9,9 @@ a batch that is replayed after a failure changes nothing.
   inside the batch and then by a left-anti join on a 128-bit digest of the row
   against the stored table, of which only the batch's months, and only the
   digests, are read. Invalid rows go to a quarantine table with a reason.
-* ``upsert_outcomes`` and ``incremental_counts`` keep a keyed table with one row
-  per key, stored in hash buckets. A batch is reduced per key, merged with the
-  buckets that it touches, and only these are rewritten. Each bucket remembers
-  its last batch, so a batch that is replayed isn't counted twice.
+* ``upsert_outcomes``, ``incremental_counts`` and ``watch_abnormal_labs`` merge
+  every batch into a keyed table (see ``keyed_table``), which takes each batch
+  once and costs as much per batch as the batch has rows.
 """
 
 from __future__ import annotations
@@ -20,10 +19,14 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from cohortlens.operators.phenotype import abnormal_labs
+from cohortlens.sources.readers import clean_lab_results
+from cohortlens.streaming.keyed_table import KeyedTable
+
 EVENT_ID_PATTERN = r"^(DIAG|DRUG|LAB|PROC)[0-9]+\z"
 
 
@@ -111,69 +114,80 @@ def read_ingested(spark: SparkSession, table_path: str) -> DataFrame:
     return spark.read.parquet(table_path).select(*EVENT_COLUMNS)
 
 
-def _merge_into(path: str, keys: list[str], reduced: Callable[[DataFrame], DataFrame],
-                merged: dict[str, Column], buckets: int) -> Callable[[DataFrame, int], None]:
-    """A batch writer that merges the reduced batch into the keyed table at `path`.
-
-    `reduced` gives one row per key of a batch, `merged` says how two rows of a
-    key become one. At most `buckets` numbers reach the driver.
-    """
+def _keep(stream: DataFrame, table: KeyedTable, reduced: Callable[[DataFrame], DataFrame], checkpoint: str,
+          available_now: bool):
+    """Merge the reduced form of every batch into a keyed table."""
+    return _run(stream.writeStream.foreachBatch(lambda batch, number: table.merge(reduced(batch), number)),
+                checkpoint, available_now)
 
-    def write_batch(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        bucket = F.pmod(F.xxhash64(*keys), F.lit(buckets)).cast("int")
-        change = reduced(batch).withColumn("bucket", bucket).persist()
-        touched = {r[0] for r in change.select("bucket").distinct().collect()}
-        stored = _stored(spark, path)
-        if stored is not None:
-            last = stored.where(F.col("bucket").isin(*touched)).groupBy("bucket").agg(F.max("batch_id")).collect()
-            touched -= {r[0] for r in last if r[1] >= batch_id}
-        table = change.where(F.col("bucket").isin(*touched))
-        if stored is not None:
-            table = table.unionByName(stored.where(F.col("bucket").isin(*touched)).drop("batch_id"))
-        (table.groupBy("bucket", *keys).agg(*[how.alias(name) for name, how in merged.items()])
-         .withColumn("batch_id", F.lit(batch_id)).hint("rebalance", "bucket")
-         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("bucket").parquet(path))
-        change.unpersist()
 
-    return write_batch
+def outcome_table(spark: SparkSession, path: str) -> KeyedTable:
+    """The earliest death date per patient."""
+    return KeyedTable(spark, path, ["patient_id"], {"death_date": F.min("death_date")})
 
 
-def upsert_outcomes(deaths: DataFrame, table_path: str, checkpoint: str, available_now: bool = True,
-                    buckets: int = 16):
+def upsert_outcomes(deaths: DataFrame, table_path: str, checkpoint: str, available_now: bool = True):
     """Keep the earliest death date per patient as records stream in."""
 
-    def earliest(batch: DataFrame) -> DataFrame:
+    def usable(batch: DataFrame) -> DataFrame:
         return (batch.where(F.col("death_date").isNotNull() & F.col("patient_id").isNotNull())
-                .groupBy("patient_id").agg(F.min("death_date").alias("death_date")))
+                .select("patient_id", "death_date"))
 
-    writer = _merge_into(table_path, ["patient_id"], earliest, {"death_date": F.min("death_date")}, buckets)
-    return _run(deaths.writeStream.foreachBatch(writer), checkpoint, available_now)
+    return _keep(deaths, outcome_table(deaths.sparkSession, table_path), usable, checkpoint, available_now)
 
 
 def read_outcomes(spark: SparkSession, table_path: str) -> DataFrame:
-    return spark.read.parquet(table_path).select("patient_id", "death_date", F.lit(1).alias("label"))
+    return outcome_table(spark, table_path).read().withColumn("label", F.lit(1))
 
 
-def counts_writer(table_path: str, buckets: int = 16) -> Callable[[DataFrame, int], None]:
-    """Adds a batch of events to the table of counts per (patient, event id)."""
+def count_table(spark: SparkSession, path: str) -> KeyedTable:
+    """Rows, rows with a value and the latest event date per (patient, event id)."""
+    return KeyedTable(spark, path, ["patient_id", "event_id"], {
+        "event_count": F.sum("event_count"), "value_count": F.sum("value_count"),
+        "last_event_date": F.max("last_event_date")})
 
-    def counted(batch: DataFrame) -> DataFrame:
-        return batch.groupBy("patient_id", "event_id").agg(
-            F.count(F.lit(1)).alias("event_count"), F.count("value").alias("value_count"),
-            F.max("event_date").alias("last_event_date"))
 
-    merged = {"event_count": F.sum("event_count"), "value_count": F.sum("value_count"),
-              "last_event_date": F.max("last_event_date")}
-    return _merge_into(table_path, ["patient_id", "event_id"], counted, merged, buckets)
+def counted(batch: DataFrame) -> DataFrame:
+    """Events as rows of the count table."""
+    return batch.select("patient_id", "event_id", F.lit(1).cast("long").alias("event_count"),
+                        F.col("value").isNotNull().cast("long").alias("value_count"),
+                        F.col("event_date").alias("last_event_date"))
 
 
-def incremental_counts(events: DataFrame, table_path: str, checkpoint: str, available_now: bool = True,
-                       buckets: int = 16):
+def incremental_counts(events: DataFrame, table_path: str, checkpoint: str, available_now: bool = True):
     """Per (patient, event id): rows, rows with a value, and the latest event date."""
-    return _run(events.writeStream.foreachBatch(counts_writer(table_path, buckets)), checkpoint, available_now)
+    return _keep(events, count_table(events.sparkSession, table_path), counted, checkpoint, available_now)
 
 
 def read_counts(spark: SparkSession, table_path: str) -> DataFrame:
-    return spark.read.parquet(table_path).select(
-        "patient_id", "event_id", "event_count", "value_count", "last_event_date")
+    return count_table(spark, table_path).read()
+
+
+def abnormal_day_table(spark: SparkSession, path: str) -> KeyedTable:
+    """The earliest time and the highest value per member, test and day with an abnormal result.
+
+    A result that arrives late may become the first one or confirm it, so every such day is kept.
+    """
+    return KeyedTable(spark, path, ["member_id", "result_name", "day"],
+                      {"earliest": F.min("earliest"), "highest": F.max("highest")})
+
+
+def watch_abnormal_labs(labs: DataFrame, code_sets: DataFrame, table_path: str, checkpoint: str,
+                        available_now: bool = True):
+    """Keep the days with abnormal glucose or A1c results as lab results stream in."""
+
+    def abnormal_days(batch: DataFrame) -> DataFrame:
+        return abnormal_labs(clean_lab_results(batch), code_sets).select(
+            "member_id", "result_name", F.to_date("date_resulted").alias("day"),
+            F.col("date_resulted").alias("earliest"), F.col("value").alias("highest"))
+
+    return _keep(labs, abnormal_day_table(labs.sparkSession, table_path), abnormal_days, checkpoint, available_now)
+
+
+def read_watch_list(spark: SparkSession, table_path: str) -> DataFrame:
+    """First abnormal result, the first one of a later day, and the highest value, per member and test."""
+    own = Window.partitionBy("member_id", "result_name")  # one row per day
+    later = F.when(F.col("day") > F.to_date("first_abnormal"), F.col("earliest"))
+    return (abnormal_day_table(spark, table_path).read().withColumn("first_abnormal", F.min("earliest").over(own))
+            .groupBy("member_id", "result_name", "first_abnormal")
+            .agg(F.min(later).alias("confirmed_at"), F.max("highest").alias("highest_value")))

@@ -13,8 +13,9 @@ import hashlib
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cohortlens.plans.phenotype import RECORDS_CTE
 from cohortlens.session import work_path
-from cohortlens.sources.tables import SCHEMAS, table_path
+from cohortlens.sources.tables import SCHEMAS, load_table, table_path
 from cohortlens.streaming import jobs
 
 
@@ -55,6 +56,14 @@ def incremental_count_features_job(spark: SparkSession, data_dir: str) -> DataFr
     return jobs.read_counts(spark, f"{home}/table")
 
 
+def abnormal_lab_watch_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Members with abnormal glucose or A1c results, and when a later day confirmed them."""
+    home = _home(spark, "abnormal_labs", data_dir, "lab_results")
+    jobs.watch_abnormal_labs(_source(spark, data_dir, "lab_results"), load_table(spark, data_dir, "code_sets"),
+                             f"{home}/table", f"{home}/checkpoint")
+    return jobs.read_watch_list(spark, f"{home}/table")
+
+
 INGESTED_EVENTS_SQL = r"""
 SELECT DISTINCT * FROM clinical_events
 WHERE patient_id IS NOT NULL AND event_id IS NOT NULL AND event_date IS NOT NULL
@@ -68,3 +77,14 @@ INCREMENTAL_COUNTS_SQL = """
 SELECT patient_id, event_id, count(*) AS event_count, count(value) AS value_count,
        max(event_date) AS last_event_date
 FROM clinical_events GROUP BY patient_id, event_id"""
+
+ABNORMAL_LAB_WATCH_SQL = "WITH " + RECORDS_CTE + """,
+found AS (SELECT l.member_id, l.result_name, l.date_resulted, l.value,
+                 min(l.date_resulted) OVER (PARTITION BY l.member_id, l.result_name) AS first_abnormal
+          FROM labs l JOIN (SELECT code, min(threshold) AS threshold FROM code_sets
+                            WHERE set_name = 'abnormal_lab' GROUP BY code) s ON l.result_name = s.code
+          WHERE l.value >= s.threshold)
+SELECT member_id, result_name, first_abnormal,
+       min(date_resulted) FILTER (WHERE CAST(date_resulted AS DATE) > CAST(first_abnormal AS DATE)) AS confirmed_at,
+       max(value) AS highest_value
+FROM found GROUP BY member_id, result_name, first_abnormal"""

@@ -6,6 +6,7 @@ Predictions and patients built inside these tests are made up for them.
 from __future__ import annotations
 
 import math
+from datetime import date, timedelta
 
 import pytest
 
@@ -53,3 +54,32 @@ def test_risk_bands(spark, total):
         assert (band.patients, band.deaths) == (size, sum(r[1] for r in part))
         assert math.isclose(band.mean_score, sum(r[2] for r in part) / size, abs_tol=1e-12)
         assert math.isclose(band.captured, seen / sum(r[1] for r in rows))
+
+
+def test_risk_model_learns_from_the_past_only(spark, small_dir):
+    rows = outcomes.monthly_risk_cohort_job(spark, small_dir).toPandas()
+    months = sorted(rows.landmark_date.unique())[-12:]
+    schema = ("patient_id long, landmark_date date, event_count long, distinct_events long, days_since_last double, "
+              "label int")
+
+    def report(table):
+        found = outcomes.risk_model_over_time(spark.createDataFrame(table, schema)).collect()
+        return {r.landmark_date: r for r in found}
+
+    plain = report(rows)
+    assert sorted(plain) == months
+    for month, r in plain.items():
+        own = rows[rows.landmark_date == month]
+        assert (r.patients, r.deaths) == (len(own), own.label.sum()) and 0 <= r.mean_score <= 1
+        assert (r.auc is None) == (own.label.nunique() < 2) and 0 <= (r.auc or 0) <= 1
+    late = [a >= months[0] - timedelta(days=30) for a in rows.landmark_date]
+    changed = report(rows.assign(label=rows.label.where([not x for x in late], 1 - rows.label)))
+    assert all(changed[m].mean_score == plain[m].mean_score for m in months)
+
+
+def test_risk_model_without_a_past(spark):
+    schema = "patient_id long, landmark_date date, event_count long, distinct_events long, days_since_last int, label int"
+    rows = [(1, date(2020, 1, 1), 0, 0, None, 1), (2, date(2020, 1, 1), 3, 2, 5, 0)]
+    found = outcomes.risk_model_over_time(spark.createDataFrame(rows, schema)).collect()
+    assert [tuple(r) for r in found] == [(date(2020, 1, 1), 2, 1, 0.5, 0.5)]
+    assert outcomes.risk_model_over_time(spark.createDataFrame([], schema)).collect() == []

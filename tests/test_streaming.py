@@ -8,6 +8,7 @@ from __future__ import annotations
 import os
 
 import pyarrow.parquet as pq
+import pytest
 
 from cohortlens.sources.tables import SCHEMAS
 from cohortlens.streaming import jobs, queries
@@ -75,21 +76,67 @@ def test_counts_and_outcomes_incremental(spark, medium_dir, tmp_path):
         run(stream(), f"{home}/table", f"{home}/ck")
         want = sql_rows(medium_dir, sql)
         assert_same_rows(rows_of(read(spark, f"{home}/table")), want, rel=0)
-        assert spark.read.parquet(f"{home}/table").count() == len(want)
 
 
-def test_batch_replay_and_untouched_buckets(spark, tmp_path):
+SCHEMA = "patient_id long, event_id string, event_date date, value double"
+
+
+def counts_of(spark, path):
+    return {r.patient_id: r.event_count for r in jobs.read_counts(spark, path).collect()}
+
+
+def test_replayed_batch_counts_once(spark, tmp_path):
     path = str(tmp_path / "counts")
-    writer = jobs.counts_writer(path, buckets=8)
-    schema = "patient_id long, event_id string, event_date date, value double"
     rows = [(i, "LAB1", None, 1.0) for i in range(40)]
-    writer(spark.createDataFrame(rows, schema), 0)
-    writer(spark.createDataFrame(rows[:1], schema), 1)
-    writer(spark.createDataFrame(rows[:1], schema), 1)
-    got = {r.patient_id: r.event_count for r in jobs.read_counts(spark, path).collect()}
-    assert got == {i: 2 if i == 0 else 1 for i in range(40)}
-    stored = spark.read.parquet(path).select("bucket", "batch_id").distinct().collect()
-    assert sorted(r.batch_id for r in stored).count(1) == 1 and len(stored) == 8
+    for number, some in ((0, rows), (1, rows[:1]), (1, rows[:1])):
+        jobs.count_table(spark, path).merge(jobs.counted(spark.createDataFrame(some, SCHEMA)), number)
+    assert counts_of(spark, path) == {i: 2 if i == 0 else 1 for i in range(40)}
+
+
+def test_stop_before_the_log_entry_loses_nothing(spark, tmp_path, monkeypatch):
+    table = jobs.count_table(spark, str(tmp_path / "counts"))
+    batch = jobs.counted(spark.createDataFrame([(1, "LAB1", None, 1.0)], SCHEMA))
+    table.merge(batch, 0)
+
+    def stop(*entry):
+        raise InterruptedError
+
+    monkeypatch.setattr(table, "commit", stop)
+    with pytest.raises(InterruptedError):
+        table.merge(batch, 1)
+    assert counts_of(spark, table.path) == {1: 1}
+    monkeypatch.undo()
+    table.merge(batch, 1)
+    assert counts_of(spark, table.path) == {1: 2}
+
+
+def test_runs_are_merged_by_size(spark, tmp_path):
+    table = jobs.count_table(spark, str(tmp_path / "counts"))
+    table.fan_in = 3
+    for number in range(10):
+        table.merge(jobs.counted(spark.createDataFrame([(7, "LAB1", None, 1.0), (number, "LAB2", None, None)], SCHEMA)), number)
+    _, runs = table.last_entry()
+    assert sorted(size for _, size in runs) == [0, 2]
+    merged = table.read_runs([path for path, size in runs if size == 2])
+    assert merged.count() == merged.select("patient_id", "event_id").distinct().count() == 10
+    rows = {(r.patient_id, r.event_id): (r.event_count, r.value_count) for r in table.read().collect()}
+    assert rows == {(7, "LAB1"): (10, 10)} | {(i, "LAB2"): (1, 0) for i in range(10)}
+
+
+@pytest.mark.parametrize("reverse", [False, True])
+def test_watch_list_in_any_arrival_order(spark, small_dir, tmp_path, reverse):
+    table = pq.read_table(os.path.join(small_dir, "lab_results.parquet")).sort_by(
+        [("date_resulted", "descending" if reverse else "ascending")])
+    step = -(-table.num_rows // 3)
+    codes = spark.read.parquet(os.path.join(small_dir, "code_sets.parquet"))
+    landing = tmp_path / "landing"
+    landing.mkdir()
+    for i in range(3):
+        pq.write_table(table.slice(i * step, step + 5), landing / f"part-{i}.parquet")  # some rows arrive twice
+        stream = jobs.read_stream(spark, str(landing), SCHEMAS["lab_results"])
+        jobs.watch_abnormal_labs(stream, codes, str(tmp_path / "table"), str(tmp_path / "checkpoint"))
+    got = rows_of(jobs.read_watch_list(spark, str(tmp_path / "table")))
+    assert_same_rows(got, sql_rows(small_dir, queries.ABNORMAL_LAB_WATCH_SQL), rel=0)
 
 
 def test_replaced_source_file(spark, small_dir, odd_dir, tmp_path):
@@ -103,7 +150,8 @@ def test_replaced_source_file(spark, small_dir, odd_dir, tmp_path):
 def test_query_functions_on_odd_rows(spark, odd_dir):
     for job, sql in ((queries.event_ingest_job, queries.INGESTED_EVENTS_SQL),
                      (queries.mortality_outcome_upsert_job, queries.OUTCOMES_SQL),
-                     (queries.incremental_count_features_job, queries.INCREMENTAL_COUNTS_SQL)):
+                     (queries.incremental_count_features_job, queries.INCREMENTAL_COUNTS_SQL),
+                     (queries.abnormal_lab_watch_job, queries.ABNORMAL_LAB_WATCH_SQL)):
         first = rows_of(job(spark, odd_dir))
         assert_same_rows(first, sql_rows(odd_dir, sql), rel=0)
         assert rows_of(job(spark, odd_dir)) == first
