@@ -26,7 +26,7 @@ from cohortlens.session import materialize
 EM_STEPS = 50
 RATIO_STEPS = 8  # steps of a ratio between two powers of two, when ratios are counted
 NOTHING = -(1 << 20)  # stands for a ratio of zero
-BLOCK_BYTES = 7 << 20
+BLOCK_BYTES = 4 << 20
 HASHED_WORDS = 100_000
 PART_BYTES = 32 << 20  # text for each part of the key range
 LEAST_PARTS = 128

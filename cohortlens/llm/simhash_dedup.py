@@ -1,16 +1,17 @@
 """Near-duplicate groups by 64-bit SimHash fingerprints, compared exactly in tiles.
 
 Texts with one fingerprint count as one node. Two fingerprints at most `radius` bits apart agree
-in at least one of `radius + 1` bit fields, so each field deals the nodes into groups, and only
-rows of a group are compared: by NumPy exclusive-or and bit counts over tiles sorted by population
+in at least one of `radius + 1` bit fields, in two of `radius + 2` fields, and so on. Every such choice
+of fields deals the nodes into groups, and only rows of a group are compared: by NumPy exclusive-or and bit counts over tiles sorted by population
 count, leaving out tile pairs whose population counts differ by more than the radius. A group
-above the tile size is split, and each pair of its parts is a task of its own.
+above the tile size is split, and each pair of its parts is a task of its own. More fields make longer
+keys, so groups stay small however many nodes there are.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from itertools import accumulate
+from itertools import accumulate, combinations
 
 import numpy as np
 import pandas as pd
@@ -90,7 +91,7 @@ def group_links(group: pd.DataFrame, radius: int) -> pd.DataFrame:
     """Links of one group, or between two parts of it, as one link from each node to its root."""
     prints = group["fingerprint"].to_numpy().view(np.uint64)
     order = np.argsort(np.bitwise_count(prints), kind="stable")
-    prints, nodes = prints[order], group["node"].to_numpy()[order]
+    prints, nodes = prints[order], group["fingerprint"].to_numpy()[order]
     part = group["part"].to_numpy()[order]
     rows = np.flatnonzero(part == group["low"].iloc[0])
     cols = np.flatnonzero(part == group["high"].iloc[0])
@@ -103,22 +104,37 @@ def group_links(group: pd.DataFrame, radius: int) -> pd.DataFrame:
     return pd.DataFrame({"a": nodes[root < nodes], "b": root[root < nodes]})
 
 
-def fingerprint_links(nodes: DataFrame, radius: int = RADIUS) -> DataFrame:
-    """Links (a, b), a > b, that connect all nodes (node, fingerprint) within `radius` bits."""
-    bits = 64 // (radius + 1)
-    total = nodes.count()
-    fields = 1 << min(bits, max(0, (total // GROUP_ROWS).bit_length()))
-    keyed = nodes.select("node", "fingerprint", F.posexplode(F.array(*[
-        F.shiftrightunsigned("fingerprint", k * bits).bitwiseAND(F.lit(fields - 1)).cast("int")
-        for k in range(radius + 1)])).alias("field", "value"))
-    # At most (radius + 1) * 2**bits rows, whatever the input.
-    sizes = keyed.groupBy("field", "value").agg(
-        F.ceil(F.count("*") / F.lit(GROUP_ROWS)).cast("int").alias("parts"))
-    dealt = (keyed.join(F.broadcast(sizes), ["field", "value"])
+def agreeing_bits(radius: int, bits: int) -> list[int]:
+    """Masks of at least `bits` bits; fingerprints within the radius are equal under one of them.
+
+    Up to three fields go together, which gives 27 bits for a radius of 4.
+    """
+    for together in (1, 2, 3):
+        fields = radius + together
+        width = 64 // fields
+        if bits <= together * width:
+            break
+    used = min(width, -(-bits // together))
+    return sorted({sum(((1 << used) - 1) << (f * width) for f in chosen) for chosen in combinations(range(fields), together)})
+
+
+def fingerprint_links(prints: DataFrame, radius: int = RADIUS, bits: int | None = None) -> DataFrame:
+    """Links (a, b), a > b, that connect all distinct fingerprints within `radius` bits.
+
+    By default the keys have so many `bits` that an average group has at most GROUP_ROWS rows.
+    """
+    if bits is None:
+        bits = (prints.count() // GROUP_ROWS).bit_length()
+    masks = [m - (1 << 64) if m >> 63 else m for m in agreeing_bits(radius, bits)]
+    keyed = prints.select("fingerprint", F.posexplode(F.array(*[
+        F.col("fingerprint").bitwiseAND(F.lit(m).cast("long")) for m in masks])).alias("field", "value"))
+    large = (keyed.groupBy("field", "value").agg(F.ceil(F.count("*") / F.lit(GROUP_ROWS)).cast("int").alias("parts"))
+             .where("parts > 1"))
+    dealt = (keyed.join(large, ["field", "value"], "left").withColumn("parts", F.coalesce("parts", F.lit(1)))
              .withColumn("part", F.pmod(F.xxhash64("fingerprint"), F.col("parts")).cast("int"))
              .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
              .withColumn("low", F.least("part", "other")).withColumn("high", F.greatest("part", "other")))
-    return (dealt.select("field", "value", "low", "high", "part", "node", "fingerprint")
+    return (dealt.select("field", "value", "low", "high", "part", "fingerprint")
             .groupBy("field", "value", "low", "high")
             .applyInPandas(lambda group: group_links(group, radius), "a long, b long"))
 
@@ -129,16 +145,19 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = SHINGLE_WORDS,
 
     Documents link if their fingerprints differ in at most `radius` bits; component_id is the
     smallest doc_id that links reach. Null and word-free texts have fingerprint 0 and link like
-    others. Rows without doc_id keep their fingerprint and get the component of the others with it,
-    if any. A repeated row comes back as often as it is there. Other columns are ignored.
+    others, and so do rows without doc_id; a group in which no row has one has no component_id.
+    A repeated row comes back as often as it is there. Other columns are ignored.
     """
     prints = materialize(fingerprints(docs, shingle_words), "simhash_fingerprints")
-    nodes = materialize(prints.where("doc_id is not null").groupBy("fingerprint")
-                        .agg(F.min("doc_id").alias("node")), "simhash_nodes")
-    links = connected_components(fingerprint_links(nodes, radius))
-    component = (nodes.join(links, "node", "left")
-                 .select("fingerprint", F.coalesce("component", "node").alias("component_id")))
-    return (prints.join(component, "fingerprint", "left")
+    nodes = materialize(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("least")), "simhash_nodes")
+    links = connected_components(fingerprint_links(nodes.select("fingerprint"), radius))
+    linked = (nodes.join(links.withColumnRenamed("node", "fingerprint"), "fingerprint")
+              .select("fingerprint", "component", "least"))
+    named = linked.groupBy("component").agg(F.min("least").alias("component_id"))
+    component = linked.join(named, "component").select("fingerprint", "component_id")
+    whole = (nodes.join(component, "fingerprint", "left")
+             .select("fingerprint", F.coalesce("component_id", "least").alias("component_id")))
+    return (prints.join(whole, "fingerprint")
             .select("doc_id", F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint"),
                     "component_id"))
 

@@ -147,10 +147,13 @@ def score_documents(docs: DataFrame, labels: DataFrame, held_out: str, max_label
     rows = materialize(with_features(labelled.withColumn("lexicon", F.col("half")), crossed)
                        .select("toxic", "calibrate", vector_to_array("features").alias("values")), "toxicity_features")
     rows = rows.select("toxic", "calibrate", array_to_vector("values").alias("features")).coalesce(4)
-    trees = GBTClassifier(labelCol="toxic", maxIter=20, maxDepth=3, stepSize=0.3, seed=1).fit(rows.where("not calibrate"))
+    # Of very few rows, all may fall into one part; it then serves both purposes.
+    one_part = rows.select("calibrate").distinct().count() < 2
+    learning, calibrating = (rows, rows) if one_part else (rows.where("not calibrate"), rows.where("calibrate"))
+    trees = GBTClassifier(labelCol="toxic", maxIter=20, maxDepth=3, stepSize=0.3, seed=1).fit(learning)
     chance = vector_to_array("probability")[1].alias("chance")
     curve = IsotonicRegression(labelCol="toxic", featuresCol="chance", predictionCol="score").fit(
-        trees.transform(rows.where("calibrate")).select("toxic", chance))
+        trees.transform(calibrating).select("toxic", chance))
     scored = trees.transform(with_features(texts.withColumn("lexicon", F.lit(0)), [whole]))
     return (curve.transform(scored.select("doc_id", "held_out", chance))
             .select("doc_id", "held_out", "score", (F.col("score") >= 0.5).cast("int").alias("predicted")))

@@ -54,21 +54,33 @@ def test_groups_equal_all_pairs_version(documents, monkeypatch, group_rows):
     assert len(got) == len(texts)
 
 
-def test_links_within_radius_of_close_fingerprints(spark):
+@pytest.mark.parametrize("bits", [0, 12, 20, 27])
+def test_links_within_radius_of_close_fingerprints(spark, bits):
     rng = random.Random(3)
     prints = {0}
     for _ in range(200):
-        prints.add(rng.choice(sorted(prints)) ^ (1 << rng.randrange(63)) ^ (1 << rng.randrange(63)))
-        prints.add(rng.getrandbits(63))
+        near = rng.choice(sorted(prints))
+        for bit in rng.sample(range(63), 4):
+            near ^= 1 << bit
+        prints |= {near, rng.getrandbits(63)}
     nodes = sorted(prints)
-    table = spark.createDataFrame(list(enumerate(nodes)), "node long, fingerprint long")
-    links = simhash_dedup.connected_components(simhash_dedup.fingerprint_links(table, 2))
+    table = spark.createDataFrame([(n,) for n in nodes], "fingerprint long")
+    links = simhash_dedup.connected_components(simhash_dedup.fingerprint_links(table, 4, bits))
     got = {r.node: r.component for r in links.collect()}
-    group = list(range(len(nodes)))
-    for _ in nodes:
-        for i, a in enumerate(nodes):
-            group[i] = min(group[j] for j, b in enumerate(nodes) if (a ^ b).bit_count() <= 2)
-    assert {i: got.get(i, i) for i in range(len(nodes))} == dict(enumerate(group))
+    near = {a: [b for b in nodes if (a ^ b).bit_count() <= 4] for a in nodes}
+    group = {n: n for n in nodes}
+    while any(group[n] != (group := group | {n: min(group[b] for b in near[n])})[n] for n in nodes):
+        pass
+    assert {n: got.get(n, n) for n in nodes} == group
+
+
+def test_rows_without_id_link_others(spark, documents, monkeypatch):
+    prints = [(5, 0), (None, 0x0F), (2, 0xFF), (None, 0xFF << 40), (None, 0x1FE << 40)]
+    monkeypatch.setattr(simhash_dedup, "fingerprints",
+                        lambda *_: spark.createDataFrame(prints, "doc_id long, fingerprint long"))
+    got = near_duplicate_groups(documents([])).collect()
+    assert {(r.fingerprint[-2:], r.component_id) for r in got if r.fingerprint < "00001"} == {("00", 2), ("0f", 2), ("ff", 2)}
+    assert [r.component_id for r in got if r.fingerprint > "00001"] == [None, None]
 
 
 def test_repeated_rows_missing_ids_and_no_rows(documents):

@@ -20,3 +20,11 @@ def test_held_out_accuracy_and_odd_rows(spark, documents):
     assert sum(got[i].predicted == (i % 4 == 0) for i in held) >= 0.95 * len(held)
     unlabelled = score_documents(documents(["a"]), labels.where("false"), "false").collect()
     assert [(r.score, r.predicted) for r in unlabelled] == [(0.0, 0)]
+
+
+def test_two_labelled_rows(spark, documents):
+    docs = documents(["nice day", "vile grobnik"] * 12 + ["other"])
+    for toxic in range(1, 13, 2):
+        labels = spark.createDataFrame([(toxic - 1, 0), (toxic, 1)], "doc_id long, toxic int")
+        rows = score_documents(docs, labels, "false").collect()
+        assert len(rows) == 25 and all(0 <= r.score <= 1 for r in rows)
