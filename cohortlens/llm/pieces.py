@@ -2,8 +2,13 @@
 
 Distinct words of equal length advance together: the hashes of all their substrings probe the sorted
 piece keys, and one vectorised maximum per byte position stores the length of the best last piece.
-Spaces belong to the piece that follows them, and bytes outside all pieces have pieces of their own,
-so the ids give back every text byte for byte.
+Spaces belong to the piece that follows them, and a text starts as if after a space, so that its first
+word gets the same pieces as any other. Bytes outside all pieces have pieces of their own, so the ids
+give back every text byte for byte.
+
+Scripts without spaces are cut where no piece reaches across, which changes no best path. A run in
+which pieces overlap everywhere, such as one letter a million times, is searched byte by byte in
+windows: memory stays small, but it takes some 10 seconds a megabyte.
 """
 
 from __future__ import annotations
@@ -22,6 +27,8 @@ from cohortlens.llm.vocabulary import WORD_MARK, Vocabulary, read_vocabulary
 SPACE = 0x20
 CELLS = 1 << 21  # piece scores held at once: words x length x piece length
 FILTER_BITS = 20
+LONG_WORD = 64  # longer ones are cut further where possible
+WINDOW = 1 << 14  # bytes of a word whose piece scores are held at once
 
 
 class Encoder:
@@ -68,26 +75,32 @@ class Encoder:
         """Piece ids of equally long words (a row of bytes each) and the number of ids per word."""
         count, size = words.shape
         width = min(self.longest, size)
+        rows = np.arange(count)
         up, down = powers(max(1 << 20, 1 << size.bit_length()))
         sums = np.zeros((count, size + 1), np.uint64)
         np.cumsum((words.astype(np.uint64) + np.uint64(1)) * up[:size], axis=1, out=sums[:, 1:])
-        # score[e, w, j]: the piece that ends after byte e and is width - j bytes long.
-        score = np.full((size, count, width), -np.inf, np.float32)
-        score[:, :, width - 1] = self.byte_score
-        for length in range(1, width + 1):
-            keys = (sums[:, length:] - sums[:, :-length]) * down[:size - length + 1]
-            at, place = self.find(keys.ravel())
-            word, start = np.divmod(at, size - length + 1)
-            score[start + length - 1, word, width - length] = self.scores[place]
-        best = np.full((count, width + size), -np.inf, np.float32)
-        best[:, width - 1] = 0
-        back = np.zeros((count, size), np.int64)
-        rows = np.arange(count)
-        for end in range(size):
-            total = best[:, end:end + width] + score[end]
-            choice = total.argmax(axis=1)
-            best[:, end + width] = total[rows, choice]
-            back[:, end] = width - choice
+        back = np.zeros((count, size), np.int32)
+        best = np.full((count, width), -np.inf, np.float32)
+        best[:, -1] = 0
+        for begin in range(0, size, WINDOW):
+            stop = min(size, begin + WINDOW)
+            # score[e, w, j]: the piece that ends after byte begin + e and is width - j bytes long.
+            score = np.full((stop - begin, count, width), -np.inf, np.float32)
+            score[:, :, width - 1] = self.byte_score
+            for length in range(1, min(width, stop) + 1):
+                low = max(0, begin + 1 - length)
+                high = stop + 1 - length
+                at, place = self.find(((sums[:, low + length:stop + 1] - sums[:, low:high]) * down[low:high]).ravel())
+                word, start = np.divmod(at, high - low)
+                score[low + start + length - 1 - begin, word, width - length] = self.scores[place]
+            # Sums start anew in every window, so that they stay exact in long words.
+            best = np.concatenate([best[:, -width:] - best[:, -1:],
+                                   np.full((count, stop - begin), -np.inf, np.float32)], axis=1)
+            for end in range(stop - begin):
+                total = best[:, end:end + width] + score[end]
+                choice = total.argmax(axis=1)
+                best[:, end + width] = total[rows, choice]
+                back[:, begin + end] = width - choice
         last = np.zeros((count, size), dtype=bool)
         at = np.full(count, size - 1)
         while len(rows):
@@ -101,13 +114,31 @@ class Encoder:
         ids[found] = self.ids[place]
         return ids, np.bincount(word, minlength=count)
 
+    def fixed_cuts(self, word: np.ndarray) -> np.ndarray:
+        """Positions inside a word that no piece reaches across; every segmentation cuts there."""
+        up, down = powers(max(1 << 20, 1 << len(word).bit_length()))
+        sums = np.zeros(len(word) + 1, np.uint64)
+        np.cumsum((word.astype(np.uint64) + np.uint64(1)) * up[:len(word)], out=sums[1:])
+        edges = np.zeros(len(word) + 1, np.int32)
+        for length in range(2, min(self.longest, len(word)) + 1):
+            start, _ = self.find((sums[length:] - sums[:-length]) * down[:len(word) - length + 1])
+            edges[start + 1] += 1
+            edges[start + length] -= 1
+        return np.flatnonzero(np.cumsum(edges)[1:-1] == 0) + 1
+
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """Piece ids of all texts in order, and the number of ids per text."""
+        """Piece ids of all texts in order, and the number of ids per text; empty texts have none."""
         data, offsets = flat_bytes(texts)
+        filled = np.diff(offsets) > 0
+        data = np.insert(data, offsets[:-1][filled], SPACE)
+        offsets = offsets + np.concatenate([[0], np.cumsum(filled)])
         first = np.zeros(len(data) + 1, dtype=bool)
         first[1:-1] = (data[1:] == SPACE) & (data[:-1] != SPACE)
         first[offsets] = True
         cuts = np.flatnonzero(first)
+        for i in np.flatnonzero(np.diff(cuts) > LONG_WORD):
+            first[cuts[i] + self.fixed_cuts(data[cuts[i]:cuts[i + 1]])] = True
+        cuts = np.flatnonzero(first)
         starts, ends = cuts[:-1], cuts[1:]
         _, at, inverse = np.unique(span_hashes(data, starts, ends), return_index=True, return_inverse=True)
         sizes = (ends - starts)[at]
@@ -128,10 +159,14 @@ class Encoder:
         return flat, np.diff(ends_of[np.searchsorted(starts, offsets)])
 
     def decode(self, ids: np.ndarray, counts: np.ndarray) -> pa.Array:
-        """Texts of id sequences."""
+        """Texts of id sequences, without the space that encoding puts before each."""
         sizes = self.piece_sizes[ids]
         data = self.piece_bytes[expand(self.piece_starts[ids], sizes)[1]]
         ends = np.concatenate([[0], np.cumsum(sizes)])[np.concatenate([[0], np.cumsum(counts)])]
+        marked = np.diff(ends) > 0
+        marked[marked] = data[ends[:-1][marked]] == SPACE
+        data = np.delete(data, ends[:-1][marked])
+        ends = ends - np.concatenate([[0], np.cumsum(marked)])
         return pa.Array.from_buffers(pa.large_string(), len(counts),
                                      [None, pa.py_buffer(ends.astype(np.int64)), pa.py_buffer(data)])
 
