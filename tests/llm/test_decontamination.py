@@ -55,9 +55,21 @@ def test_matches_equal_plain_scan(spark, documents):
             at = rng.randrange(len(text))
             text[at:at] = own[rng.randrange(3):]
         texts.append(rng.choice([" ", ", ", "\n"]).join(text))
-    got = find_contamination(documents(texts).withColumnRenamed("lang", "n_hit"),
-                             spark.createDataFrame(items, "item_id long, text string")).collect()
-    assert {tuple(r)[:6] for r in got} == plain_matches(list(enumerate(texts)), items)
+    texts += texts[:12] + ["lamp " * 60_000 + items[1][1]]
+    docs = documents(texts).withColumnRenamed("lang", "n_hit")
+    benchmark = spark.createDataFrame(items, "item_id long, text string")
+    got = sorted(find_contamination(docs, benchmark).collect(), key=lambda r: r.doc_id)
+    short = list(enumerate(texts))[:-1]
+    assert {tuple(r)[:6] for r in got if r.doc_id < len(short)} == plain_matches(short, items)
+    assert got[-1].n_words == 60_012 and got[-1].n_hit >= 12
+    for r in got[:-1]:
+        found = words(texts[r.doc_id])
+        assert len({i for s in r.phrases for i in range(s.start, s.end)}) == r.n_hit
+        for s in r.phrases:
+            passage = " ".join(found[s.start:s.start + 10])
+            assert any(passage[:len(p)] in p for i, t in items if str(i) == s.item_id for p in [" ".join(words(t))])
+    in_parts = find_contamination(docs, benchmark, part_bytes=100).collect()
+    assert {tuple(r)[:7] for r in in_parts} == {tuple(r)[:7] for r in got} and len(in_parts) == len(got)
 
 
 def test_close_terms_count_as_near(spark, documents):
