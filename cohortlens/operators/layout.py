@@ -1,8 +1,20 @@
-"""Physical layout helpers for repeatable iterative fits."""
+"""Rows and vectors in the form that model fits read."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.ml.linalg import VectorUDT
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+_VECTOR = T.StructType([T.StructField("v", VectorUDT())])
+
+
+def sparse_vector(size: Column, indices: Column, values: Column) -> Column:
+    """An MLlib sparse vector from its parts, without a Python UDF."""
+    parts = F.struct(F.lit(0).cast("tinyint").alias("type"), size.alias("size"), indices.alias("indices"),
+                     values.alias("values"))
+    return F.from_json(F.to_json(F.struct(parts.alias("v"))), _VECTOR)["v"]
 
 
 def canonical(df: DataFrame, key: str, partitions: int | None = None) -> DataFrame:

@@ -28,22 +28,16 @@ from pyspark.ml.classification import (
     LogisticRegression,
 )
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cohortlens.functions.hashing import seeded_hash
-
-VECTOR_SCHEMA = T.StructType([T.StructField("v", VectorUDT())])
-
+from cohortlens.operators.layout import sparse_vector
 
 def to_vectors(rows: DataFrame, width: int, features: str = "features", out: str = "vec") -> DataFrame:
     """Add an MLlib sparse vector of ``width`` built from (index, value) pairs."""
-    struct = F.struct(F.lit(0).cast("tinyint").alias("type"), F.lit(width).alias("size"),
-                      F.transform(features, lambda f: f["index"]).alias("indices"),
-                      F.transform(features, lambda f: f["value"]).alias("values"))
-    return rows.withColumn(out, F.from_json(F.to_json(F.struct(struct.alias("v"))), VECTOR_SCHEMA)["v"])
+    return rows.withColumn(out, sparse_vector(F.lit(width), F.col(f"{features}.index"), F.col(f"{features}.value")))
 
 
 def l2_reg_param(c: float, n: int) -> float:
@@ -74,8 +68,8 @@ def gradient_boosting(trees: int = 100, learning_rate: float = 0.1, max_depth: i
 
 
 def predictions(model, rows: DataFrame, key: str = "patient_id", label: str = "label",
-                kind: str = "probability") -> DataFrame:
-    """(key, label, score, prediction): class-1 probability, or the signed margin for SVMs."""
+                kind: str = "probability", keep: tuple[str, ...] = ()) -> DataFrame:
+    """(key, label, score, prediction, *keep): class-1 probability, or the signed margin for SVMs."""
     scored = model.transform(rows)
     if kind == "margin":
         score = vector_to_array("rawPrediction")[1]
@@ -84,7 +78,7 @@ def predictions(model, rows: DataFrame, key: str = "patient_id", label: str = "l
         score = vector_to_array("probability")[1]
         pred = (score > 0.5).cast("int")
     return scored.select(key, F.col(label).cast("int").alias("label"), score.alias("score"),
-                         pred.alias("prediction"))
+                         pred.alias("prediction"), *keep)
 
 
 # ---------------------------------------------------------------- one-pass SGD
@@ -202,16 +196,15 @@ def kernel_features(rows: DataFrame, landmarks: np.ndarray, projection: np.ndarr
             for start in range(0, len(pdf), chunk_rows):
                 part = pdf.iloc[start:start + chunk_rows]
                 x = np.zeros((len(part), width))
-                for r, feats in enumerate(part[features]):
-                    for f in feats:
-                        x[r, f["index"]] = f["value"]
+                row = np.repeat(np.arange(len(part)), part["_index"].map(len))
+                x[row, np.concatenate(part["_index"].tolist())] = np.concatenate(part["_value"].tolist())
                 phi = kernel_matrix(x, landmarks, kernel, gamma, land_sq) @ projection
                 out = part[list(keep)].copy()
                 out["phi"] = list(phi)
                 yield out
 
-    return rows.select(*keep, features).mapInPandas(run, schema).withColumn(
-        "phi_vec", array_to_vector("phi"))
+    arrays = [F.col(f"{features}.{name}").alias(f"_{name}") for name in ("index", "value")]
+    return rows.select(*keep, *arrays).mapInPandas(run, schema).withColumn("phi_vec", array_to_vector("phi"))
 
 
 def kernel_matrix(x, land, kernel, gamma, land_sq=None):

@@ -143,8 +143,8 @@ def classifier_benchmark_job(spark: SparkSession, data_dir: str) -> DataFrame:
     frames = []
     for name, (est, kind) in fitted.items():
         model = est.fit(inputs.train)
-        frames.append(models.predictions(model, inputs.rows, kind=kind).join(
-            inputs.rows.select("patient_id", "split"), "patient_id").withColumn("model", F.lit(name)))
+        frames.append(models.predictions(model, inputs.rows, kind=kind, keep=("split",))
+                      .withColumn("model", F.lit(name)))
     allp = frames[0].unionByName(frames[1]).unionByName(frames[2])
     m = evaluation.hard_metrics(allp, group_by=("model", "split"))
     return m.select("model", "split", "accuracy", F.coalesce("auc_hard", F.lit(0.0)).alias("auc_hard"),

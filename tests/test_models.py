@@ -8,6 +8,8 @@ from __future__ import annotations
 import math
 import random
 
+import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from cohortlens.operators import linear, models
@@ -98,3 +100,18 @@ def test_literal_update_matches_sequential_loop(spark):
         _rows(spark, data), eta=0.01, mu=0.001, update="literal").collect()}
     assert set(got) == {k for k, v in w.items() if v != 0}
     assert all(math.isclose(got[k], w[k], rel_tol=1e-9) for k in got)
+
+
+@pytest.mark.parametrize("kernel", ["linear", "rbf", "poly"])
+def test_kernel_features_equal_dense_products(spark, kernel):
+    rnd = random.Random(2)
+    data = [(pid, 0, [(i, rnd.random()) for i in sorted(rnd.sample(range(6), rnd.randrange(4)))]) for pid in range(30)]
+    land, projection = np.random.default_rng(0).random((5, 6)), np.eye(5)
+    rows = models.kernel_features(_rows(spark, data), land, projection, kernel, 0.5, 6, chunk_rows=7).collect()
+    assert len(rows) == len(data)
+    for row in rows:
+        x = np.zeros(6)
+        for i, v in data[row.patient_id][2]:
+            x[i] = v
+        want = {"linear": land @ x, "poly": (0.5 * (land @ x)) ** 3, "rbf": np.exp(-0.5 * ((land - x) ** 2).sum(axis=1))}
+        assert np.allclose(row.phi, want[kernel])

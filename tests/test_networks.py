@@ -47,3 +47,8 @@ def test_named_confusion_matrix(spark):
     assert tuple(got["c"]) == ("c", 1, 0.0, 0.0, 1.0)
     with pytest.raises(ValueError):
         evaluation.named_confusion_matrix(pred, "class", "predicted", ["a", "a", "c"], classes=3)
+
+
+def test_unknown_network_type_is_refused(spark, medium_dir):
+    with pytest.raises(ValueError, match="network must be"):
+        neural.seizure_network_training_job(spark, medium_dir, network="transformer")
