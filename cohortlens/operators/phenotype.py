@@ -15,7 +15,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cohortlens.operators.joins import broadcast_if_bounded
@@ -179,3 +179,22 @@ def drug_start_lab_change(labs: DataFrame, meds: DataFrame, code_sets: DataFrame
                         F.col("before.date_resulted").alias("before_time"), F.col("before.value").alias("before_value"),
                         F.col("after.date_resulted").alias("after_time"), F.col("after.value").alias("after_value"),
                         (F.col("after.value") - F.col("before.value")).alias("change"))
+
+
+def treatment_pathways(tagged: DataFrame, rules: DiabetesRules = RULES) -> DataFrame:
+    """Which diabetes drug follows which among type 2 cases, how often and how soon.
+
+    A drug counts once per member, from its first order. The last drug of a member is followed by ''.
+    """
+    drug = F.trim("match")
+    starts = (tagged.where(F.col("set_name").isin(*rules.med_sets) & (drug != ""))
+              .groupBy("member_id", drug.alias("drug")).agg(F.min("time").alias("start"))
+              .join(case_patients(member_flags(tagged, rules)), "member_id", "left_semi"))
+    # A member has at most one row per listed drug.
+    own = Window.partitionBy("member_id").orderBy("start", "drug")
+    steps = starts.select(F.row_number().over(own).alias("line"), "drug",
+                          F.coalesce(F.lead("drug").over(own), F.lit("")).alias("next_drug"),
+                          F.datediff(F.lead("start").over(own), "start").alias("days"))
+    pairs = steps.groupBy("line", "drug", "next_drug").agg(F.count("*").alias("members"), F.avg("days").alias("mean_days"))
+    here = F.sum("members").over(Window.partitionBy("line", "drug"))
+    return pairs.select("line", "drug", "next_drug", "members", (F.col("members") / here).alias("share"), "mean_days")

@@ -59,6 +59,33 @@ def disease_trajectories(categorised: DataFrame, admissions: DataFrame) -> DataF
                     (F.col("with_both") * F.lit(float(population)) / (F.col("n_earlier") * F.col("n_later"))).alias("lift")))
 
 
+def readmissions(categorised: DataFrame, admissions: DataFrame, days: int = 30) -> DataFrame:
+    """How often subjects come back within `days` times 24 hours, per main category of the earlier admission.
+
+    The next admission lies in the same stretch of `days` days or starts the following one, so a subject with
+    very many admissions is looked at in stretches.
+    """
+    admissions = admissions.distinct()
+    stretch = F.floor(F.datediff("admit_time", F.lit("1970-01-01")) / days)
+    times = admissions.select("subject_id", "admit_time", stretch.alias("stretch")).distinct()
+    following = times.groupBy("subject_id", (F.col("stretch") - 1).alias("stretch")).agg(
+        F.min("admit_time").alias("following"))
+    later = F.lead("admit_time").over(Window.partitionBy("subject_id", "stretch").orderBy("admit_time"))
+    limit = F.col("admit_time") + F.make_dt_interval(F.lit(days))
+    returned = (times.withColumn("later", later).join(following, ["subject_id", "stretch"], "left")
+                .select("subject_id", "admit_time",
+                        F.coalesce(F.coalesce("later", "following") <= limit, F.lit(False)).alias("returned")))
+    main = categorised.groupBy("hadm_id").agg(F.min(F.struct("seq_num", "row_id", "category")).alias("main"))
+    counts = (admissions.join(main, "hadm_id").join(returned, ["subject_id", "admit_time"])
+              .groupBy("main.category").agg(F.count("*").alias("admissions"), F.count_if("returned").alias("readmitted")))
+    # One row per category.
+    every = Window.partitionBy(F.lit(0))
+    rate = F.col("readmitted") / F.col("admissions")
+    overall = F.sum("readmitted").over(every) / F.sum("admissions").over(every)
+    return counts.select("category", "admissions", "readmitted", rate.alias("rate"),
+                         (rate / F.nullif(overall, F.lit(0.0))).alias("relative_rate"))
+
+
 def visit_codes(categorised: DataFrame, vocabulary: DataFrame) -> DataFrame:
     """Per admission, the vocabulary ids of its codes by (seq_num, row_id), repeats kept.
 

@@ -13,12 +13,13 @@ import math
 import numpy as np
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cohortlens.functions.hashing import seeded_hash
 from cohortlens.operators import evaluation, linear, models
 from cohortlens.operators import splits as sp
+from cohortlens.operators.joins import broadcast_if_bounded
 from cohortlens.operators.layout import canonical
 from cohortlens.plans import mortality
 from cohortlens.session import fresh_path, materialize
@@ -63,6 +64,25 @@ def logistic_regression_job(spark: SparkSession, data_dir: str, c: float = 1.0)
     return _fit_predict(inputs, models.logistic_regression(c, inputs.n_train()))
 
 
+def risk_explanations_job(spark: SparkSession, data_dir: str, c: float = 1.0) -> DataFrame:
+    """What each recorded event adds to the log odds of a held-out patient in the logistic regression.
+
+    The rows stay where they are: weights are broadcast, and a patient's features are ranked in place.
+    """
+    inputs = LabelledRows(spark, data_dir)
+    model = models.logistic_regression(c, inputs.n_train()).fit(inputs.train)
+    weights = spark.createDataFrame(enumerate(model.coefficients.toArray().tolist()), "idx int, weight double")
+    named = weights.join(load_table(spark, data_dir, "event_feature_map"), "idx")
+    scored = models.predictions(model, inputs.test, keep=("features",))
+    parts = (scored.select("patient_id", "score", F.explode("features").alias("f"))
+             .select("patient_id", "score", F.col("f.index").alias("idx"), F.col("f.value").alias("value"))
+             .join(broadcast_if_bounded(named), "idx")
+             .withColumn("contribution", F.col("weight") * F.col("value")))
+    own = Window.partitionBy("patient_id").orderBy(F.abs("contribution").desc(), "idx")
+    return parts.select("patient_id", "idx", "event_id", "value", "weight", "contribution",
+                        F.row_number().over(own).alias("rank"), "score")
+
+
 def linear_svm_job(spark: SparkSession, data_dir: str, c: float = 1.0) -> DataFrame:
     """Linear SVM (C = 1); score is the signed margin."""
     inputs = LabelledRows(spark, data_dir)

@@ -100,16 +100,21 @@ def max_normalize_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return features.max_normalize(counts, places=3, maxima=scale_table(counts))
 
 
-def count_pairs(events: DataFrame, deaths: DataFrame) -> DataFrame:
-    """Per patient, (index, value) pairs of the scaled count features (3 places, zeros dropped).
+def scaled_counts(events: DataFrame, deaths: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Per patient, (index, value) pairs of the scaled count features (3 places, zeros dropped), and their scales.
 
     The counts feed the vocabulary, the maxima and the pairs; writing them once
     keeps the event log from being windowed and aggregated three times.
     """
     anchors = cohort.index_dates(events, deaths)
     counts = materialize(features.count_features(cohort.observation_window(events, anchors)), "counts")
-    return features.sparse_features(features.max_normalize(
-        counts, places=3, drop_zeros=True, maxima=scale_table(counts, numbered=True)))
+    scales = scale_table(counts, numbered=True)
+    return features.sparse_features(features.max_normalize(counts, places=3, drop_zeros=True, maxima=scales)), scales
+
+
+def count_pairs(events: DataFrame, deaths: DataFrame) -> DataFrame:
+    """Per patient, (index, value) pairs of the scaled count features."""
+    return scaled_counts(events, deaths)[0]
 
 
 def sparse_features_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from cohortlens.operators import cohort
 from cohortlens.operators.evaluation import roc_auc
+from cohortlens.operators.matching import matched_controls
 from cohortlens.operators.ordinal import add_ordinal
 from cohortlens.plans import classifiers, mortality
 from cohortlens.plans.mortality import INDEX_DATES_CTE, death_records, event_log
@@ -192,6 +193,11 @@ def monthly_risk_cohort_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return monthly_risk_cohort(events, death_records(spark, data_dir))
 
 
+def matched_death_controls_job(spark: SparkSession, data_dir: str, controls: int = 4, seed: int = 0) -> DataFrame:
+    """Comparable patients, still alive at the time, for every deceased patient."""
+    return matched_controls(patient_spans(event_log(spark, data_dir), death_records(spark, data_dir)), controls, seed)
+
+
 def risk_band_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ten risk bands of the held-out patients of the logistic regression."""
     return risk_bands(classifiers.logistic_regression_job(spark, data_dir))
@@ -238,3 +244,13 @@ FROM months m LEFT JOIN clinical_events e
   ON e.patient_id = m.patient_id AND e.event_date < m.landmark_date AND e.recorded_at < m.landmark_date
      AND e.event_date >= m.landmark_date - 2000
 GROUP BY m.patient_id, m.landmark_date"""
+
+# Which of several equally near patients are drawn is up to the seed, so control_id is left out.
+MATCHED_GAPS_SQL = "WITH " + SPANS_CTE + """,
+people AS (SELECT patient_id, first_date, death_date, coalesce(death_date, last_date) AS end_date FROM spans),
+pairs AS (SELECT a.patient_id AS case_id, CAST(a.death_date - 30 AS DATE) AS index_date,
+                 CAST(abs(a.first_date - b.first_date) AS INTEGER) AS gap_days
+          FROM people a JOIN people b ON b.patient_id <> a.patient_id AND b.end_date > a.death_date
+               AND a.first_date < a.death_date - 30 AND b.first_date < a.death_date - 30)
+SELECT case_id, CAST(row_number() OVER (PARTITION BY case_id ORDER BY gap_days) AS INTEGER) AS control_no, index_date, gap_days
+FROM pairs QUALIFY control_no <= 4"""

@@ -140,6 +140,12 @@ def drug_start_lab_change_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return ph.drug_start_lab_change(inputs.labs, inputs.meds, inputs.code_sets)
 
 
+def treatment_pathways_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The order in which type 2 diabetes cases start their diabetes drugs."""
+    inputs = ClinicalInputs(spark, data_dir)
+    return ph.treatment_pathways(ph.tagged_records(inputs.dx, inputs.labs, inputs.meds, inputs.code_sets))
+
+
 def control_patients_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Diabetes-free controls."""
     return ph.control_patients(ClinicalInputs(spark, data_dir).flags())
@@ -308,3 +314,14 @@ sides AS (SELECT r.member_id, r.result_name, s.t AS start_time,
                  arg_min(value, date_resulted) FILTER (WHERE date_resulted > s.t) AS after_value
           FROM results r JOIN t2med s ON r.member_id = s.member_id GROUP BY ALL)
 SELECT *, after_value - before_value AS change FROM sides"""
+
+TREATMENT_PATHWAYS_SQL = "WITH " + RECORDS_CTE + """,
+starts AS (SELECT member_id, trim(lower(medicine)) AS drug, min(order_date) AS start FROM meds
+           WHERE lower(medicine) IN (SELECT code FROM sets WHERE set_name IN ('t1dm_med', 't2dm_med'))
+             AND trim(medicine) <> '' AND member_id IN (SELECT member_id FROM cases) GROUP BY ALL),
+steps AS (SELECT CAST(row_number() OVER own AS INTEGER) AS line, drug, coalesce(lead(drug) OVER own, '') AS next_drug,
+                 CAST(lead(start) OVER own AS DATE) - CAST(start AS DATE) AS days
+          FROM starts WINDOW own AS (PARTITION BY member_id ORDER BY start, drug))
+SELECT line, drug, next_drug, count(*) AS members, count(*) / sum(count(*)) OVER (PARTITION BY line, drug) AS share,
+       avg(days) AS mean_days
+FROM steps GROUP BY line, drug, next_drug"""

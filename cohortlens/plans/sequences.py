@@ -98,6 +98,12 @@ def multi_hot_visits_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return sq.multi_hot_visits(inputs.datasets(vocab), vocab.count())
 
 
+def readmission_report_job(spark: SparkSession, data_dir: str, days: int = 30) -> DataFrame:
+    """Share of admissions followed by another one within 30 days, per main diagnosis category."""
+    return sq.readmissions(sq.categorised_codes(load_table(spark, data_dir, "admission_dx")),
+                           load_table(spark, data_dir, "admissions"), days)
+
+
 def assign_batches_job(spark: SparkSession, data_dir: str, batch_size: int = 45, epoch: int = 0,
                        seed: int = 0) -> DataFrame:
     """Batch number per subject within its split for one epoch."""
@@ -224,3 +230,15 @@ pairs AS (SELECT x.category AS earlier, y.category AS later, count(*) AS with_bo
 SELECT earlier, later, in_order, with_both, in_order / with_both AS share,
        with_both * (SELECT count(DISTINCT subject_id) FROM onsets) / (e.n * l.n) AS lift
 FROM pairs JOIN carriers e ON earlier = e.category JOIN carriers l ON later = l.category WHERE in_order > 0"""
+
+READMISSIONS_SQL = """
+WITH stays AS (SELECT DISTINCT * FROM admissions),
+main AS (SELECT hadm_id, arg_min(CASE WHEN starts_with(icd9_code, 'E') THEN substr(icd9_code, 1, 4)
+                                      ELSE substr(icd9_code, 1, 3) END, (seq_num, row_id)) AS category
+         FROM admission_dx WHERE icd9_code IS NOT NULL GROUP BY hadm_id),
+judged AS (SELECT m.category, EXISTS (SELECT 1 FROM stays b WHERE b.subject_id = a.subject_id
+                    AND b.admit_time > a.admit_time AND b.admit_time <= a.admit_time + INTERVAL 720 HOUR) AS again
+           FROM stays a JOIN main m ON a.hadm_id = m.hadm_id),
+counts AS (SELECT category, count(*) AS n, count(*) FILTER (WHERE again) AS r FROM judged GROUP BY category)
+SELECT category, n AS admissions, r AS readmitted, r / n AS rate,
+       r / n / nullif((SELECT sum(r) / sum(n) FROM counts), 0) AS relative_rate FROM counts"""

@@ -41,7 +41,7 @@ def read_stream(spark: SparkSession, path: str, schema: T.StructType, base_path:
     return reader.parquet(path)
 
 
-def _run(stream_writer, checkpoint: str, available_now: bool = True):
+def run_stream(stream_writer, checkpoint: str, available_now: bool = True):
     query = stream_writer.option("checkpointLocation", checkpoint)
     query = query.trigger(availableNow=True) if available_now else query
     handle = query.start()
@@ -85,11 +85,11 @@ def ingest_events(events: DataFrame, table_path: str, quarantine_path: str, chec
          .partitionBy("batch_id").parquet(quarantine_path))
         valid = with_digest(tagged.where(F.col("reason").isNull()).select(*EVENT_COLUMNS).dropDuplicates()
                             .withColumn("event_month", F.date_trunc("month", "event_date").cast("date")))
-        stored = _stored(spark, table_path)
-        if stored is not None:
+        earlier = stored(spark, table_path)
+        if earlier is not None:
             # Only the months present in the batch are scanned (partition pruning on event_month).
             months = [r[0] for r in valid.select("event_month").distinct().collect()]
-            seen = stored.where(F.col("event_month").isin(months)).select("event_month", *DIGEST)
+            seen = earlier.where(F.col("event_month").isin(months)).select("event_month", *DIGEST)
             valid = valid.join(seen, ["event_month", *DIGEST], "left_anti")
         # Rebalance on the partition column so each month is written by few tasks;
         # adaptive execution splits a month that is too large for one task.
@@ -97,10 +97,10 @@ def ingest_events(events: DataFrame, table_path: str, quarantine_path: str, chec
          .partitionBy("event_month").parquet(table_path))
         tagged.unpersist()
 
-    return _run(events.writeStream.foreachBatch(write_batch), checkpoint, available_now)
+    return run_stream(events.writeStream.foreachBatch(write_batch), checkpoint, available_now)
 
 
-def _stored(spark: SparkSession, path: str) -> DataFrame | None:
+def stored(spark: SparkSession, path: str) -> DataFrame | None:
     """The table at a path, or None before its first batch."""
     try:
         return spark.read.parquet(path)
@@ -117,8 +117,8 @@ def read_ingested(spark: SparkSession, table_path: str) -> DataFrame:
 def _keep(stream: DataFrame, table: KeyedTable, reduced: Callable[[DataFrame], DataFrame], checkpoint: str,
           available_now: bool):
     """Merge the reduced form of every batch into a keyed table."""
-    return _run(stream.writeStream.foreachBatch(lambda batch, number: table.merge(reduced(batch), number)),
-                checkpoint, available_now)
+    return run_stream(stream.writeStream.foreachBatch(lambda batch, number: table.merge(reduced(batch), number)),
+                      checkpoint, available_now)
 
 
 def outcome_table(spark: SparkSession, path: str) -> KeyedTable:

@@ -13,10 +13,12 @@ import hashlib
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cohortlens.plans import mortality
+from cohortlens.plans.classifiers import SGD_SHARDS
 from cohortlens.plans.phenotype import RECORDS_CTE
 from cohortlens.session import work_path
 from cohortlens.sources.tables import SCHEMAS, load_table, table_path
-from cohortlens.streaming import jobs
+from cohortlens.streaming import jobs, risk_scores
 
 
 def _source(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
@@ -64,6 +66,19 @@ def abnormal_lab_watch_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.read_watch_list(spark, f"{home}/table")
 
 
+def live_risk_scores_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every patient's death risk, kept current from the event stream with a model saved beforehand.
+
+    The first run trains the model; later ones go on with the saved one.
+    """
+    home = _home(spark, "risk_scores", data_dir, "clinical_events")
+    if jobs.stored(spark, f"{home}/model") is None:
+        risk_scores.save_risk_model(mortality.event_log(spark, data_dir), mortality.death_records(spark, data_dir),
+                                    f"{home}/model", SGD_SHARDS)
+    risk_scores.keep_scores(_source(spark, data_dir, "clinical_events"), f"{home}/model", home, f"{home}/checkpoint")
+    return risk_scores.read_scores(spark, home)
+
+
 INGESTED_EVENTS_SQL = r"""
 SELECT DISTINCT * FROM clinical_events
 WHERE patient_id IS NOT NULL AND event_id IS NOT NULL AND event_date IS NOT NULL

@@ -21,6 +21,8 @@ JOBS = [
     (sequences.disease_trajectories_job, sequences.DISEASE_TRAJECTORIES_SQL),
     (phenotype.drug_start_lab_change_job, phenotype.DRUG_START_LAB_CHANGE_SQL),
     (source_quality.source_quality_report_job, source_quality.SOURCE_QUALITY_SQL),
+    (sequences.readmission_report_job, sequences.READMISSIONS_SQL),
+    (phenotype.treatment_pathways_job, phenotype.TREATMENT_PATHWAYS_SQL),
 ]
 
 
