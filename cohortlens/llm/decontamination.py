@@ -278,7 +278,8 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, window: int = WIND
     the matches are (see search_index). Null and empty texts, and items without words, match nothing;
     item rows without id are left out. Repeated items count once, repeated documents each give a row.
     """
-    matches = search_index(materialize(build_index(docs), "positional_index"), benchmark, window, part_bytes=part_bytes)
+    index = materialize(build_index(docs), "positional_index", large_rows=True)
+    matches = search_index(index, benchmark, window, part_bytes=part_bytes)
     items = F.array_sort(F.array_distinct("phrases.item_id"))
     return matches.select(
         "doc_id", "n_words", covered_words("phrases").alias("n_hit"), F.size(items).cast("long").alias("n_items"),
