@@ -310,10 +310,10 @@ def score_documents(docs: DataFrame, held_out: str, tuning: str) -> DataFrame:
     `n_known` counts tokens with c > 0. Repeated rows are scored each, and rows without doc_id too; other
     columns are ignored.
     """
-    blocks = materialize(text_blocks(docs, held_out, tuning), "text_blocks")
+    blocks = materialize(text_blocks(docs, held_out, tuning), "text_blocks", large_rows=True)
     size = blocks.agg(F.coalesce(F.sum("n_bytes"), F.lit(0))).first()[0]
     parts = max(LEAST_PARTS, 1 << (size // PART_BYTES).bit_length())
-    totals = materialize(corpus_totals(blocks, parts), "corpus_totals")
+    totals = materialize(corpus_totals(blocks, parts), "corpus_totals", large_rows=True)
     distinct, n_tokens, n_tuning = totals.agg(
         *(F.coalesce(F.sum(c), F.lit(0)) for c in ("n_distinct", "n_tokens", "n_tuning"))).first()
     norm = np.log10(n_tokens + 0.5 * (distinct + 1))

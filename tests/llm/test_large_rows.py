@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from cohortlens import session
-from cohortlens.llm import decontamination
+from cohortlens.llm import decontamination, ngram_model
 
 
 @pytest.fixture
@@ -41,3 +41,9 @@ def test_index_is_read_in_small_parts(spark, docs, tables):
     items = spark.createDataFrame([("a", "no such words")], "item_id string, text string")
     assert decontamination.find_contamination(docs, items).count() == 60
     assert most_rows(tables["positional_index"]) == 1
+
+
+def test_text_blocks_are_read_in_small_parts(docs, tables, monkeypatch):
+    monkeypatch.setattr(ngram_model, "BLOCK_BYTES", 1 << 20)
+    assert ngram_model.score_documents(docs, "doc_id % 5 = 1", "doc_id % 7 = 0").count() == 60
+    assert most_rows(tables["text_blocks"]) == 1
