@@ -62,6 +62,7 @@ EVENT_COLUMNS = ["patient_id", "event_id", "event_description", "event_date", "v
 
 
 DIGEST = ["digest_1", "digest_2"]
+MONTH_PARTS = 8  # tasks that a month of a batch is dealt over
 
 
 def with_digest(events: DataFrame) -> DataFrame:
@@ -78,24 +79,23 @@ def ingest_events(events: DataFrame, table_path: str, quarantine_path: str, chec
     spark = events.sparkSession
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        # The batch feeds two writes; keep it for the duration of this batch only.
-        tagged = batch.withColumn("reason", invalid_reason()).persist()
+        # Both writes read the batch's files: that is cheaper than keeping a large batch.
+        tagged = batch.withColumn("reason", invalid_reason())
         (tagged.where(F.col("reason").isNotNull()).withColumn("batch_id", F.lit(batch_id))
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("batch_id").parquet(quarantine_path))
-        valid = with_digest(tagged.where(F.col("reason").isNull()).select(*EVENT_COLUMNS).dropDuplicates()
-                            .withColumn("event_month", F.date_trunc("month", "event_date").cast("date")))
+        usable = (tagged.where(F.col("reason").isNull())
+                  .select(*EVENT_COLUMNS, F.date_trunc("month", "event_date").cast("date").alias("event_month")))
+        # One exchange brings repeats together and leaves each month to few tasks, also one that has most rows.
+        part = F.pmod(F.xxhash64("patient_id", "event_id", "event_date", "recorded_at"), F.lit(MONTH_PARTS))
+        valid = with_digest(usable.withColumn("part", part).repartition("event_month", "part").dropDuplicates().drop("part"))
         earlier = stored(spark, table_path)
         if earlier is not None:
             # Only the months present in the batch are scanned (partition pruning on event_month).
-            months = [r[0] for r in valid.select("event_month").distinct().collect()]
+            months = [r[0] for r in usable.select("event_month").distinct().collect()]
             seen = earlier.where(F.col("event_month").isin(months)).select("event_month", *DIGEST)
             valid = valid.join(seen, ["event_month", *DIGEST], "left_anti")
-        # Rebalance on the partition column so each month is written by few tasks;
-        # adaptive execution splits a month that is too large for one task.
-        (valid.hint("rebalance", "event_month").write.mode("append")
-         .partitionBy("event_month").parquet(table_path))
-        tagged.unpersist()
+        valid.write.mode("append").partitionBy("event_month").parquet(table_path)
 
     return run_stream(events.writeStream.foreachBatch(write_batch), checkpoint, available_now)
 
