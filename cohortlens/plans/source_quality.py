@@ -18,7 +18,8 @@ def failing_rows(tables: Tables) -> dict[str, tuple[str, DataFrame]]:
     known = broadcast_if_bounded(tables.event_feature_map.select("event_id").distinct(),
                                  bounded_by=tables.event_feature_map)
     repeats = events.groupBy(*events.columns).count().where("count > 1")
-    died = deaths.groupBy("patient_id").agg(F.min("death_date").alias("death_date"))
+    died = broadcast_if_bounded(deaths.groupBy("patient_id").agg(F.min("death_date").alias("death_date")),
+                                bounded_by=deaths)
     coded = tables.admission_dx.where("icd9_code is not null").select("hadm_id")
     return {
         # All but one row of each group.
