@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 from collections import Counter
+from threading import Barrier
 
 import numpy as np
 import pytest
@@ -32,6 +33,18 @@ def test_grid_search_refits_on_all_rows(inputs):
     assert np.allclose(model.coefficients.toArray(), direct.coefficients.toArray(), atol=1e-4)
 
 
+def test_families_are_refitted_side_by_side(inputs, monkeypatch):
+    both = Barrier(2, timeout=60)
+
+    class Waiting:
+        def fit(self, rows):
+            return both.wait()
+
+    monkeypatch.setattr(tuning, "full_estimator", lambda key, n_rows: Waiting())
+    _, best = tuning.grid_search(inputs.train, inputs.width, ("linear_svm", "decision_tree"), folds=2)
+    assert {model for _, model, _ in best.values()} == {0, 1}
+
+
 def test_tuning_grids_are_complete(inputs):
     rows = tuning.classifier_tuning_grid(inputs.train, inputs.width).collect()
     assert Counter(r.family for r in rows) == {"logistic_regression": 12, "svm": 36, "decision_tree": 45}
