@@ -45,6 +45,14 @@ def test_families_are_refitted_side_by_side(inputs, monkeypatch):
     assert {model for _, model, _ in best.values()} == {0, 1}
 
 
+@pytest.mark.parametrize("job", ["classifier_tuning_grid", "boosting_tuning_grid"])
+def test_tuning_grids_read_no_cached_vectors(spark, small_dir, monkeypatch, job):
+    monkeypatch.setattr(tuning, job, lambda train, width: train)
+    train = getattr(tuning, f"{job}_job")(spark, small_dir)
+    assert "vec" not in train.columns
+    assert "InMemoryTableScan" not in train._jdf.queryExecution().executedPlan().toString()
+
+
 def test_tuning_grids_are_complete(inputs):
     rows = tuning.classifier_tuning_grid(inputs.train, inputs.width).collect()
     assert Counter(r.family for r in rows) == {"logistic_regression": 12, "svm": 36, "decision_tree": 45}
